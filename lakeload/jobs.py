@@ -94,3 +94,265 @@ def sampled_hires_by_quarter_2021(spark: SparkSession, tables_dir: str) -> DataF
     """Report 1 estimated from a one-in-ten Bernoulli sample (a new seed on every run)."""
     hires, deps, jobs = _star(spark, tables_dir)
     return reports.sampled_hires_by_quarter(hires, deps, jobs, fraction=0.1, seed=None)
+
+
+# ---------------------------------------------------------------- staged batches: analyses and checks
+
+from lakeload.functions.tuples import HIRE_VALUES, json_fingerprint, pipe_fingerprint  # noqa: E402
+from lakeload.operators import approx, batches, quality  # noqa: E402
+from lakeload.sources import staged as staged_src  # noqa: E402
+from lakeload.sources.tables import read_staged, read_table  # noqa: E402
+from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS  # noqa: E402
+
+HIRE_ATTRS = HIRE_VALUES[1:]
+
+
+def _staged(spark: SparkSession, tables_dir: str, name: str = "hired_employees") -> DataFrame:
+    ensure_utc(spark)
+    return read_staged(spark, tables_dir, name)
+
+
+def staged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged hire row under the declared schema, with lineage parsed from its key."""
+    return staged_src.with_lineage(_staged(spark, tables_dir))
+
+
+def key_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return staged_src.key_parse(read_table(spark, tables_dir, "object_events"))
+
+
+def row_fingerprint_pipe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = _staged(spark, tables_dir)
+    return staged.withColumn("md5", pipe_fingerprint(HIRE_VALUES))
+
+
+def row_fingerprint_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = _staged(spark, tables_dir)
+    return staged.withColumn("md5", json_fingerprint(HIRE_VALUES))
+
+
+def fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fingerprint_collisions(_staged(spark, tables_dir), HIRE_VALUES, pipe_fingerprint)
+
+
+def delta_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.delta_rows(_staged(spark, tables_dir), HIRE_VALUES)
+
+
+def duplicate_rows_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.duplicate_rows(_staged(spark, tables_dir), HIRE_VALUES)
+
+
+def resent_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.resent_batches(_staged(spark, tables_dir), HIRE_VALUES)
+
+
+def batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = [batches.batch_audit(_staged(spark, tables_dir, spec.name), spec.columns, spec.name)
+             for spec in (HIRED_EMPLOYEES, DEPARTMENTS, JOBS)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.key_conflicts(_staged(spark, tables_dir), "id", HIRE_ATTRS)
+
+
+def latest_hire_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakeload.plans.keyed import merge_latest_into_keyed_table
+    from lakeload.config import new_run_dir
+    target = new_run_dir(spark, "latest_hire_per_id")
+    return merge_latest_into_keyed_table(spark, _staged(spark, tables_dir), "id", HIRE_ATTRS, target)
+
+
+def hire_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.change_history(_staged(spark, tables_dir), "id", HIRE_ATTRS)
+
+
+def dimension_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = batches.renames(_staged(spark, tables_dir, "departments"), "id", "department", "departments")
+    j = batches.renames(_staged(spark, tables_dir, "jobs"), "id", "job", "jobs")
+    return d.unionByName(j)
+
+
+def late_hires_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.late_rows_by_batch(_staged(spark, tables_dir))
+
+
+def ingestion_lag_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lags = batches.lag_seconds(_staged(spark, tables_dir))
+    return batches.exact_percentiles(lags, "department_id", "lag", [50, 90, 99])
+
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    existing = read_serving(spark, tables_dir, "hired_employees")
+    return quality.check_primary_key(_staged(spark, tables_dir), "id", HIRE_ATTRS, existing)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = _staged(spark, tables_dir)
+    fks = [("department_id", read_serving(spark, tables_dir, "departments")),
+           ("job_id", read_serving(spark, tables_dir, "jobs"))]
+    return quality.check_foreign_keys(staged, fks, ["id", "object_key"])
+
+
+def check_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = [quality.check_text_length(_staged(spark, tables_dir, spec.name), spec.text_column, spec.name,
+                                       spec.max_text_length)
+             for spec in (HIRED_EMPLOYEES, DEPARTMENTS, JOBS)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def replace_mode_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakeload.plans.loads import replace_mode_load as run
+    from lakeload.config import new_run_dir
+    return run(spark, _staged(spark, tables_dir), HIRE_VALUES, new_run_dir(spark, "replace_mode_load"))
+
+
+def approx_distinct_names_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.distinct_estimate(_staged(spark, tables_dir), "department_id", "name")
+
+
+def approx_distinct_tuples_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.distinct_tuples_by_batch(_staged(spark, tables_dir), HIRE_VALUES)
+
+
+def approx_ingestion_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lags = batches.lag_seconds(_staged(spark, tables_dir))
+    return approx.percentile_estimates(lags, "department_id", "lag", [50, 90, 99])
+
+
+def approx_top_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.top_keys(_staged(spark, tables_dir), "department_id", 10)
+
+
+# ---------------------------------------------------------------- incremental loads
+
+from lakeload.config import new_run_dir  # noqa: E402
+from lakeload.plans import loads  # noqa: E402
+from lakeload.plans.store import LoadStore  # noqa: E402
+from pyspark.sql import Window  # noqa: E402
+from pyspark.sql import functions as F  # noqa: E402
+
+
+def _load_hires(spark: SparkSession, tables_dir: str, job: str,
+                options: "loads.LoadOptions | None" = None) -> LoadStore:
+    staged = _staged(spark, tables_dir)
+    parents = loads.serving_parents(read_serving(spark, tables_dir, "departments"),
+                                    read_serving(spark, tables_dir, "jobs"))
+    store = LoadStore(spark, f"{new_run_dir(spark, job)}/hired_employees")
+    return loads.load_table(spark, store, staged, HIRED_EMPLOYEES, parents, options)
+
+
+def load_hires_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load staged hire batches in order into an empty hires table; the inserted rows."""
+    store = _load_hires(spark, tables_dir, "load_hires_incremental")
+    return loads.inserted_rows(store, HIRED_EMPLOYEES)
+
+
+def _load_dimension(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
+    store = LoadStore(spark, f"{new_run_dir(spark, 'load_' + spec.name)}/{spec.name}")
+    loads.load_table(spark, store, _staged(spark, tables_dir, spec.name), spec)
+    return loads.inserted_rows(store, spec)
+
+
+def load_departments_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_dimension(spark, tables_dir, DEPARTMENTS)
+
+
+def load_jobs_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_dimension(spark, tables_dir, JOBS)
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _load_hires(spark, tables_dir, "quarantine_bad_rows")
+    return loads.quarantined(store, HIRED_EMPLOYEES).select("object_key", "reason", *HIRE_VALUES)
+
+
+def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _load_hires(spark, tables_dir, "load_metrics")
+    return loads.metrics(store)
+
+
+def delta_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hire batch, the inserted rows with the 20 smallest ids (a repeatable audit sample)."""
+    rows = load_hires_incremental(spark, tables_dir)
+    w = Window.partitionBy("object_key").orderBy("id")
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 20).drop("_rn")
+
+
+def state_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _load_hires(spark, tables_dir, "state_scan")
+    return store.read_part("state", loads.state_schema(HIRED_EMPLOYEES))
+
+
+def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hires load stopped twice (cleanly after one commit, then after writing a commit's
+    data but before its commit rows) and restarted; the result equals an uninterrupted run."""
+    staged = _staged(spark, tables_dir)
+    parents = loads.serving_parents(read_serving(spark, tables_dir, "departments"),
+                                    read_serving(spark, tables_dir, "jobs"))
+    store = LoadStore(spark, f"{new_run_dir(spark, 'resume_interrupted_load')}/hired_employees")
+    loads.load_table(spark, store, staged, HIRED_EMPLOYEES, parents,
+                     loads.LoadOptions(batches_per_commit=1, max_commits=1))
+    try:
+        loads.load_table(spark, store, staged, HIRED_EMPLOYEES, parents,
+                         loads.LoadOptions(batches_per_commit=1, stop_before_commit=1))
+    except loads.InterruptedLoad:
+        pass
+    loads.load_table(spark, store, staged, HIRED_EMPLOYEES, parents)
+    return loads.inserted_rows(store, HIRED_EMPLOYEES)
+
+
+def _staged_star(spark: SparkSession, tables_dir: str):
+    return (_staged(spark, tables_dir, "departments"), _staged(spark, tables_dir, "jobs"),
+            _staged(spark, tables_dir, "hired_employees"))
+
+
+def load_star_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stores = loads.StarStores.at(spark, new_run_dir(spark, "load_star_in_order"))
+    loads.load_star(spark, stores, *_staged_star(spark, tables_dir))
+    return loads.star_rows(stores)
+
+
+def orphans_resolved_later(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stores = loads.StarStores.at(spark, new_run_dir(spark, "orphans_resolved_later"))
+    loads.load_star(spark, stores, *_staged_star(spark, tables_dir))
+    return loads.orphans_resolved_later(stores)
+
+
+def full_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reset the serving tables and state, then reload every staged batch.
+
+    The stores first hold an earlier partial load (the first batch of each table), so the reset
+    has something to clear; the result equals a fresh load.
+    """
+    stores = loads.StarStores.at(spark, new_run_dir(spark, "full_reload"))
+    dep, job, hire = _staged_star(spark, tables_dir)
+    loads.load_star(spark, stores, dep, job, hire, loads.LoadOptions(batches_per_commit=1, max_commits=1))
+    stores.reset()
+    loads.load_star(spark, stores, dep, job, hire)
+    return loads.star_rows(stores)
+
+
+def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Append each committed hire batch's inserted rows to a database table and read it back.
+
+    ``url`` is the JDBC connection; by default an in-process Derby database private to this
+    run (no server is started).
+    """
+    from lakeload.sources import jdbc
+    run = new_run_dir(spark, "export_to_database")
+    url = url or f"jdbc:derby:memory:lakeload_{run.rsplit('/', 1)[-1]};create=true"
+    store = _load_hires(spark, tables_dir, "export_to_database")
+    commits = [r["commit"] for r in store.commits().select("commit").distinct().orderBy("commit").collect()]
+    for commit in commits:
+        rows = (spark.read.parquet(f"{store._gen_root()}/serving/commit={commit}"))
+        jdbc.append_new_keys(spark, rows, url, "HIRED_EMPLOYEES", "id")
+    # a retried append of the same commits sends nothing twice
+    for commit in commits[-1:]:
+        jdbc.append_new_keys(spark, spark.read.parquet(f"{store._gen_root()}/serving/commit={commit}"),
+                             url, "HIRED_EMPLOYEES", "id")
+    back = jdbc.read_table(spark, url, "HIRED_EMPLOYEES")
+    cols = {c.lower(): c for c in back.columns}
+    return back.select(*[F.col(cols[f.name]).cast(f.dataType).alias(f.name) for f in HIRED_EMPLOYEES.schema.fields])
