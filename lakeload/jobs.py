@@ -356,3 +356,133 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
     back = jdbc.read_table(spark, url, "HIRED_EMPLOYEES")
     cols = {c.lower(): c for c in back.columns}
     return back.select(*[F.col(cols[f.name]).cast(f.dataType).alias(f.name) for f in HIRED_EMPLOYEES.schema.fields])
+
+
+# ---------------------------------------------------------------- uploaded files and requests
+
+from lakeload.plans import ingest  # noqa: E402
+from lakeload.sources import files as fs  # noqa: E402
+from lakeload.sources import uploads as up  # noqa: E402
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "upload_files")
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "upload_requests")
+
+
+def file_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.classify(_files(spark, tables_dir)).select("file_id", "filename", "table_name")
+
+
+def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every file's bytes under its key and return the manifest read back from the archive."""
+    root = new_run_dir(spark, "raw_archive")
+    files = fs.archive_keys(fs.classify(_files(spark, tables_dir)))
+    fs.write_archive(files, f"{root}/archive")
+    stored = spark.read.parquet(f"{root}/archive")
+    return (files.select("file_id", "archive_key").join(stored, "archive_key")
+            .select("file_id", "table_name", "archive_key", "content_type",
+                    F.octet_length("content").cast("long").alias("bytes"), F.md5("content").alias("content_md5")))
+
+
+def _parsed(spark: SparkSession, tables_dir: str):
+    files = fs.classify(_files(spark, tables_dir))
+    lines = fs.parsed_lines(files, ["file_id"])
+    return files, lines, fs.file_verdicts(files, lines, ["file_id"])
+
+
+def csv_scan_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, lines, verdicts = _parsed(spark, tables_dir)
+    return fs.good_rows(lines, verdicts, ["file_id"], "hired_employees")
+
+
+def csv_scan_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, lines, verdicts = _parsed(spark, tables_dir)
+    parts = [fs.good_rows(lines, verdicts, ["file_id"], t).select(
+        "file_id", F.lit(t).alias("table_name"), "line_no", "id", F.col(SPECS_TEXT[t]).alias("name"))
+        for t in ("departments", "jobs")]
+    return parts[0].unionByName(parts[1])
+
+
+SPECS_TEXT = {"departments": "department", "jobs": "job"}
+
+
+def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, lines, verdicts = _parsed(spark, tables_dir)
+    return fs.rejects(lines, verdicts, ["file_id"])
+
+
+def reject_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, verdicts = _parsed(spark, tables_dir)
+    return verdicts.select("file_id", "table_name", "line_count", "bad_lines",
+                           F.when(F.col("line_count") > 0, F.col("bad_lines") / F.col("line_count"))
+                           .cast("double").alias("bad_share"))
+
+
+def unknown_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = fs.classify(_files(spark, tables_dir)).filter(F.col("table_name") == "unknowns")
+    return files.groupBy("filename").agg(F.count(F.lit(1)).alias("files"),
+                                         F.sum(F.octet_length("content")).cast("long").alias("bytes"),
+                                         F.min("received_at").alias("first_received"),
+                                         F.max("received_at").alias("last_received"))
+
+
+def ingest_uploaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_files(spark, _files(spark, tables_dir), new_run_dir(spark, "ingest_uploaded_files"))
+
+
+def parquet_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the good hires files as Parquet batches and read them back."""
+    root = new_run_dir(spark, "parquet_stage")
+    ingest.ingest_files(spark, _files(spark, tables_dir), root)
+    staged = fs.read_staged_batches(spark, root, "hired_employees", "file_id bigint, line_no bigint")
+    return staged.select("staged_key", "file_id", *HIRE_VALUES, "ingestion_datetime")
+
+
+def upload_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return up.decode(_requests(spark, tables_dir))
+
+
+def upload_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return up.validate(_requests(spark, tables_dir))
+
+
+def upload_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return up.extract(_requests(spark, tables_dir))
+
+
+def upload_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = _requests(spark, tables_dir)
+    verdict = up.validate(requests).join(requests.select("request_id", "received_at"), "request_id")
+    return verdict.groupBy(F.to_date("received_at").alias("day"), "status", "reason").agg(
+        F.count(F.lit(1)).alias("requests"))
+
+
+def ingest_upload_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_requests(spark, _requests(spark, tables_dir), new_run_dir(spark, "ingest_upload_requests"))
+
+
+def csv_to_reports_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded files -> archive and stage -> load the star in arrival order -> both reports."""
+    root = new_run_dir(spark, "csv_to_reports_end_to_end")
+    ingest.ingest_files(spark, _files(spark, tables_dir), root)
+    staged = ingest.staged_tables(spark, root)
+    stores = loads.StarStores.at(spark, f"{root}/load")
+    loads.load_star(spark, stores, staged["departments"], staged["jobs"], staged["hired_employees"])
+    deps = loads.inserted_rows(stores.departments, DEPARTMENTS).select("id", "department")
+    jbs = loads.inserted_rows(stores.jobs, JOBS).select("id", "job")
+    hires = loads.inserted_rows(stores.hires, HIRED_EMPLOYEES).select(*HIRE_VALUES)
+    r1 = reports.hires_by_quarter(hires, deps, jbs, 2021)
+    r2 = reports.departments_above_mean(hires, deps, 2021)
+    none = {"department": "string", "job": "string", "id": "long", "hired": "long", "mean": "double",
+            "q1": "long", "q2": "long", "q3": "long", "q4": "long"}
+
+    def shape(df: DataFrame, report: str) -> DataFrame:
+        return df.select(F.lit(report).alias("report"),
+                         *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in none.items()])
+    return shape(r1, "hires_by_quarter").unionByName(shape(r2, "departments_above_mean"))
