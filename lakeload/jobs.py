@@ -486,3 +486,52 @@ def csv_to_reports_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame
         return df.select(F.lit(report).alias("report"),
                          *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in none.items()])
     return shape(r1, "hires_by_quarter").unionByName(shape(r2, "departments_above_mean"))
+
+
+# ---------------------------------------------------------------- streams
+
+from lakeload.streaming import notifications as notif  # noqa: E402
+from lakeload.streaming import pipelines as stream_pipes  # noqa: E402
+from lakeload.streaming.source import stream_table  # noqa: E402
+
+
+def dedupe_notifications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return notif.dedupe_notifications(spark, stream_table(spark, tables_dir, "object_events"),
+                                      new_run_dir(spark, "dedupe_notifications_stream"))
+
+
+def arrivals_per_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return notif.arrivals_per_hour(spark, stream_table(spark, tables_dir, "object_events"),
+                                   new_run_dir(spark, "arrivals_per_hour_stream"))
+
+
+def late_notifications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return notif.late_notifications(spark, stream_table(spark, tables_dir, "object_events"),
+                                    new_run_dir(spark, "late_notifications_stream"))
+
+
+def ingest_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return stream_pipes.ingest_files_stream(spark, stream_table(spark, tables_dir, "upload_files"),
+                                            new_run_dir(spark, "ingest_files_stream"))
+
+
+def load_on_arrival_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    staged = {name: _staged(spark, tables_dir, name) for name in ("departments", "jobs", "hired_employees")}
+    stores = stream_pipes.load_on_arrival(spark, stream_table(spark, tables_dir, "object_events"), staged,
+                                          new_run_dir(spark, "load_on_arrival_stream"))
+    return loads.star_rows(stores)
+
+
+def running_hires_by_quarter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    staged = stream_table(spark, tables_dir, "staged_hires")
+    staged = staged.select(*[F.col(f.name).cast(f.dataType) for f in HIRED_EMPLOYEES.schema.fields],
+                           F.col("ingestion_datetime").cast("timestamp_ntz"), "object_key")
+    return stream_pipes.running_hires_by_quarter(spark, staged, read_serving(spark, tables_dir, "departments"),
+                                                 read_serving(spark, tables_dir, "jobs"),
+                                                 new_run_dir(spark, "running_hires_by_quarter_stream"))

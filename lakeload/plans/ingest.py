@@ -21,11 +21,21 @@ def _source_name(file_id) -> F.Column:
     return F.lpad(file_id.cast("string"), 12, "0")
 
 
-def ingest_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+def ingest_files(spark: SparkSession, files: DataFrame, root: str,
+                 used_archive_keys: DataFrame | None = None) -> DataFrame:
     """Archive every file, stage the good routed ones and return one manifest row per file:
     file_id, table_name, status ('unknown', 'failed' or 'staged'), rows_staged, archive_key,
-    staged_key. Staged rows carry ingestion_datetime = received_at as UTC wall clock."""
+    staged_key. Staged rows carry ingestion_datetime = received_at as UTC wall clock.
+
+    ``used_archive_keys`` (column ``archive_key``) lists keys taken by earlier ingests; a file
+    whose key is taken gets the '.<file_id>' suffix."""
     routed = fs.archive_keys(fs.classify(files))
+    if used_archive_keys is not None:
+        taken = used_archive_keys.select(F.col("archive_key").alias("_taken")).distinct()
+        routed = (routed.join(taken, routed["archive_key"] == taken["_taken"], "left")
+                  .withColumn("archive_key", F.when(F.col("_taken").isNull(), F.col("archive_key"))
+                              .otherwise(F.concat("archive_key", F.lit("."), F.col("file_id").cast("string"))))
+                  .drop("_taken"))
     fs.write_archive(routed, f"{root}/archive")
     lines = fs.parsed_lines(routed, FILE_IDS)
     verdicts = fs.file_verdicts(routed, lines, FILE_IDS)
