@@ -209,3 +209,171 @@ def replace_mode_delta(staged: DataFrame, values: list[str], fingerprint) -> Dat
         "_run_start", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     keep = marked.filter(((F.col("_seq") - F.col("_run_start")) % 2) == 0).select("md5", "object_key", "_seq")
     return rows.join(keep, ["md5", "object_key"]).select("object_key", *values, "md5", "_seq")
+
+
+# DuckDB statements stating what the analyses above return, over views named after the tables
+# (staged_hires, staged_departments, staged_jobs); tests compare the DataFrame plans with them.
+
+DELTA_ROWS_SQL = """
+WITH t AS (
+  SELECT *, min((ingestion_datetime, object_key)) OVER (
+    PARTITION BY id, name, datetime, department_id, job_id) AS first_b
+  FROM staged_hires
+)
+SELECT object_key, id, name, datetime, department_id, job_id
+FROM t WHERE (ingestion_datetime, object_key) = first_b
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT object_key, id, name, datetime, department_id, job_id, count(*) AS copies
+FROM staged_hires GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_HIRES_BY_BATCH_SQL = """
+SELECT object_key, max(ingestion_datetime) AS ingestion_datetime, count(*) AS row_count,
+       count_if(date_diff('microsecond', datetime, ingestion_datetime) > CAST(365 * 86400 AS BIGINT) * 1000000) AS late_rows,
+       count_if(datetime > ingestion_datetime) AS future_rows,
+       count_if(datetime IS NULL) AS null_datetime,
+       max(CASE WHEN datetime <= ingestion_datetime
+           THEN date_diff('microsecond', datetime, ingestion_datetime) // 86400000000 END) AS max_lag_days
+FROM staged_hires GROUP BY object_key
+"""
+
+INGESTION_LAG_SQL = """
+WITH lags AS (
+  SELECT department_id, date_diff('microsecond', datetime, ingestion_datetime) // 1000000 AS lag
+  FROM staged_hires WHERE datetime IS NOT NULL AND datetime <= ingestion_datetime
+), ranked AS (
+  SELECT department_id, lag,
+         count(*) OVER (PARTITION BY department_id ORDER BY lag RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         count(*) OVER (PARTITION BY department_id) AS n
+  FROM lags
+)
+SELECT department_id, max(n) AS row_count,
+       min(CASE WHEN cum * 100 >= n * 50 THEN lag END) AS p50_seconds,
+       min(CASE WHEN cum * 100 >= n * 90 THEN lag END) AS p90_seconds,
+       min(CASE WHEN cum * 100 >= n * 99 THEN lag END) AS p99_seconds
+FROM ranked GROUP BY department_id
+"""
+
+KEY_CONFLICTS_SQL = """
+WITH t AS (
+  SELECT id, name, datetime, department_id, job_id,
+         min(ingestion_datetime) AS f, max(ingestion_datetime) AS l
+  FROM staged_hires WHERE id IS NOT NULL GROUP BY ALL
+), k AS (
+  SELECT id, count(*) AS versions, min(f) AS first_seen, max(l) AS last_seen,
+         count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) AS n_name,
+         count(DISTINCT datetime) + max(CASE WHEN datetime IS NULL THEN 1 ELSE 0 END) AS n_dt,
+         count(DISTINCT department_id) + max(CASE WHEN department_id IS NULL THEN 1 ELSE 0 END) AS n_dep,
+         count(DISTINCT job_id) + max(CASE WHEN job_id IS NULL THEN 1 ELSE 0 END) AS n_job
+  FROM t GROUP BY id
+)
+SELECT id, versions, first_seen, last_seen,
+       list_filter([CASE WHEN n_name > 1 THEN 'name' END, CASE WHEN n_dt > 1 THEN 'datetime' END,
+                    CASE WHEN n_dep > 1 THEN 'department_id' END, CASE WHEN n_job > 1 THEN 'job_id' END],
+                   lambda c: c IS NOT NULL) AS changed_columns
+FROM k WHERE versions >= 2
+"""
+
+RESENT_BATCHES_SQL = """
+WITH bt AS (
+  SELECT DISTINCT object_key, ingestion_datetime, id, name, datetime, department_id, job_id FROM staged_hires
+), f AS (
+  SELECT *, first_value(object_key) OVER (
+      PARTITION BY id, name, datetime, department_id, job_id ORDER BY ingestion_datetime, object_key) AS first_key
+  FROM bt
+)
+SELECT f.object_key, (SELECT count(*) FROM staged_hires s WHERE s.object_key = f.object_key) AS row_count,
+       list_sort(list(DISTINCT first_key)) AS sources
+FROM f GROUP BY f.object_key
+HAVING count_if(first_key = f.object_key) = 0
+"""
+
+DIMENSION_RENAMES_SQL = """
+WITH d AS (
+  SELECT 'departments' AS table_name, id, department AS name, ingestion_datetime, object_key
+  FROM staged_departments WHERE id IS NOT NULL
+  UNION ALL
+  SELECT 'jobs', id, job, ingestion_datetime, object_key FROM staged_jobs WHERE id IS NOT NULL
+), v AS (
+  SELECT table_name, id, name, min(ingestion_datetime) AS first_seen, max(ingestion_datetime) AS last_seen,
+         max((ingestion_datetime, object_key)) AS last_b
+  FROM d GROUP BY table_name, id, name
+), w AS (
+  SELECT *, count(*) OVER (PARTITION BY table_name, id) AS names,
+         max(last_b) OVER (PARTITION BY table_name, id) AS latest
+  FROM v
+)
+SELECT table_name, id, name, first_seen, last_seen, last_b = latest AS is_latest FROM w WHERE names >= 2
+"""
+
+LATEST_HIRE_SQL = """
+WITH t AS (
+  SELECT id, name, datetime, department_id, job_id, max((ingestion_datetime, object_key)) AS last_b
+  FROM staged_hires WHERE id IS NOT NULL GROUP BY ALL
+), w AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS versions, max(last_b) OVER (PARTITION BY id) AS latest FROM t
+), l AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS n_latest FROM w WHERE last_b = latest
+)
+SELECT id,
+       CASE WHEN n_latest = 1 THEN any_value(name) END AS name,
+       CASE WHEN n_latest = 1 THEN any_value(datetime) END AS datetime,
+       CASE WHEN n_latest = 1 THEN any_value(department_id) END AS department_id,
+       CASE WHEN n_latest = 1 THEN any_value(job_id) END AS job_id,
+       any_value(latest[2]) AS object_key, any_value(versions) AS versions, n_latest > 1 AS conflict
+FROM l GROUP BY id, n_latest
+"""
+
+HIRE_CHANGE_HISTORY_SQL = """
+WITH bt AS (
+  SELECT DISTINCT id, object_key, ingestion_datetime, name, datetime, department_id, job_id
+  FROM staged_hires WHERE id IS NOT NULL
+), single AS (
+  SELECT id, object_key, ingestion_datetime, any_value(name) AS name, any_value(datetime) AS datetime,
+         any_value(department_id) AS department_id, any_value(job_id) AS job_id
+  FROM bt GROUP BY id, object_key, ingestion_datetime HAVING count(*) = 1
+), marked AS (
+  SELECT *, lag((name, datetime, department_id, job_id)) OVER w AS prev,
+         row_number() OVER w AS rn
+  FROM single WINDOW w AS (PARTITION BY id ORDER BY ingestion_datetime, object_key)
+), starts AS (
+  SELECT * FROM marked
+  WHERE rn = 1 OR prev IS DISTINCT FROM (name, datetime, department_id, job_id)
+)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, name, datetime, department_id, job_id,
+       ingestion_datetime AS valid_from, lead(ingestion_datetime) OVER w AS valid_to,
+       lead(ingestion_datetime) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY id ORDER BY ingestion_datetime, object_key)
+"""
+
+BATCH_AUDIT_SQL = """
+WITH s AS (
+  SELECT 'hired_employees' AS table_name, object_key, ingestion_datetime, id,
+         to_json([CAST(id AS VARCHAR), name, CAST(datetime AS VARCHAR), CAST(department_id AS VARCHAR),
+                  CAST(job_id AS VARCHAR)]) AS t
+  FROM staged_hires
+  UNION ALL
+  SELECT 'departments', object_key, ingestion_datetime, id, to_json([CAST(id AS VARCHAR), department])
+  FROM staged_departments
+  UNION ALL
+  SELECT 'jobs', object_key, ingestion_datetime, id, to_json([CAST(id AS VARCHAR), job]) FROM staged_jobs
+), bt AS (
+  SELECT DISTINCT table_name, object_key, ingestion_datetime, t FROM s
+), f AS (
+  SELECT *, min((ingestion_datetime, object_key)) OVER (PARTITION BY table_name, t) AS first_b FROM bt
+), per AS (
+  SELECT object_key, count(*) AS distinct_rows,
+         count_if(first_b < (ingestion_datetime, object_key)) AS seen_before
+  FROM f GROUP BY object_key
+), c AS (
+  SELECT table_name, object_key, max(ingestion_datetime) AS ingestion_datetime, count(*) AS row_count,
+         count_if(id IS NULL) AS null_ids
+  FROM s GROUP BY table_name, object_key
+)
+SELECT c.table_name, c.object_key, c.ingestion_datetime, c.row_count, per.distinct_rows,
+       c.row_count - per.distinct_rows AS repeated_rows, per.seen_before,
+       per.distinct_rows - per.seen_before AS new_tuples, c.null_ids
+FROM c JOIN per USING (object_key)
+"""

@@ -276,3 +276,44 @@ LEFT JOIN departments d ON h.department_id = d.id
 LEFT JOIN jobs j ON h.job_id = j.id
 GROUP BY 1
 """
+
+DEPARTMENT_MEAN_SQL = """
+WITH totals AS (
+  SELECT department_id, COUNT(*) AS hired FROM hired_employees WHERE year(datetime) = 2021 GROUP BY department_id
+), m AS (SELECT department_id, hired, AVG(hired) OVER () AS mean FROM totals)
+SELECT d.id, d.department, CAST(m.hired AS BIGINT) AS hired, CAST(m.mean AS DOUBLE) AS mean, m.hired > m.mean AS above
+FROM m LEFT JOIN departments d ON m.department_id = d.id
+"""
+
+DEPARTMENT_SHARE_SQL = """
+WITH totals AS (
+  SELECT department_id, COUNT(*) AS hires FROM hired_employees WHERE year(datetime) = 2021 GROUP BY department_id
+)
+SELECT department_id, CAST(hires AS BIGINT) AS hires, hires / SUM(hires) OVER () AS share,
+       CAST(dense_rank() OVER (ORDER BY hires DESC) AS INTEGER) AS hire_rank
+FROM totals
+"""
+
+HIRES_BY_QUARTER_ALL_YEARS_SQL = """
+SELECT CAST(year(h.datetime) AS INTEGER) AS year, d.department, j.job,
+       CAST(count_if(quarter(h.datetime) = 1) AS BIGINT) AS q1,
+       CAST(count_if(quarter(h.datetime) = 2) AS BIGINT) AS q2,
+       CAST(count_if(quarter(h.datetime) = 3) AS BIGINT) AS q3,
+       CAST(count_if(quarter(h.datetime) = 4) AS BIGINT) AS q4
+FROM hired_employees h
+LEFT JOIN departments d ON h.department_id = d.id
+LEFT JOIN jobs j ON h.job_id = j.id
+WHERE h.datetime IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+DEPARTMENT_NAME_COLLISIONS_SQL = """
+WITH shared AS (
+  SELECT department, list_sort(list(id)) AS ids FROM departments
+  WHERE department IS NOT NULL GROUP BY department HAVING count(*) >= 2
+)
+SELECT s.department, s.ids,
+       (SELECT count(*) FROM hired_employees h
+        WHERE year(h.datetime) = 2021 AND list_contains(s.ids, h.department_id)) AS hires_2021
+FROM shared s
+"""

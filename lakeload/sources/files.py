@@ -136,3 +136,21 @@ def read_staged_batches(spark, root: str, table: str, extra_schema: str = "") ->
             return spark.createDataFrame([], schema).withColumn("staged_key", F.lit(None).cast("string"))
         raise
     return df.withColumn("staged_key", F.concat(F.lit(f"parquets/{table}/"), F.col("batch")))
+
+
+# DuckDB statements stating what routing and the unknown-file summary return.
+
+FILE_CLASSIFY_SQL = """
+SELECT file_id, filename,
+       CASE filename WHEN 'hired_employees.csv' THEN 'hired_employees' WHEN 'departments.csv' THEN 'departments'
+                     WHEN 'jobs.csv' THEN 'jobs' ELSE 'unknowns' END AS table_name
+FROM upload_files
+"""
+
+UNKNOWN_FILES_SQL = """
+SELECT filename, count(*) AS files, CAST(sum(octet_length(content)) AS BIGINT) AS bytes,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM upload_files
+WHERE filename NOT IN ('hired_employees.csv', 'departments.csv', 'jobs.csv')
+GROUP BY filename
+"""

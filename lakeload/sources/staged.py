@@ -29,3 +29,19 @@ def key_parse(events: DataFrame) -> DataFrame:
 
 
 __all__ = ["with_lineage", "key_parse", "STAMP_FORMAT"]
+
+
+# DuckDB statements stating what the key parsers return.
+
+KEY_PARSE_SQL = r"""
+SELECT event_id, object_key,
+       CASE WHEN regexp_matches(object_key, '(\w+)/(\w+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\w+)\.csv\.parquet')
+            THEN regexp_extract(object_key, '(\w+)/(\w+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\w+)\.csv\.parquet', 1) END AS zone,
+       CASE WHEN regexp_matches(object_key, '(\w+)/(\w+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\w+)\.csv\.parquet')
+            THEN regexp_extract(object_key, '(\w+)/(\w+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\w+)\.csv\.parquet', 2) END AS table_name,
+       try_strptime(regexp_extract(object_key, '(\w+)/(\w+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\w+)\.csv\.parquet', 3),
+                    '%Y-%m-%d_%H-%M-%S') AS file_datetime,
+       CASE WHEN regexp_matches(object_key, '(\w+)/(\w+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\w+)\.csv\.parquet')
+            THEN regexp_extract(object_key, '(\w+)/(\w+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\w+)\.csv\.parquet', 4) END AS filename
+FROM object_events
+"""
