@@ -46,8 +46,13 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
     ``pending``: staged rows of batches not yet committed (``spec.columns``,
     ``ingestion_datetime``, ``object_key``). ``state``: committed rows (``md5`` and
     ``spec.key``), or None. Returns one row per (batch, distinct tuple): ``md5``, the values,
-    ``copies``, ``status`` ('inserted', 'quarantined' or 'known' for a tuple inserted by an
-    earlier pending batch) and ``reasons`` (array, empty unless quarantined).
+    ``copies``, ``status`` ('inserted', 'quarantined', 'known' for a tuple inserted by an
+    earlier pending batch, or 'seen' for a tuple already in the committed state) and ``reasons``
+    (array, empty unless quarantined).
+
+    Shuffles: one to group rows into distinct tuples (with map-side partial aggregation), one to
+    partition the keyed tuples by key, which both key windows reuse; the state's fingerprints
+    and keys are joined against it.
     """
     key = spec.key
     vals = spec.columns
@@ -55,8 +60,14 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
             .groupBy("object_key", "ingestion_datetime", "md5", *vals)
             .agg(F.count(F.lit(1)).alias("copies"))
             .withColumn("_b", batch_order()))
+    seen = None
     if state is not None:
-        cand = cand.join(state.select("md5"), "md5", "left_anti")
+        known_md5 = state.select("md5", F.lit(True).alias("_seen"))
+        cand = cand.join(known_md5, "md5", "left")
+        seen = cand.filter(F.col("_seen").isNotNull()).select(
+            "object_key", "ingestion_datetime", "md5", *vals, "copies",
+            F.lit("seen").alias("status"), F.array().cast("array<string>").alias("reasons"))
+        cand = cand.filter(F.col("_seen").isNull()).drop("_seen")
 
     # row checks that do not depend on other rows
     cand = cand.withColumn("_too_long", F.coalesce(F.char_length(spec.text_column) > spec.max_text_length,
@@ -84,7 +95,7 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
         "object_key", "ingestion_datetime", "md5", *vals, "copies",
         F.lit("quarantined").alias("status"), reasons(("null_id", F.lit(True))).alias("reasons"))
 
-    keyed = cand.filter(F.col(key).isNotNull())
+    keyed = cand.filter(F.col(key).isNotNull()).repartition(key)
     if state is not None:
         loaded = state.select(F.col(key).alias("_sid")).distinct()
         keyed = keyed.join(loaded, keyed[key] == loaded["_sid"], "left").withColumn(
@@ -110,4 +121,5 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
         F.when(inserted | known, F.array().cast("array<string>")).otherwise(
             reasons(("id_loaded", F.coalesce(id_loaded, F.lit(False))), ("id_in_batch", id_in_batch))
         ).alias("reasons"))
-    return judged.unionByName(nulls)
+    out = judged.unionByName(nulls)
+    return out.unionByName(seen) if seen is not None else out

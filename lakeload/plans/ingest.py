@@ -37,7 +37,9 @@ def ingest_files(spark: SparkSession, files: DataFrame, root: str,
                               .otherwise(F.concat("archive_key", F.lit("."), F.col("file_id").cast("string"))))
                   .drop("_taken"))
     fs.write_archive(routed, f"{root}/archive")
-    lines = fs.parsed_lines(routed, FILE_IDS)
+    # parse once: the parsed lines feed the verdicts, three staged writes and the manifest
+    fs.parsed_lines(routed, FILE_IDS).write.mode("overwrite").parquet(f"{root}/_work/lines")
+    lines = spark.read.parquet(f"{root}/_work/lines")
     verdicts = fs.file_verdicts(routed, lines, FILE_IDS)
     meta = routed.select("file_id", "received_at")
     for table in SPECS:
@@ -74,8 +76,11 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, root: str) -> Data
     """Validate requests, archive the file parts of requests that passed the content-type,
     boundary and base64 checks, stage the file parts of accepted requests, and return one row
     per request: request_id, status, reason, files_staged, rows_staged."""
-    verdict = uploads.validate(requests)
-    parts = fs.classify(uploads.all_parts(requests).filter(F.col("filename").isNotNull()))
+    uploads.validate(requests).write.mode("overwrite").parquet(f"{root}/_work/verdict")
+    verdict = spark.read.parquet(f"{root}/_work/verdict")
+    (fs.classify(uploads.all_parts(requests).filter(F.col("filename").isNotNull()))
+     .write.mode("overwrite").parquet(f"{root}/_work/parts"))
+    parts = spark.read.parquet(f"{root}/_work/parts")
     parts = parts.join(verdict.select("request_id", "status", "reason"), "request_id")
     archivable = parts.filter(~F.col("reason").isin("missing_content_type", "missing_boundary", "bad_base64"))
     archivable = archivable.withColumn("content_type", F.lit(None).cast("string")).withColumn(
@@ -83,7 +88,8 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, root: str) -> Data
     fs.write_archive(fs.archive_keys(archivable, "part_id"), f"{root}/archive")
     accepted = parts.filter(F.col("status") == 200)
     ids = ["request_id", "part_no"]
-    lines = fs.parsed_lines(accepted, ids)
+    fs.parsed_lines(accepted, ids).write.mode("overwrite").parquet(f"{root}/_work/lines")
+    lines = spark.read.parquet(f"{root}/_work/lines")
     verdicts = fs.file_verdicts(accepted, lines, ids)
     meta = accepted.select(*ids, "received_at")
     for table in SPECS:

@@ -92,9 +92,8 @@ def load_table(spark: SparkSession, store: LoadStore, staged: DataFrame, spec: T
             break
         pending = staged.join(chunk.select("object_key"), "object_key", "left_semi")
         commit = new_commit_id()
-        state = store.read_part("state", state_schema(spec))
-        has_state = not state.isEmpty()
-        judged = judge(pending, spec, state if has_state else None, parents)
+        state = store.read_part("state", state_schema(spec)) if store.has_commits() else None
+        judged = judge(pending, spec, state, parents)
         store.write_part("judged", commit, judged)
         judged = spark.read.parquet(f"{store._gen_root()}/judged/commit={commit}")
 
@@ -103,16 +102,13 @@ def load_table(spark: SparkSession, store: LoadStore, staged: DataFrame, spec: T
         store.write_part("serving", commit, inserted.select(*spec.columns))
         store.write_part("quarantine", commit, judged.filter(F.col("status") == "quarantined").select(
             "object_key", "ingestion_datetime", F.explode("reasons").alias("reason"), "md5", *spec.columns))
-        per_batch = judged.groupBy("object_key").agg(
-            F.sum(F.when(F.col("status") != "known", F.col("copies"))).alias("delta_rows"),
-            F.count_if(F.col("status") == "inserted").alias("inserted_rows"),
-            F.count_if(F.col("status") == "quarantined").alias("quarantined_rows"))
-        rows = pending.groupBy("object_key").agg(F.max("ingestion_datetime").alias("ingestion_datetime"),
-                                                 F.count(F.lit(1)).alias("batch_rows"))
-        metrics = rows.join(per_batch, "object_key", "left").select(
-            "object_key", "ingestion_datetime", "batch_rows",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-              for c in ("delta_rows", "inserted_rows", "quarantined_rows")])
+        metrics = judged.groupBy("object_key").agg(
+            F.max("ingestion_datetime").alias("ingestion_datetime"),
+            F.sum("copies").cast("long").alias("batch_rows"),
+            F.coalesce(F.sum(F.when(F.col("status").isin("inserted", "quarantined"), F.col("copies"))),
+                       F.lit(0)).cast("long").alias("delta_rows"),
+            F.count_if(F.col("status") == "inserted").cast("long").alias("inserted_rows"),
+            F.count_if(F.col("status") == "quarantined").cast("long").alias("quarantined_rows"))
         store.write_part("metrics", commit, metrics)
         done += 1
         if options.stop_before_commit is not None and done >= options.stop_before_commit:

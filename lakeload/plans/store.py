@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.config import path_exists
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("commit", T.StringType()),
     T.StructField("object_key", T.StringType()),
@@ -46,14 +48,10 @@ class LoadStore:
 
     # -- generations --------------------------------------------------------------------
     def generation(self) -> str:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/_generations")
-        except Exception as e:
-            if _missing(e):
-                return "g0"
-            raise
-        row = log.orderBy(F.desc("gen")).limit(1).collect()
-        return row[0]["gen"] if row else "g0"
+        if not path_exists(self.spark, f"{self.root}/_generations"):
+            return "g0"
+        row = self.spark.read.parquet(f"{self.root}/_generations").select(F.max("gen")).collect()
+        return row[0][0] or "g0"
 
     def reset(self) -> None:
         """Truncate state and tables: start a new, empty generation."""
@@ -68,15 +66,13 @@ class LoadStore:
     def commits(self) -> DataFrame:
         """Committed batches; empty when nothing was committed. Errors other than a missing
         log (an unreadable log) propagate."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._gen_root()}/_commits")
-        except Exception as e:
-            if _missing(e):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
-            raise
+        path = f"{self._gen_root()}/_commits"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
     def has_commits(self) -> bool:
-        return not self.commits().isEmpty()
+        return path_exists(self.spark, f"{self._gen_root()}/_commits")
 
     def write_part(self, part: str, commit: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self._gen_root()}/{part}/commit={commit}")
@@ -88,9 +84,9 @@ class LoadStore:
 
     def read_part(self, part: str, schema: T.StructType) -> DataFrame:
         """Committed rows of ``part``; empty with ``schema`` before the first commit."""
-        commits = self.commits()
-        if commits.isEmpty():
+        if not self.has_commits():
             return self.spark.createDataFrame([], schema)
+        commits = self.commits()
         full = T.StructType(list(schema.fields) + [T.StructField("commit", T.StringType())])
         rows = self.spark.read.schema(full).parquet(f"{self._gen_root()}/{part}")
         done = commits.select("commit").distinct()
