@@ -276,9 +276,8 @@ def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delta_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hire batch, the inserted rows with the 20 smallest ids (a repeatable audit sample)."""
-    rows = load_hires_incremental(spark, tables_dir)
-    w = Window.partitionBy("object_key").orderBy("id")
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 20).drop("_rn")
+    from lakeload.operators.scan import smallest_per_group
+    return smallest_per_group(load_hires_incremental(spark, tables_dir), "object_key", "id", 20)
 
 
 def state_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,16 +343,17 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
     from lakeload.sources import jdbc
     run = new_run_dir(spark, "export_to_database")
     url = url or f"jdbc:derby:memory:lakeload_{run.rsplit('/', 1)[-1]};create=true"
+    jdbc.execute(spark, url, jdbc.create_table_ddl(HIRED_EMPLOYEES, "hired_employees", url))
     store = _load_hires(spark, tables_dir, "export_to_database")
     commits = [r["commit"] for r in store.commits().select("commit").distinct().orderBy("commit").collect()]
     for commit in commits:
         rows = (spark.read.parquet(f"{store._gen_root()}/serving/commit={commit}"))
-        jdbc.append_new_keys(spark, rows, url, "HIRED_EMPLOYEES", "id")
+        jdbc.append_new_keys(spark, rows, url, '"hired_employees"', "id")
     # a retried append of the same commits sends nothing twice
     for commit in commits[-1:]:
         jdbc.append_new_keys(spark, spark.read.parquet(f"{store._gen_root()}/serving/commit={commit}"),
-                             url, "HIRED_EMPLOYEES", "id")
-    back = jdbc.read_table(spark, url, "HIRED_EMPLOYEES")
+                             url, '"hired_employees"', "id")
+    back = jdbc.read_table(spark, url, '"hired_employees"')
     cols = {c.lower(): c for c in back.columns}
     return back.select(*[F.col(cols[f.name]).cast(f.dataType).alias(f.name) for f in HIRED_EMPLOYEES.schema.fields])
 

@@ -32,3 +32,19 @@ def running_sum(df: DataFrame, value: str, order: list[Column | str], bucket: Co
 def sequence_number(df: DataFrame, order: list[Column | str], bucket: Column, out: str) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (rows must be distinct in ``order``)."""
     return running_sum(df.withColumn("_one", F.lit(1)), "_one", order, bucket, out).drop("_one")
+
+
+def smallest_per_group(df: DataFrame, group: str, order: str, n: int, salt_buckets: int = 64) -> DataFrame:
+    """The ``n`` rows with the smallest ``order`` per ``group`` (ties broken by ``order`` only).
+
+    A group can be huge (a bulk backfill batch), so rows are first ranked inside
+    (group, hash(order) mod ``salt_buckets``) sub-groups, keeping at most ``n`` per sub-group,
+    and only those candidates are ranked per group.
+    """
+    salt = F.pmod(F.xxhash64(order), F.lit(salt_buckets))
+    w1 = Window.partitionBy(group, "_salt").orderBy(order)
+    w2 = Window.partitionBy(group).orderBy(order)
+    return (df.withColumn("_salt", salt)
+            .withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= n)
+            .withColumn("_r2", F.row_number().over(w2)).filter(F.col("_r2") <= n)
+            .drop("_salt", "_r1", "_r2"))

@@ -80,3 +80,19 @@ def test_star_load_matches_sequential(spark, sf001):
 def test_empty_state_before_commit(spark, tmp_path):
     store = LoadStore(spark, str(tmp_path / "h"))
     assert store.read_part("state", loads.state_schema(HIRED_EMPLOYEES)).count() == 0
+
+
+def test_export_equals_load(spark, sf001):
+    exported = {tuple(r) for r in jobs.export_to_database(spark, sf001).collect()}
+    loaded = {tuple(r[c] for c in HIRE_VALUES) for r in jobs.load_hires_incremental(spark, sf001).collect()}
+    assert exported == loaded
+
+
+def test_delta_preview_is_smallest_ids(spark, sf001, hires_expected):
+    inserted, _, _, _ = hires_expected
+    per_batch = {}
+    for i, (_, key) in inserted.items():
+        per_batch.setdefault(key, []).append(i)
+    want = {(k, i) for k, ids in per_batch.items() for i in sorted(ids)[:20]}
+    got = {(r["object_key"], r["id"]) for r in jobs.delta_preview(spark, sf001).collect()}
+    assert got == want
