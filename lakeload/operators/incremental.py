@@ -90,12 +90,11 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
         pairs = list(extra) + fk_flags + [("name_too_long", F.col("_too_long"))]
         return F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in pairs]))
 
-    # NULL keys: refused in every batch, no key window needed (and no hot NULL partition)
-    nulls = cand.filter(F.col(key).isNull()).select(
-        "object_key", "ingestion_datetime", "md5", *vals, "copies",
-        F.lit("quarantined").alias("status"), reasons(("null_id", F.lit(True))).alias("reasons"))
-
-    keyed = cand.filter(F.col(key).isNotNull()).repartition(key)
+    # NULL keys are refused in every batch. They stay in the same pass, but each (batch, tuple)
+    # with a NULL key gets its own partition salt, so they never pile up in one hot partition.
+    null_key = F.col(key).isNull()
+    keyed = cand.withColumn("_salt", F.when(null_key, F.xxhash64("md5", "object_key")))
+    keyed = keyed.repartition(key, "_salt")
     if state is not None:
         loaded = state.select(F.col(key).alias("_sid")).distinct()
         keyed = keyed.join(loaded, keyed[key] == loaded["_sid"], "left").withColumn(
@@ -103,10 +102,10 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
     else:
         keyed = keyed.withColumn("_in_state", F.lit(False))
 
-    w_kb = Window.partitionBy(key, "object_key")
-    w_k = Window.partitionBy(key)
+    w_kb = Window.partitionBy(key, "_salt", "object_key")
+    w_k = Window.partitionBy(key, "_salt")
     keyed = keyed.withColumn("_n", F.count(F.lit(1)).over(w_kb))
-    qualifies = (F.col("_n") == 1) & row_ok & ~F.col("_in_state")
+    qualifies = ~null_key & (F.col("_n") == 1) & row_ok & ~F.col("_in_state")
     keyed = keyed.withColumn("_ins_b", F.min(F.when(qualifies, F.col("_b"))).over(w_k))
     keyed = keyed.withColumn("_ins_md5", F.max(F.when(F.col("_b") == F.col("_ins_b"), F.col("md5"))).over(w_k))
     inserted = F.col("_b") == F.col("_ins_b")
@@ -114,12 +113,12 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
     # candidates of the batch exclude a tuple inserted by an earlier batch
     keyed = keyed.withColumn("_known_here", F.max(F.when(known, 1).otherwise(0)).over(w_kb))
     id_loaded = F.col("_in_state") | (F.col("_b") > F.col("_ins_b"))
-    id_in_batch = (F.col("_n") - F.col("_known_here")) > 1
+    id_in_batch = ~null_key & ((F.col("_n") - F.col("_known_here")) > 1)
     judged = keyed.select(
         "object_key", "ingestion_datetime", "md5", *vals, "copies",
         F.when(inserted, "inserted").when(known, "known").otherwise("quarantined").alias("status"),
         F.when(inserted | known, F.array().cast("array<string>")).otherwise(
-            reasons(("id_loaded", F.coalesce(id_loaded, F.lit(False))), ("id_in_batch", id_in_batch))
+            reasons(("null_id", null_key), ("id_loaded", F.coalesce(id_loaded, F.lit(False))),
+                    ("id_in_batch", id_in_batch))
         ).alias("reasons"))
-    out = judged.unionByName(nulls)
-    return out.unionByName(seen) if seen is not None else out
+    return judged.unionByName(seen) if seen is not None else judged

@@ -84,13 +84,19 @@ def load_table(spark: SparkSession, store: LoadStore, staged: DataFrame, spec: T
     options = options or LoadOptions()
     parents = parents or []
     staged = staged.select(*spec.columns, "ingestion_datetime", "object_key")
-    batches = staged.select("object_key", "ingestion_datetime").distinct()
-    pending_batches = batches.join(store.commits().select("object_key"), "object_key", "left_anti")
+    committed = store.commits().select("object_key") if store.has_commits() else None
+    uncommitted = staged if committed is None else staged.join(committed, "object_key", "left_anti")
+    if options.batches_per_commit is None:
+        chunks: list[DataFrame | None] = [None]
+    else:
+        chunks = _chunks(uncommitted.select("object_key", "ingestion_datetime").distinct(),
+                         options.batches_per_commit)
     done = 0
-    for chunk in _chunks(pending_batches, options.batches_per_commit):
+    for chunk in chunks:
         if options.max_commits is not None and done >= options.max_commits:
             break
-        pending = staged.join(chunk.select("object_key"), "object_key", "left_semi")
+        pending = uncommitted if chunk is None else uncommitted.join(
+            chunk.select("object_key"), "object_key", "left_semi")
         commit = new_commit_id()
         state = store.read_part("state", state_schema(spec)) if store.has_commits() else None
         judged = judge(pending, spec, state, parents)
@@ -113,7 +119,7 @@ def load_table(spark: SparkSession, store: LoadStore, staged: DataFrame, spec: T
         done += 1
         if options.stop_before_commit is not None and done >= options.stop_before_commit:
             raise InterruptedLoad(f"stopped before committing {commit}")
-        store.commit(commit, chunk)
+        store.commit(commit, judged.select("object_key", "ingestion_datetime").distinct())
     return store
 
 
