@@ -96,3 +96,21 @@ def test_delta_preview_is_smallest_ids(spark, sf001, hires_expected):
     want = {(k, i) for k, ids in per_batch.items() for i in sorted(ids)[:20]}
     got = {(r["object_key"], r["id"]) for r in jobs.delta_preview(spark, sf001).collect()}
     assert got == want
+
+
+def test_serving_views_after_reset(spark, sf001, tmp_path):
+    from lakeload.plans.serving import register_serving_views
+    from lakeload.operators import reports
+    stores = loads.StarStores.at(spark, str(tmp_path / "star"))
+    dep, job, hire = (read_staged(spark, sf001, n) for n in ("departments", "jobs", "hired_employees"))
+    loads.load_star(spark, stores, dep, job, hire)
+    stores.reset()
+    register_serving_views(spark, stores, "t_")
+    assert spark.sql("SELECT count(*) FROM t_hired_employees").first()[0] == 0
+    loads.load_star(spark, stores, dep, job, hire)
+    register_serving_views(spark, stores, "t_")
+    assert spark.sql("SELECT count(*) FROM t_hired_employees").first()[0] == \
+        loads.inserted_rows(stores.hires, HIRED_EMPLOYEES).count()
+    report = reports.hires_by_quarter(spark.table("t_hired_employees"), spark.table("t_departments"),
+                                      spark.table("t_jobs"))
+    assert report.count() > 0
