@@ -8,11 +8,27 @@ session's shared checkpoint folder and return DataFrames read back from what the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeload.config import ensure_utc, new_run_dir
+from lakeload.functions.tuples import HIRE_VALUES, json_fingerprint, pipe_fingerprint
+from lakeload.operators import approx, batches, quality, reports
+from lakeload.operators.scan import smallest_per_group
+from lakeload.plans import ingest, loads
+from lakeload.plans.keyed import merge_latest_into_keyed_table
+from lakeload.plans.store import LoadStore
+from lakeload.sources import files as fs
+from lakeload.sources import jdbc
+from lakeload.sources import staged as staged_src
+from lakeload.sources import uploads as up
+from lakeload.sources.tables import read_serving, read_staged, read_table
+from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
+from lakeload.streaming import notifications as notif
+from lakeload.streaming import pipelines as stream_pipes
+from lakeload.streaming.source import stream_table
 
-from lakeload.config import ensure_utc
-from lakeload.operators import reports
-from lakeload.sources.tables import read_serving
-
+HIRE_ATTRS = HIRE_VALUES[1:]
+SPECS_TEXT = {"departments": "department", "jobs": "job"}
 
 def _star(spark: SparkSession, tables_dir: str):
     ensure_utc(spark)
@@ -98,14 +114,6 @@ def sampled_hires_by_quarter_2021(spark: SparkSession, tables_dir: str) -> DataF
 
 # ---------------------------------------------------------------- staged batches: analyses and checks
 
-from lakeload.functions.tuples import HIRE_VALUES, json_fingerprint, pipe_fingerprint  # noqa: E402
-from lakeload.operators import approx, batches, quality  # noqa: E402
-from lakeload.sources import staged as staged_src  # noqa: E402
-from lakeload.sources.tables import read_staged, read_table  # noqa: E402
-from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS  # noqa: E402
-
-HIRE_ATTRS = HIRE_VALUES[1:]
-
 
 def _staged(spark: SparkSession, tables_dir: str, name: str = "hired_employees") -> DataFrame:
     ensure_utc(spark)
@@ -159,8 +167,6 @@ def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_hire_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from lakeload.plans.keyed import merge_latest_into_keyed_table
-    from lakeload.config import new_run_dir
     target = new_run_dir(spark, "latest_hire_per_id")
     return merge_latest_into_keyed_table(spark, _staged(spark, tables_dir), "id", HIRE_ATTRS, target)
 
@@ -204,9 +210,7 @@ def check_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_mode_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from lakeload.plans.loads import replace_mode_load as run
-    from lakeload.config import new_run_dir
-    return run(spark, _staged(spark, tables_dir), HIRE_VALUES, new_run_dir(spark, "replace_mode_load"))
+    return loads.replace_mode_load(spark, _staged(spark, tables_dir), HIRE_VALUES, new_run_dir(spark, "replace_mode_load"))
 
 
 def approx_distinct_names_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,11 +232,6 @@ def approx_top_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental loads
 
-from lakeload.config import new_run_dir  # noqa: E402
-from lakeload.plans import loads  # noqa: E402
-from lakeload.plans.store import LoadStore  # noqa: E402
-from pyspark.sql import Window  # noqa: E402
-from pyspark.sql import functions as F  # noqa: E402
 
 
 def _load_hires(spark: SparkSession, tables_dir: str, job: str,
@@ -276,7 +275,6 @@ def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delta_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hire batch, the inserted rows with the 20 smallest ids (a repeatable audit sample)."""
-    from lakeload.operators.scan import smallest_per_group
     return smallest_per_group(load_hires_incremental(spark, tables_dir), "object_key", "id", 20)
 
 
@@ -340,7 +338,6 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
     ``url`` is the JDBC connection; by default an in-process Derby database private to this
     run (no server is started).
     """
-    from lakeload.sources import jdbc
     run = new_run_dir(spark, "export_to_database")
     url = url or f"jdbc:derby:memory:lakeload_{run.rsplit('/', 1)[-1]};create=true"
     jdbc.execute(spark, url, jdbc.create_table_ddl(HIRED_EMPLOYEES, "hired_employees", url))
@@ -360,9 +357,6 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
 
 # ---------------------------------------------------------------- uploaded files and requests
 
-from lakeload.plans import ingest  # noqa: E402
-from lakeload.sources import files as fs  # noqa: E402
-from lakeload.sources import uploads as up  # noqa: E402
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,8 +403,6 @@ def csv_scan_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-SPECS_TEXT = {"departments": "department", "jobs": "job"}
-
 
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, lines, verdicts = _parsed(spark, tables_dir)
@@ -490,9 +482,6 @@ def csv_to_reports_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- streams
 
-from lakeload.streaming import notifications as notif  # noqa: E402
-from lakeload.streaming import pipelines as stream_pipes  # noqa: E402
-from lakeload.streaming.source import stream_table  # noqa: E402
 
 
 def dedupe_notifications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

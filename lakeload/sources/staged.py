@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.keys import STAMP_FORMAT, parse_key, stamp_to_timestamp
+from lakeload.functions.keys import parse_key, stamp_to_timestamp
 
 # A staged object key: first and second path segments, the stamp, then the file name.
 STAGED_KEY_PATTERN = r"^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(.*)\.csv\.parquet$"
@@ -28,8 +28,6 @@ def key_parse(events: DataFrame) -> DataFrame:
     return events.select("event_id", "object_key", *parse_key(F.col("object_key")))
 
 
-__all__ = ["with_lineage", "key_parse", "STAMP_FORMAT"]
-
 
 # DuckDB statements stating what the key parsers return.
 

@@ -9,8 +9,7 @@ from lakeload.operators import reports
 from lakeload.plans import ingest, loads
 from lakeload.plans.loads import LoadStore
 from lakeload.plans.store import _missing
-from lakeload.sources import files as fs
-from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, SPECS
+from lakeload.specs import HIRED_EMPLOYEES, SPECS
 from lakeload.streaming.source import run_available
 
 MANIFEST_SCHEMA = ("file_id bigint, table_name string, status string, rows_staged bigint, "
@@ -134,5 +133,3 @@ def running_hires_by_quarter(spark: SparkSession, staged_hires: DataFrame, depar
     return (labelled.groupBy("department", "job").agg(*[F.sum(q).cast("long").alias(q) for q in reports.QUARTERS])
             .orderBy(F.asc_nulls_last("department"), F.asc_nulls_last("job")))
 
-
-__all__ = ["ingest_files_stream", "load_on_arrival", "running_hires_by_quarter", "fs", "DEPARTMENTS", "JOBS"]
