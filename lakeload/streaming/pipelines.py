@@ -62,27 +62,56 @@ def counted_notifications(events: DataFrame) -> DataFrame:
             .withColumn("table_name", F.regexp_extract("object_key", STAGED_OBJECT, 1)))
 
 
+def _notification_order(notified: DataFrame) -> DataFrame:
+    """object_key, table_name and ``_order``: the first counted notification's time (UTC wall
+    clock); ties on time go to the smaller event id when picking the first notification."""
+    firsts = notified.groupBy("object_key", "table_name").agg(
+        F.min(F.struct("event_time", "event_id")).alias("_first"))
+    return firsts.select("object_key", "table_name",
+                         F.to_utc_timestamp(F.col("_first.event_time"), F.current_timezone())
+                         .cast("timestamp_ntz").alias("_order"))
+
+
 def load_on_arrival(spark: SparkSession, events: DataFrame, staged: dict[str, DataFrame], root: str) -> loads.StarStores:
     """Load each notified staged batch once, in order of its first notification.
 
-    Every micro-batch takes the keys it counts, orders their batches by first notification and
-    loads them with the star rules, that order standing in for the upload time. Batches already
-    committed are skipped by the load itself, so a replayed micro-batch or a repeated
-    notification loads nothing twice.
+    Every micro-batch appends its counted notifications to a durable log, orders all notified
+    batches by first notification and loads them with the star rules, that order standing in for
+    the upload time. Usually the new batches sort after everything loaded, and only they are
+    judged (committed batches are skipped, so a replayed micro-batch or a repeated notification
+    loads nothing twice). When a late notification sorts a batch at or before one already loaded,
+    or moves a loaded batch's first notification, the stores start a new generation and all
+    notified batches are reloaded in one set-based pass, so the result always equals one run in
+    notification order.
     """
     stores = loads.StarStores.at(spark, f"{root}/load")
 
     def handle(df: DataFrame, epoch: int) -> None:
-        firsts = (counted_notifications(df).groupBy("object_key", "table_name")
-                  .agg(F.min(F.struct("event_time", "event_id")).alias("_first")))
-        order = firsts.select("object_key", "table_name",
-                              F.to_utc_timestamp(F.col("_first.event_time"), F.current_timezone())
-                              .cast("timestamp_ntz").alias("_order"))
-        batches = {}
-        for table, spec in SPECS.items():
-            notified = order.filter(F.col("table_name") == table).select("object_key", "_order")
-            batches[table] = (staged[table].join(notified, "object_key")
+        counted_notifications(df).write.mode("overwrite").parquet(f"{root}/notified/epoch={epoch}")
+        notified = spark.read.parquet(f"{root}/notified").filter(F.col("epoch") <= epoch)
+        order = _notification_order(notified)
+        batches, with_rows = {}, []
+        for table in SPECS:
+            notified_t = order.filter(F.col("table_name") == table).select("object_key", "_order")
+            batches[table] = (staged[table].join(notified_t, "object_key")
                               .drop("ingestion_datetime").withColumnRenamed("_order", "ingestion_datetime"))
+            with_rows.append(staged[table].select("object_key").distinct().join(notified_t, "object_key"))
+        loadable = with_rows[0].unionByName(with_rows[1]).unionByName(with_rows[2])
+        committed = None
+        for store in (stores.departments, stores.jobs, stores.hires):
+            if store.has_commits():
+                c = store.commits().select("object_key", "ingestion_datetime")
+                committed = c if committed is None else committed.unionByName(c)
+        if committed is not None:
+            check = loadable.join(committed, "object_key", "full")
+            verdict = check.agg(
+                F.max("ingestion_datetime").alias("loaded_max"),
+                F.min(F.when(F.col("ingestion_datetime").isNull(), F.col("_order"))).alias("new_min"),
+                F.count_if(F.col("ingestion_datetime").isNotNull()
+                           & ~F.col("_order").eqNullSafe(F.col("ingestion_datetime"))).alias("moved")).first()
+            late = verdict["new_min"] is not None and verdict["new_min"] <= verdict["loaded_max"]
+            if late or verdict["moved"] > 0:
+                stores.reset()
         loads.load_star(spark, stores, batches["departments"], batches["jobs"], batches["hired_employees"])
 
     run_available(events, f"{root}/checkpoint", handle)

@@ -80,3 +80,34 @@ def test_ingest_stream_equals_batch(spark, sf001):
 def test_stream_source_reads_table(spark, sf001):
     assert stream_table(spark, sf001, "object_events").isStreaming
     assert Path(sf001, "object_events.parquet").exists()
+
+
+def test_late_notification_reorders_the_load(spark, tmp_path):
+    """A notification arriving in a later micro-batch but sorting first changes which batch
+    inserts an id; the stream reloads and matches the notification order."""
+    from lakeload.streaming import pipelines
+    t = dt.datetime
+    # made-up staged hires: two batches disagree on id 1; jobs and departments are not checked here
+    staged_rows = [(1, "first", None, None, None, t(2021, 1, 1), "parquets/hired_employees/2021-01-01_00-00-00_a.csv.parquet"),
+                   (1, "second", None, None, None, t(2021, 1, 2), "parquets/hired_employees/2021-01-02_00-00-00_b.csv.parquet")]
+    staged = spark.createDataFrame(staged_rows, "id long, name string, datetime timestamp_ntz, department_id long, "
+                                                "job_id long, ingestion_datetime timestamp_ntz, object_key string")
+    empty_dep = spark.createDataFrame([], "id long, department string, ingestion_datetime timestamp_ntz, object_key string")
+    empty_job = spark.createDataFrame([], "id long, job string, ingestion_datetime timestamp_ntz, object_key string")
+    src = tmp_path / "events"
+    src.mkdir()
+    schema = "event_id long, event_time timestamp, event_name string, object_key string"
+    # batch b is notified first in arrival, but a's notification (arriving later) has the earlier time
+    first = spark.createDataFrame([(2, t(2021, 1, 2, 9), "ObjectCreated:Put", staged_rows[1][6])], schema)
+    second = spark.createDataFrame([(1, t(2021, 1, 1, 9), "ObjectCreated:Put", staged_rows[0][6])], schema)
+    root = str(tmp_path / "run")
+    for i, part in enumerate((first, second)):
+        part.coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        f = next((tmp_path / f"p{i}").glob("part-*.parquet"))
+        shutil.copy(f, src / f"events_{i}.parquet")
+        stream = spark.readStream.schema(schema).option("pathGlobFilter", "events_*.parquet").parquet(str(src))
+        stores = pipelines.load_on_arrival(spark, stream, {"departments": empty_dep, "jobs": empty_job,
+                                                           "hired_employees": staged}, root)
+    from lakeload.plans import loads
+    rows = [(r["id"], r["name"]) for r in loads.star_rows(stores).collect()]
+    assert rows == [(1, "first")]
