@@ -84,3 +84,34 @@ def test_approx_within_bounds(spark, sf001):
     for r in jobs.approx_distinct_names_by_department(spark, sf001).collect():
         e = exact[r["department_id"]]
         assert abs(r["distinct_names_est"] - e) <= 0.05 * max(e, 1)
+
+
+STAGED_SCHEMA = ("id long, name string, datetime timestamp_ntz, department_id long, job_id long, "
+                 "ingestion_datetime timestamp_ntz, object_key string")
+
+
+def test_resent_batches_made_up(spark):
+    import datetime as dt
+    from lakeload.functions.tuples import HIRE_VALUES
+    t = dt.datetime
+    # made-up batches: b repeats part of a, c repeats a and b entirely, d brings a new tuple
+    rows = [(1, "x", None, 1, 1, t(2021, 1, 1), "a"), (2, "y", None, None, 2, t(2021, 1, 1), "a"),
+            (3, "z", None, 1, None, t(2021, 1, 2), "b"), (1, "x", None, 1, 1, t(2021, 1, 2), "b"),
+            (1, "x", None, 1, 1, t(2021, 1, 3), "c"), (3, "z", None, 1, None, t(2021, 1, 3), "c"),
+            (3, "z", None, 1, None, t(2021, 1, 3), "c"), (4, "w", None, 2, 2, t(2021, 1, 4), "d")]
+    df = spark.createDataFrame(rows, STAGED_SCHEMA)
+    got = [(r["object_key"], r["row_count"], r["sources"]) for r in batches.resent_batches(df, HIRE_VALUES).collect()]
+    assert got == [("c", 3, ["a", "b"])]
+
+
+def test_fingerprint_collisions_made_up(spark):
+    import datetime as dt
+    from lakeload.functions.tuples import HIRE_VALUES, pipe_fingerprint
+    t = dt.datetime
+    # made-up rows: the first two differ only in where the NULL sits, the third is unrelated
+    rows = [(7, "x", None, 3, None, t(2021, 1, 1), "a"), (7, "x", None, None, 3, t(2021, 1, 2), "b"),
+            (7, "x", None, None, 3, t(2021, 1, 3), "c"), (8, "y", None, 1, 1, t(2021, 1, 1), "a")]
+    df = spark.createDataFrame(rows, STAGED_SCHEMA)
+    got = quality.fingerprint_collisions(df, HIRE_VALUES, pipe_fingerprint).collect()
+    assert len(got) == 2 and {r["tuples_in_group"] for r in got} == {2}
+    assert len({r["md5"] for r in got}) == 1
