@@ -50,9 +50,10 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
     earlier pending batch, or 'seen' for a tuple already in the committed state) and ``reasons``
     (array, empty unless quarantined).
 
-    Shuffles: one to group rows into distinct tuples (with map-side partial aggregation), one to
-    partition the keyed tuples by key, which both key windows reuse; the state's fingerprints
-    and keys are joined against it.
+    Shuffles: one to group rows into distinct tuples (with map-side partial aggregation) and one
+    to partition them by key, which the join with the state's (key, fingerprint) pairs and both
+    key windows reuse; only the state's two narrow columns are shuffled to meet them, or
+    broadcast when Spark measures them small.
     """
     key = spec.key
     vals = spec.columns
@@ -60,15 +61,6 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
             .groupBy("object_key", "ingestion_datetime", "md5", *vals)
             .agg(F.count(F.lit(1)).alias("copies"))
             .withColumn("_b", batch_order()))
-    seen = None
-    if state is not None:
-        known_md5 = state.select("md5", F.lit(True).alias("_seen"))
-        cand = cand.join(known_md5, "md5", "left")
-        seen = cand.filter(F.col("_seen").isNotNull()).select(
-            "object_key", "ingestion_datetime", "md5", *vals, "copies",
-            F.lit("seen").alias("status"), F.array().cast("array<string>").alias("reasons"))
-        cand = cand.filter(F.col("_seen").isNull()).drop("_seen")
-
     # row checks that do not depend on other rows
     cand = cand.withColumn("_too_long", F.coalesce(F.char_length(spec.text_column) > spec.max_text_length,
                                                    F.lit(False)))
@@ -90,22 +82,29 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
         pairs = list(extra) + fk_flags + [("name_too_long", F.col("_too_long"))]
         return F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in pairs]))
 
-    # NULL keys are refused in every batch. They stay in the same pass, but each (batch, tuple)
-    # with a NULL key gets its own partition salt, so they never pile up in one hot partition.
+    # One exchange serves the state join and both key windows: candidates are partitioned by
+    # ``_pk``, the key, or for a NULL key a hash of (tuple, batch), so NULL keys are refused in
+    # the same pass without piling up in one partition. Loaded keys are unique in the state, so
+    # one join by key tells both whether the key is loaded and whether this tuple is the loaded
+    # one (already seen, not a candidate).
     null_key = F.col(key).isNull()
-    keyed = cand.withColumn("_salt", F.when(null_key, F.xxhash64("md5", "object_key")))
-    keyed = keyed.repartition(key, "_salt")
+    keyed = (cand.withColumn("_nk", null_key)
+             .withColumn("_pk", F.coalesce(F.col(key), F.xxhash64("md5", "object_key")))
+             .repartition("_pk"))
     if state is not None:
-        loaded = state.select(F.col(key).alias("_sid")).distinct()
-        keyed = keyed.join(loaded, keyed[key] == loaded["_sid"], "left").withColumn(
-            "_in_state", F.col("_sid").isNotNull()).drop("_sid")
+        loaded = state.select(F.col(key).alias("_spk"), F.col("md5").alias("_smd5"))
+        keyed = keyed.join(loaded, (keyed["_pk"] == loaded["_spk"]) & ~keyed["_nk"], "left").drop("_spk")
     else:
-        keyed = keyed.withColumn("_in_state", F.lit(False))
-
-    w_kb = Window.partitionBy(key, "_salt", "object_key")
-    w_k = Window.partitionBy(key, "_salt")
-    keyed = keyed.withColumn("_n", F.count(F.lit(1)).over(w_kb))
-    qualifies = ~null_key & (F.col("_n") == 1) & row_ok & ~F.col("_in_state")
+        keyed = keyed.withColumn("_smd5", F.lit(None).cast("string"))
+    seen = F.col("_smd5") == F.col("md5")
+    keyed = keyed.withColumn("_seen", F.coalesce(seen, F.lit(False)))
+    keyed = keyed.withColumn("_in_state", F.col("_smd5").isNotNull())
+
+    w_kb = Window.partitionBy("_pk", "_nk", "object_key")
+    w_k = Window.partitionBy("_pk", "_nk")
+    # tuples already in the state are not candidates
+    keyed = keyed.withColumn("_n", F.count_if(~F.col("_seen")).over(w_kb))
+    qualifies = ~null_key & ~F.col("_seen") & (F.col("_n") == 1) & row_ok & ~F.col("_in_state")
     keyed = keyed.withColumn("_ins_b", F.min(F.when(qualifies, F.col("_b"))).over(w_k))
     keyed = keyed.withColumn("_ins_md5", F.max(F.when(F.col("_b") == F.col("_ins_b"), F.col("md5"))).over(w_k))
     inserted = F.col("_b") == F.col("_ins_b")
@@ -116,9 +115,10 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
     id_in_batch = ~null_key & ((F.col("_n") - F.col("_known_here")) > 1)
     judged = keyed.select(
         "object_key", "ingestion_datetime", "md5", *vals, "copies",
-        F.when(inserted, "inserted").when(known, "known").otherwise("quarantined").alias("status"),
-        F.when(inserted | known, F.array().cast("array<string>")).otherwise(
+        F.when(F.col("_seen"), "seen").when(inserted, "inserted").when(known, "known")
+        .otherwise("quarantined").alias("status"),
+        F.when(F.col("_seen") | inserted | known, F.array().cast("array<string>")).otherwise(
             reasons(("null_id", null_key), ("id_loaded", F.coalesce(id_loaded, F.lit(False))),
                     ("id_in_batch", id_in_batch))
         ).alias("reasons"))
-    return judged.unionByName(seen) if seen is not None else judged
+    return judged

@@ -114,3 +114,20 @@ def test_serving_views_after_reset(spark, sf001, tmp_path):
     report = reports.hires_by_quarter(spark.table("t_hired_employees"), spark.table("t_departments"),
                                       spark.table("t_jobs"))
     assert report.count() > 0
+
+
+def test_load_in_several_commits_equals_one(spark, sf001, hires_expected, tmp_path):
+    inserted, quarantine, metrics, _ = hires_expected
+    staged = read_staged(spark, sf001, "hired_employees")
+    parents = loads.serving_parents(read_serving(spark, sf001, "departments"), read_serving(spark, sf001, "jobs"))
+    store = LoadStore(spark, str(tmp_path / "h"))
+    loads.load_table(spark, store, staged, HIRED_EMPLOYEES, parents, loads.LoadOptions(batches_per_commit=2))
+    got = {r["id"]: (tuple(r[c] for c in HIRE_VALUES), r["object_key"])
+           for r in loads.inserted_rows(store, HIRED_EMPLOYEES).collect()}
+    assert got == inserted
+    q = Counter((r["object_key"], r["reason"], tuple(r[c] for c in HIRE_VALUES))
+                for r in loads.quarantined(store, HIRED_EMPLOYEES).collect())
+    assert q == Counter(quarantine)
+    m = {r["object_key"]: (r["batch_rows"], r["state_rows"], r["delta_rows"], r["inserted_rows"], r["quarantined_rows"])
+         for r in loads.metrics(store).collect()}
+    assert m == metrics
