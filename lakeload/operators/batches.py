@@ -1,10 +1,13 @@
 """Analyses of staged batches: repeats, re-sends, first sightings, versions and lateness.
 
 Every function takes staged rows (business ``values`` plus ``ingestion_datetime`` and
-``object_key``). Batches are ordered by ``(ingestion_datetime, object_key)``. Tuples are grouped
-by their value columns (NULL equal to NULL) and joined on a JSON fingerprint. All plans are
-group-bys with map-side partial aggregation followed by joins on narrow keys or windows over
-small per-key partitions, so one hot tuple, id or batch never holds a task's whole input.
+``object_key``). Batches are ordered by ``(ingestion_datetime, object_key)`` and numbered once
+(``batch_numbers``: one row per batch, numbered per upload day), so "earliest" and "latest" batch
+are min/max of a long, which hash aggregation handles; min/max of a (time, key) struct would force
+sort-based aggregation of every row. Tuples are grouped by their value columns (NULL equal to
+NULL) and joined on a JSON fingerprint. All plans are group-bys with map-side partial
+aggregation followed by joins on narrow keys or windows over small per-key partitions, so one hot
+tuple, id or batch never holds a task's whole input.
 """
 
 from __future__ import annotations
@@ -12,16 +15,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.functions.tuples import batch_order, json_fingerprint
+from lakeload.functions.tuples import json_fingerprint
 from lakeload.operators.scan import sequence_number
 
 
+def batch_numbers(staged: DataFrame) -> DataFrame:
+    """object_key -> ``_b``: 1, 2, ... in batch order (upload time, then key)."""
+    batches = staged.groupBy("object_key").agg(F.max("ingestion_datetime").alias("_t"))
+    return sequence_number(batches, ["_t", "object_key"], F.to_date("_t"), "_b").select("object_key", "_b")
+
+
+def with_batch_number(staged: DataFrame) -> DataFrame:
+    return staged.join(batch_numbers(staged), "object_key")
+
+
 def _with_fp(staged: DataFrame, values: list[str]) -> DataFrame:
-    return staged.withColumn("_fp", json_fingerprint(values)).withColumn("_b", batch_order())
+    return with_batch_number(staged).withColumn("_fp", json_fingerprint(values))
 
 
 def first_sightings(staged: DataFrame, values: list[str]) -> DataFrame:
-    """``_fp`` -> ``_first``: the earliest batch holding each distinct tuple."""
+    """``_fp`` -> ``_first``: the number of the earliest batch holding each distinct tuple."""
     return _with_fp(staged, values).groupBy("_fp").agg(F.min("_b").alias("_first"))
 
 
@@ -52,10 +65,11 @@ def _batch_tuples(staged: DataFrame, values: list[str]) -> DataFrame:
 def resent_batches(staged: DataFrame, values: list[str]) -> DataFrame:
     """Batches whose every distinct tuple already occurred in an earlier batch, with the
     sorted object keys of the batches where those tuples first occurred."""
-    per_batch = (_batch_tuples(staged, values).groupBy("object_key").agg(
+    keys = batch_numbers(staged).select(F.col("_b").alias("_first"), F.col("object_key").alias("_first_key"))
+    per_batch = (_batch_tuples(staged, values).join(keys, "_first").groupBy("object_key").agg(
         F.sum("_copies").alias("row_count"),
         F.count_if(F.col("_first") == F.col("_b")).alias("_new"),
-        F.array_sort(F.collect_set(F.col("_first.k"))).alias("sources")))
+        F.array_sort(F.collect_set("_first_key")).alias("sources")))
     return per_batch.filter(F.col("_new") == 0).select("object_key", F.col("row_count").cast("long"), "sources")
 
 
@@ -99,8 +113,9 @@ def key_conflicts(staged: DataFrame, key: str, attrs: list[str]) -> DataFrame:
 def latest_per_key(staged: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Per key: the attribute tuple of its latest batch (NULLs and ``conflict`` when that batch
     holds several), the latest batch's object key and the number of distinct tuples."""
-    tuples = (staged.filter(F.col(key).isNotNull())
-              .groupBy(key, *attrs).agg(F.max(batch_order()).alias("_last")))
+    numbers = batch_numbers(staged)
+    tuples = (with_batch_number(staged.filter(F.col(key).isNotNull()))
+              .groupBy(key, *attrs).agg(F.max("_b").alias("_last")))
     w = Window.partitionBy(key)
     ranked = (tuples.withColumn("versions", F.count(F.lit(1)).over(w))
               .withColumn("_latest", F.max("_last").over(w))
@@ -108,10 +123,10 @@ def latest_per_key(staged: DataFrame, key: str, attrs: list[str]) -> DataFrame:
               .withColumn("_n", F.count(F.lit(1)).over(w))
               .withColumn("_rn", F.row_number().over(w.orderBy(*attrs))))
     conflict = F.col("_n") > 1
-    return ranked.filter(F.col("_rn") == 1).select(
+    latest = ranked.filter(F.col("_rn") == 1).join(numbers.withColumnRenamed("_b", "_latest"), "_latest")
+    return latest.select(
         key, *[F.when(~conflict, F.col(c)).alias(c) for c in attrs],
-        F.col("_latest.k").alias("object_key"), F.col("versions").cast("long"),
-        conflict.alias("conflict"))
+        "object_key", F.col("versions").cast("long"), conflict.alias("conflict"))
 
 
 def change_history(staged: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -141,10 +156,10 @@ def change_history(staged: DataFrame, key: str, attrs: list[str]) -> DataFrame:
 def renames(staged: DataFrame, key: str, name: str, table_name: str) -> DataFrame:
     """Keys whose name takes two or more values (NULL a value), one row per value with its
     first and last sighting and whether it occurs in the latest batch holding the key."""
-    values = (staged.filter(F.col(key).isNotNull())
+    values = (with_batch_number(staged.filter(F.col(key).isNotNull()))
               .groupBy(key, name).agg(F.min("ingestion_datetime").alias("first_seen"),
                                       F.max("ingestion_datetime").alias("last_seen"),
-                                      F.max(batch_order()).alias("_last")))
+                                      F.max("_b").alias("_last")))
     w = Window.partitionBy(key)
     return (values.withColumn("_names", F.count(F.lit(1)).over(w))
             .withColumn("_latest", F.max("_last").over(w))
