@@ -192,18 +192,41 @@ def lag_seconds(staged: DataFrame) -> DataFrame:
             .withColumn("lag", F.expr("timestampdiff(SECOND, datetime, ingestion_datetime)").cast("long")))
 
 
-def exact_percentiles(df: DataFrame, key: str, value: str, percents: list[int]) -> DataFrame:
+def exact_percentiles(df: DataFrame, key: str, value: str, percents: list[int],
+                      bucket_width: int = 3600) -> DataFrame:
     """Nearest-rank percentiles per ``key``: the smallest value v such that at least p% of the
-    group's values are <= v. Exact and spill-safe: values are first counted per (key, value),
-    so a hot key's window holds its distinct values, not its rows."""
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (counts.withColumn("_cum", F.sum("_c").over(w))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy(key))))
-    return cum.groupBy(key).agg(
-        F.max("_n").alias("row_count"),
-        *[F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * p, F.col(value))).alias(f"p{p}_seconds")
-          for p in percents])
+    group's values are <= v (``row_count`` is the group's size).
+
+    Exact, and no task ranks a whole group: values are counted per (key, value) with map-side
+    partial aggregation, then per (key, bucket of ``bucket_width``) to find, for each p, the
+    bucket holding the target rank (a window over one row per bucket); only the values of those
+    buckets are then ranked (a window over at most ``bucket_width`` distinct values).
+    """
+    counts = (df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_bk", F.floor(F.col(value) / bucket_width)))
+    coarse = counts.groupBy(key, "_bk").agg(F.sum("_c").alias("_bc"))
+    w = Window.partitionBy(key).orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
+    coarse = (coarse.withColumn("_cum", F.sum("_bc").over(w))
+              .withColumn("_n", F.sum("_bc").over(Window.partitionBy(key))))
+    targets = None
+    for p in percents:
+        # rank k = ceil(p * n / 100); the bucket holding it and the rank left inside the bucket
+        k = F.expr(f"(_n * {p} + 99) div 100")
+        hit = (coarse.filter(F.col("_cum") >= k)
+               .groupBy(key).agg(F.min(F.struct("_bk", (k - (F.col("_cum") - F.col("_bc"))).alias("_rem"),
+                                                 F.col("_n"))).alias("_t"))
+               .select(F.col(key).alias("_tk"), F.lit(p).alias("_p"), F.col("_t._bk").alias("_tbk"),
+                       F.col("_t._rem").alias("_rem"), F.col("_t._n").alias("_n")))
+        targets = hit if targets is None else targets.unionByName(hit)
+    fine = counts.join(targets, F.col(key).eqNullSafe(F.col("_tk")) & (F.col("_bk") == F.col("_tbk")))
+    fine = fine.select(key, "_p", value, "_c", "_rem", "_n")
+    w2 = Window.partitionBy(key, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    picked = (fine.withColumn("_cum2", F.sum("_c").over(w2))
+              .groupBy(key, "_p").agg(F.min(F.when(F.col("_cum2") >= F.col("_rem"), F.col(value))).alias("_v"),
+                                      F.max("_n").alias("_n")))
+    return picked.groupBy(key).agg(
+        F.max("_n").cast("long").alias("row_count"),
+        *[F.max(F.when(F.col("_p") == p, F.col("_v"))).alias(f"p{p}_seconds") for p in percents])
 
 
 def replace_mode_delta(staged: DataFrame, values: list[str], fingerprint) -> DataFrame:

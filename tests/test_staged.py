@@ -115,3 +115,19 @@ def test_fingerprint_collisions_made_up(spark):
     got = quality.fingerprint_collisions(df, HIRE_VALUES, pipe_fingerprint).collect()
     assert len(got) == 2 and {r["tuples_in_group"] for r in got} == {2}
     assert len({r["md5"] for r in got}) == 1
+
+
+def test_exact_percentiles_across_buckets(spark):
+    import math
+    import random
+    rnd = random.Random(7)
+    rows = [(rnd.choice([1, 2, None]), rnd.randint(0, 40)) for _ in range(500)] + [(3, 5)]
+    df = spark.createDataFrame(rows, "k long, lag long")
+    got = {r["k"]: (r["row_count"], r["p50_seconds"], r["p90_seconds"], r["p99_seconds"])
+           for r in batches.exact_percentiles(df, "k", "lag", [50, 90, 99], bucket_width=3).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        vals = sorted(v for kk, v in rows if kk == k)
+        n = len(vals)
+        want[k] = (n, *[vals[math.ceil(p * n / 100) - 1] for p in (50, 90, 99)])
+    assert got == want
