@@ -268,6 +268,12 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.quarantined(store, HIRED_EMPLOYEES).select("object_key", "reason", *HIRE_VALUES)
 
 
+def quarantine_reasons_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hire batch and reason, the candidates the incremental load refused."""
+    store = _load_hires(spark, tables_dir, "quarantine_reasons_by_batch")
+    return loads.quarantine_reasons(store, HIRED_EMPLOYEES)
+
+
 def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _load_hires(spark, tables_dir, "load_metrics")
     return loads.metrics(store)

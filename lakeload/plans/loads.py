@@ -132,6 +132,21 @@ def quarantined(store: LoadStore, spec: TableSpec) -> DataFrame:
     return store.read_part("quarantine", quarantine_schema(spec))
 
 
+def quarantine_reasons(store: LoadStore, spec: TableSpec) -> DataFrame:
+    """Per batch and reason: refused candidates and the rows they stand for (repeats counted),
+    so senders can see what to fix first."""
+    judged_schema = T.StructType([T.StructField("object_key", T.StringType()),
+                                  T.StructField("ingestion_datetime", T.TimestampNTZType()),
+                                  T.StructField("md5", T.StringType()), *spec.schema.fields,
+                                  T.StructField("copies", T.LongType()), T.StructField("status", T.StringType()),
+                                  T.StructField("reasons", T.ArrayType(T.StringType()))])
+    judged = store.read_part("judged", judged_schema).filter(F.col("status") == "quarantined")
+    return (judged.select("object_key", "ingestion_datetime", F.explode("reasons").alias("reason"), "copies")
+            .groupBy("object_key", "reason").agg(F.max("ingestion_datetime").alias("ingestion_datetime"),
+                                                 F.count(F.lit(1)).alias("candidates"),
+                                                 F.sum("copies").cast("long").alias("rows")))
+
+
 def metrics(store: LoadStore) -> DataFrame:
     """Per committed batch: rows, state size before it, delta, inserted and quarantined rows.
 

@@ -131,3 +131,10 @@ def test_load_in_several_commits_equals_one(spark, sf001, hires_expected, tmp_pa
     m = {r["object_key"]: (r["batch_rows"], r["state_rows"], r["delta_rows"], r["inserted_rows"], r["quarantined_rows"])
          for r in loads.metrics(store).collect()}
     assert m == metrics
+
+
+def test_quarantine_reasons_by_batch(spark, sf001, hires_expected):
+    _, quarantine, _, _ = hires_expected
+    want = Counter((k, r) for k, r, _ in quarantine)
+    got = {(r["object_key"], r["reason"]): r["candidates"] for r in jobs.quarantine_reasons_by_batch(spark, sf001).collect()}
+    assert got == dict(want)
