@@ -131,3 +131,20 @@ def test_exact_percentiles_across_buckets(spark):
         n = len(vals)
         want[k] = (n, *[vals[math.ceil(p * n / 100) - 1] for p in (50, 90, 99)])
     assert got == want
+
+
+def test_keyed_merge_in_two_steps_equals_one(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from lakeload.plans.keyed import merge_latest_into_keyed_table
+    from lakeload.sources.tables import read_staged
+    staged = read_staged(spark, sf001, "hired_employees")
+    attrs = ["name", "datetime", "department_id", "job_id"]
+    cut = staged.select(F.percentile_approx("ingestion_datetime", 0.5)).first()[0]
+    late, early = staged.filter(F.col("ingestion_datetime") > cut), staged.filter(F.col("ingestion_datetime") <= cut)
+    root = str(tmp_path / "keyed")
+    # later batches first, then the earlier ones and a replay of the later ones
+    merge_latest_into_keyed_table(spark, late, "id", attrs, root)
+    merge_latest_into_keyed_table(spark, early, "id", attrs, root)
+    two = merge_latest_into_keyed_table(spark, late, "id", attrs, root)
+    one = jobs.latest_hire_per_id(spark, sf001)
+    assert sorted(map(tuple, two.collect()), key=repr) == sorted(map(tuple, one.collect()), key=repr)
