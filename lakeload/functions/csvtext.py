@@ -28,7 +28,7 @@ def text_lines(df: DataFrame, content: str = "content") -> DataFrame:
     A final empty piece after the last LF is not a line. Bytes are read as text without
     validation, so malformed UTF-8 never fails the job (it only yields replacement characters).
     """
-    text = F.regexp_replace(F.col(content).cast("string"), "^﻿", "")
+    text = F.regexp_replace(F.col(content).cast("string"), "^\ufeff", "")
     pieces = F.split(text, "\n", -1)
     last_empty = F.element_at(pieces, -1) == ""
     lines = F.when(last_empty, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
@@ -47,27 +47,37 @@ def _unquote(field: Column) -> Column:
             .otherwise(field))
 
 
-def parse_fields(schema: T.StructType, line: str = "line") -> list[Column]:
-    """Typed columns of ``schema`` parsed from ``line`` plus ``reason`` (NULL for a good line):
-    'field_count', or 'bad_integer' / 'bad_datetime' for the first failing field."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(FIELD_PATTERN), 1)
-    well_formed = F.col(line).rlike(LINE_PATTERN)
-    count_ok = well_formed & (F.size(fields) == len(schema.fields))
+def _typed_fields(schema: T.StructType, line: Column) -> tuple[Column, list[tuple[str, Column]], list[tuple[Column, str]]]:
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    count_ok = line.rlike(LINE_PATTERN) & (F.size(fields) == len(schema.fields))
     values, checks = [], []
     for i, f in enumerate(schema.fields):
         raw = _unquote(F.get(fields, i))
         if isinstance(f.dataType, T.LongType):
             parsed = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("long"))
-            bad = raw.isNotNull() & parsed.isNull()
-            checks.append((bad, "bad_integer"))
+            checks.append((raw.isNotNull() & parsed.isNull(), "bad_integer"))
         elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
             parsed = F.when(raw.rlike(DATETIME_PATTERN), raw.try_cast("timestamp")).cast("timestamp_ntz")
-            bad = raw.isNotNull() & parsed.isNull()
-            checks.append((bad, "bad_datetime"))
+            checks.append((raw.isNotNull() & parsed.isNull(), "bad_datetime"))
         else:
             parsed = raw
-        values.append(F.when(count_ok, parsed).alias(f.name))
+        values.append((f.name, F.when(count_ok, parsed)))
+    return count_ok, values, checks
+
+
+def line_reason(schema: T.StructType, line: Column) -> Column:
+    """Why ``line`` breaks the rules of ``schema``: 'field_count', or 'bad_integer' /
+    'bad_datetime' for the first failing field; NULL for a good line. ``line`` may be any
+    column expression, including a lambda variable of a higher-order function."""
+    count_ok, _, checks = _typed_fields(schema, line)
     reason = F.when(~count_ok, F.lit("field_count"))
     for bad, name in checks:
         reason = reason.when(bad, F.lit(name))
-    return values + [reason.alias("reason")]
+    return reason
+
+
+def parse_fields(schema: T.StructType, line: str = "line") -> list[Column]:
+    """Typed columns of ``schema`` parsed from ``line`` plus ``reason`` (NULL for a good line)."""
+    _, values, _ = _typed_fields(schema, F.col(line))
+    return [v.alias(n) for n, v in values] + [line_reason(schema, F.col(line)).alias("reason")]
+

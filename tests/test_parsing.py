@@ -15,7 +15,7 @@ def _lines(spark, text: bytes, schema):
 
 def test_csv_rules(spark):
     # made-up hire lines covering quoting, NULL versus empty text, zones and bad fields
-    text = ('﻿1,"a, ""b""",2021-03-04T10:11:12+02:00,3,\r\n\r\n'
+    text = ('\ufeff1,"a, ""b""",2021-03-04T10:11:12+02:00,3,\r\n\r\n'
             '3,"",2021-03-04 10:11:12.5Z,-4,5\n4,x,04/03/2021 10:11,1,1\n5,y\n6,z,,1.0,2\n'
             '7,q,2021-02-30T00:00:00,1,1\n8,w,2021-01-01T00:00:00,99999999999999999999,1').encode()
     rows = {r["line_no"]: r for r in _lines(spark, text, HIRED_EMPLOYEES.schema)}
