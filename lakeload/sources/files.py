@@ -37,23 +37,26 @@ def parsed_lines(files: DataFrame, id_cols: list[str]) -> DataFrame:
     """Every non-empty line of routed files, parsed against its table's schema.
 
     Returns ``id_cols``, table_name, line_no, line, the union of the tables' typed columns
-    (NULL where a table lacks a column) and ``reason`` (NULL for a good line).
+    (NULL where a table lacks a column) and ``reason`` (NULL for a good line). One projection
+    parses all tables: the dimension tables share one shape (id, text), and a CASE picks the
+    hire or the dimension parse for each line.
     """
     routed = files.filter(F.col("table_name") != UNKNOWN_TABLE)
     lines = text_lines(routed.select(*id_cols, "table_name", "content")).drop("content")
     lines = lines.filter(F.col("line") != "")
-    parts = []
-    all_cols = ["id", "name", "datetime", "department_id", "job_id"]
-    for spec in SPECS.values():
-        typed = lines.filter(F.col("table_name") == spec.name).select(
-            *id_cols, "table_name", "line_no", "line", *parse_fields(spec.schema))
-        if spec.text_column != "name":
-            typed = typed.withColumnRenamed(spec.text_column, "name")
-        for c in all_cols:
-            if c not in typed.columns:
-                typed = typed.withColumn(c, F.lit(None).cast(SPECS["hired_employees"].schema[c].dataType))
-        parts.append(typed.select(*id_cols, "table_name", "line_no", "line", *all_cols, "reason"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    hire = dict(zip(["id", "name", "datetime", "department_id", "job_id", "reason"],
+                    parse_fields(SPECS["hired_employees"].schema)))
+    dim_spec = SPECS["jobs"]
+    dim = dict(zip(["id", "name", "reason"], parse_fields(dim_spec.schema)))
+    is_hire = F.col("table_name") == "hired_employees"
+
+    def pick(c: str) -> Column:
+        h = hire[c]
+        d = dim.get(c)
+        return (F.when(is_hire, h).otherwise(d) if d is not None else F.when(is_hire, h)).alias(c)
+
+    cols = ["id", "name", "datetime", "department_id", "job_id", "reason"]
+    return lines.select(*id_cols, "table_name", "line_no", "line", *[pick(c) for c in cols])
 
 
 def file_verdicts(files: DataFrame, lines: DataFrame, id_cols: list[str]) -> DataFrame:
