@@ -4,7 +4,8 @@ Every function takes staged rows (business ``values`` plus ``ingestion_datetime`
 ``object_key``). Batches are ordered by ``(ingestion_datetime, object_key)`` and numbered once
 (``batch_numbers``: one row per batch, numbered per upload day), so "earliest" and "latest" batch
 are min/max of a long, which hash aggregation handles; min/max of a (time, key) struct would force
-sort-based aggregation of every row. Tuples are grouped by their value columns (NULL equal to
+sort-based aggregation of every row. Where "earlier" is defined by upload time alone (delta rows,
+batch audit) the minimum upload time per tuple is used directly. Tuples are grouped by their value columns (NULL equal to
 NULL) and joined on a JSON fingerprint. All plans are group-bys with map-side partial
 aggregation followed by joins on narrow keys or windows over small per-key partitions, so one hot
 tuple, id or batch never holds a task's whole input.
@@ -33,11 +34,6 @@ def _with_fp(staged: DataFrame, values: list[str]) -> DataFrame:
     return with_batch_number(staged).withColumn("_fp", json_fingerprint(values))
 
 
-def first_sightings(staged: DataFrame, values: list[str]) -> DataFrame:
-    """``_fp`` -> ``_first``: the number of the earliest batch holding each distinct tuple."""
-    return _with_fp(staged, values).groupBy("_fp").agg(F.min("_b").alias("_first"))
-
-
 def duplicate_rows(staged: DataFrame, values: list[str]) -> DataFrame:
     """(object_key, tuple) occurring two or more times inside its batch, with the copies."""
     return (staged.groupBy("object_key", *values).agg(F.count(F.lit(1)).alias("copies"))
@@ -46,10 +42,11 @@ def duplicate_rows(staged: DataFrame, values: list[str]) -> DataFrame:
 
 
 def delta_rows(staged: DataFrame, values: list[str]) -> DataFrame:
-    """Rows whose tuple occurs in no earlier batch; repeats inside the batch kept."""
-    rows = _with_fp(staged, values)
-    first = rows.groupBy("_fp").agg(F.min("_b").alias("_first"))
-    return (rows.join(first, "_fp").filter(F.col("_b") == F.col("_first"))
+    """Rows whose tuple occurs in no batch with an earlier upload time; repeats inside the
+    batch kept. The earliest time per tuple is a hash aggregate of a timestamp."""
+    rows = staged.withColumn("_fp", json_fingerprint(values))
+    first = rows.groupBy("_fp").agg(F.min("ingestion_datetime").alias("_first_t"))
+    return (rows.join(first, "_fp").filter(F.col("ingestion_datetime") == F.col("_first_t"))
             .select("object_key", *values))
 
 
@@ -74,11 +71,14 @@ def resent_batches(staged: DataFrame, values: list[str]) -> DataFrame:
 
 
 def batch_audit(staged: DataFrame, values: list[str], table_name: str, key: str = "id") -> DataFrame:
-    """Per batch: rows, distinct tuples, repeats, tuples seen in earlier batches, new tuples and
-    rows with a NULL key."""
-    tuples = (_batch_tuples(staged, values).groupBy("object_key").agg(
+    """Per batch: rows, distinct tuples, repeats, tuples also present in a batch with an earlier
+    upload time, new tuples and rows with a NULL key."""
+    rows = staged.withColumn("_fp", json_fingerprint(values))
+    distinct = rows.groupBy("object_key", "ingestion_datetime", "_fp").agg(F.count(F.lit(1)).alias("_copies"))
+    first = distinct.groupBy("_fp").agg(F.min("ingestion_datetime").alias("_first_t"))
+    tuples = (distinct.join(first, "_fp").groupBy("object_key").agg(
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(F.col("_first") < F.col("_b")).alias("seen_before")))
+        F.count_if(F.col("_first_t") < F.col("ingestion_datetime")).alias("seen_before")))
     counts = staged.groupBy("object_key").agg(
         F.max("ingestion_datetime").alias("ingestion_datetime"),
         F.count(F.lit(1)).alias("row_count"),
@@ -208,16 +208,17 @@ def exact_percentiles(df: DataFrame, key: str, value: str, percents: list[int],
     w = Window.partitionBy(key).orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
     coarse = (coarse.withColumn("_cum", F.sum("_bc").over(w))
               .withColumn("_n", F.sum("_bc").over(Window.partitionBy(key))))
-    targets = None
-    for p in percents:
-        # rank k = ceil(p * n / 100); the bucket holding it and the rank left inside the bucket
+    # per p, rank k = ceil(p * n / 100): the first bucket reaching it and the rank left inside
+    def target(p: int):
         k = F.expr(f"(_n * {p} + 99) div 100")
-        hit = (coarse.filter(F.col("_cum") >= k)
-               .groupBy(key).agg(F.min(F.struct("_bk", (k - (F.col("_cum") - F.col("_bc"))).alias("_rem"),
-                                                 F.col("_n"))).alias("_t"))
-               .select(F.col(key).alias("_tk"), F.lit(p).alias("_p"), F.col("_t._bk").alias("_tbk"),
-                       F.col("_t._rem").alias("_rem"), F.col("_t._n").alias("_n")))
-        targets = hit if targets is None else targets.unionByName(hit)
+        return F.min(F.when(F.col("_cum") >= k, F.struct(
+            F.col("_bk").alias("_tbk"), (k - (F.col("_cum") - F.col("_bc"))).alias("_rem")))).alias(f"_t{p}")
+
+    found = coarse.groupBy(key).agg(F.max("_n").alias("_n"), *[target(p) for p in percents])
+    per_p = F.array(*[F.struct(F.lit(p).alias("_p"), F.col(f"_t{p}._tbk").alias("_tbk"),
+                               F.col(f"_t{p}._rem").alias("_rem")) for p in percents])
+    targets = (found.select(F.col(key).alias("_tk"), "_n", F.explode(per_p).alias("_x"))
+               .select("_tk", "_n", "_x._p", "_x._tbk", "_x._rem"))
     fine = counts.join(targets, F.col(key).eqNullSafe(F.col("_tk")) & (F.col("_bk") == F.col("_tbk")))
     fine = fine.select(key, "_p", value, "_c", "_rem", "_n")
     w2 = Window.partitionBy(key, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -254,12 +255,12 @@ def replace_mode_delta(staged: DataFrame, values: list[str], fingerprint) -> Dat
 
 DELTA_ROWS_SQL = """
 WITH t AS (
-  SELECT *, min((ingestion_datetime, object_key)) OVER (
-    PARTITION BY id, name, datetime, department_id, job_id) AS first_b
+  SELECT *, min(ingestion_datetime) OVER (
+    PARTITION BY id, name, datetime, department_id, job_id) AS first_t
   FROM staged_hires
 )
 SELECT object_key, id, name, datetime, department_id, job_id
-FROM t WHERE (ingestion_datetime, object_key) = first_b
+FROM t WHERE ingestion_datetime = first_t
 """
 
 DUPLICATE_ROWS_SQL = """
@@ -400,10 +401,10 @@ WITH s AS (
 ), bt AS (
   SELECT DISTINCT table_name, object_key, ingestion_datetime, t FROM s
 ), f AS (
-  SELECT *, min((ingestion_datetime, object_key)) OVER (PARTITION BY table_name, t) AS first_b FROM bt
+  SELECT *, min(ingestion_datetime) OVER (PARTITION BY table_name, t) AS first_t FROM bt
 ), per AS (
   SELECT object_key, count(*) AS distinct_rows,
-         count_if(first_b < (ingestion_datetime, object_key)) AS seen_before
+         count_if(first_t < ingestion_datetime) AS seen_before
   FROM f GROUP BY object_key
 ), c AS (
   SELECT table_name, object_key, max(ingestion_datetime) AS ingestion_datetime, count(*) AS row_count,
