@@ -138,3 +138,35 @@ def test_quarantine_reasons_by_batch(spark, sf001, hires_expected):
     want = Counter((k, r) for k, r, _ in quarantine)
     got = {(r["object_key"], r["reason"]): r["candidates"] for r in jobs.quarantine_reasons_by_batch(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def test_orphans_resolved_later_matches_sequential(spark, sf001):
+    dep_rows = _rows(read_staged(spark, sf001, "departments"))
+    job_rows = _rows(read_staged(spark, sf001, "jobs"))
+    hire_rows = _rows(read_staged(spark, sf001, "hired_employees"))
+    _, _, _, dep_loaded = load_sequential(dep_rows, DEPARTMENTS.columns, "department")
+    _, _, _, job_loaded = load_sequential(job_rows, JOBS.columns, "job")
+    hire_ins, quarantine, _, _ = load_sequential(hire_rows, HIRE_VALUES, "name",
+                                                 {"department_id": dep_loaded, "job_id": job_loaded})
+    times = {r["object_key"]: r["ingestion_datetime"] for r in hire_rows}
+    inserted = {v[0] for v in hire_ins.values()}
+    first = {}
+    for key, reason, tup in quarantine:
+        if reason not in ("department_missing", "job_missing"):
+            continue
+        column = "department_id" if reason == "department_missing" else "job_id"
+        missing = tup[3] if column == "department_id" else tup[4]
+        k = (tup, column, missing)
+        first[k] = min(first.get(k, times[key]), times[key])
+    parents = {"department_id": dep_loaded, "job_id": job_loaded}
+    want = Counter((tup[0], column, missing, at, parents[column][missing], tup in inserted)
+                   for (tup, column, missing), at in first.items() if missing in parents[column])
+    got = Counter((r["id"], r["column_name"], r["missing_id"], r["quarantined_at"], r["parent_loaded_at"],
+                   r["loaded_later"]) for r in jobs.orphans_resolved_later(spark, sf001).collect())
+    assert got == want and len(got) > 0
+
+
+def test_full_reload_equals_fresh_load(spark, sf001):
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+    assert rows(jobs.full_reload(spark, sf001)) == rows(jobs.load_star_in_order(spark, sf001))
