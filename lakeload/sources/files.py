@@ -107,9 +107,10 @@ def archive_keys(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 
 def write_archive(files: DataFrame, path: str) -> None:
     """Store original bytes and content type of every file under its archive key, partitioned
-    by table."""
+    by table. The folder belongs to one ingest run, so a rerun (a replayed micro-batch)
+    replaces it instead of archiving a file twice."""
     (files.select("archive_key", "table_name", "content_type", "content")
-     .write.mode("append").partitionBy("table_name").parquet(path))
+     .write.mode("overwrite").partitionBy("table_name").parquet(path))
 
 
 def staged_batch_name(table: str, received_at: Column, source: Column) -> Column:
@@ -120,10 +121,11 @@ def staged_batch_name(table: str, received_at: Column, source: Column) -> Column
 
 def write_staged(rows: DataFrame, table: str, root: str, extra: list[str]) -> None:
     """Write typed rows as one Snappy Parquet batch per source file under
-    ``<root>/parquets/<table>/batch=<batch name>``."""
+    ``<root>/parquets/<table>/batch=<batch name>`` (replacing what a rerun of the same ingest
+    wrote)."""
     spec = SPECS[table]
     (rows.select(*spec.columns, "ingestion_datetime", *extra, "batch")
-     .write.mode("append").option("compression", "snappy").partitionBy("batch")
+     .write.mode("overwrite").option("compression", "snappy").partitionBy("batch")
      .parquet(f"{root}/parquets/{table}"))
 
 

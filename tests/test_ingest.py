@@ -66,3 +66,16 @@ def test_end_to_end_equals_direct_reports(spark, sf001):
     r1 = e2e.filter("report = 'hires_by_quarter'").selectExpr("sum(q1 + q2 + q3 + q4)").first()[0]
     r2 = e2e.filter("report = 'departments_above_mean'").filter("hired <= mean").count()
     assert r1 > 0 and r2 == 0
+
+
+def test_rerun_into_same_folder_does_not_double(spark, sf001, tmp_path):
+    from lakeload.plans import ingest
+    from lakeload.sources import files as fs
+    root = str(tmp_path / "epoch")
+    files = jobs._files(spark, sf001)
+    first = sorted(map(tuple, ingest.ingest_files(spark, files, root).collect()))
+    second = sorted(map(tuple, ingest.ingest_files(spark, files, root).collect()))
+    assert first == second
+    assert spark.read.parquet(f"{root}/archive").count() == files.count()
+    staged = fs.read_staged_batches(spark, root, "hired_employees", "file_id bigint, line_no bigint")
+    assert staged.count() == jobs.csv_scan_hires(spark, sf001).count()
