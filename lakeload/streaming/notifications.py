@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeload.config import path_exists
 from lakeload.functions.keys import parse_key
 from lakeload.streaming.source import run_available
 
@@ -98,20 +99,19 @@ def late_notifications(spark: SparkSession, events: DataFrame, root: str) -> Dat
     stream read in row order; first deliveries only."""
 
     def handle(df: DataFrame, epoch: int) -> None:
-        try:
-            seen = spark.read.parquet(f"{root}/kept").filter(F.col("epoch") < epoch).select("event_id", "event_time")
-            has_seen = not seen.isEmpty()
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            seen, has_seen = None, False
-        max_before = None
-        if has_seen:
-            max_before = seen.select(F.max("event_time")).scalar()
+        seen, max_before = None, None
+        if path_exists(spark, f"{root}/kept"):
+            # ids kept by earlier micro-batches, and the newest time among them from the small
+            # per-micro-batch progress table (not a scan of every kept event)
+            seen = spark.read.parquet(f"{root}/kept").filter(F.col("epoch") < epoch).select("event_id")
+            max_before = (spark.read.parquet(f"{root}/progress").filter(F.col("epoch") < epoch)
+                          .select(F.max("max_kept")).scalar())
         df = df.persist()
-        late, kept = late_events(df, seen if has_seen else None, max_before)
+        late, kept = late_events(df, seen, max_before)
         kept.write.mode("overwrite").parquet(f"{root}/kept/epoch={epoch}")
         late.write.mode("overwrite").parquet(f"{root}/late/epoch={epoch}")
+        (spark.read.parquet(f"{root}/kept/epoch={epoch}").agg(F.max("event_time").alias("max_kept"))
+         .write.mode("overwrite").parquet(f"{root}/progress/epoch={epoch}"))
         df.unpersist()
 
     run_available(events, f"{root}/checkpoint", handle)

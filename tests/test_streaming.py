@@ -111,3 +111,22 @@ def test_late_notification_reorders_the_load(spark, tmp_path):
     from lakeload.plans import loads
     rows = [(r["id"], r["name"]) for r in loads.star_rows(stores).collect()]
     assert rows == [(1, "first")]
+
+
+def test_late_events_across_micro_batches(spark, tmp_path):
+    # made-up notifications in two files read as two micro-batches; event 2 is redelivered in the
+    # second file, event 4 is late against the first file's newest event
+    t = dt.datetime
+    schema = "event_id long, event_time timestamp"
+    parts = [[(1, t(2021, 1, 1, 10, 0)), (2, t(2021, 1, 1, 11, 0))],
+             [(2, t(2021, 1, 1, 11, 0)), (3, t(2021, 1, 1, 10, 55)), (4, t(2021, 1, 1, 10, 40))]]
+    src = tmp_path / "events"
+    src.mkdir()
+    root = str(tmp_path / "run")
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        shutil.copy(next((tmp_path / f"p{i}").glob("part-*.parquet")), src / f"events_{i}.parquet")
+        stream = spark.readStream.schema(schema).option("pathGlobFilter", "events_*.parquet").parquet(str(src))
+        late = notif.late_notifications(spark, stream, root)
+    got = sorted((r["event_id"], r["lateness_seconds"]) for r in late.collect())
+    assert got == [(4, 1200)]
