@@ -44,7 +44,9 @@ def sections(payload: Column, bnd: Column) -> Column:
     and ends before the CRLF that precedes the next delimiter.
     """
     text = F.concat(F.lit("\r\n"), F.decode(payload, "ISO-8859-1"))
-    pieces = F.split(text, F.concat(F.lit("\r\n--\\Q"), bnd, F.lit("\\E")), -1)
+    # a delimiter is a whole line: the boundary, then '--' (closing) or blanks and the line end
+    delimiter = F.concat(F.lit("\r\n--\\Q"), bnd, F.lit("\\E(?=--|[ \t]*\r\n|[ \t]*$)"))
+    pieces = F.split(text, delimiter, -1)
     after = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
     closes = F.array_position(F.transform(after, lambda p: p.startswith("--")), True)
     return F.when(closes > 0, F.slice(after, 1, closes - 1)).otherwise(after)

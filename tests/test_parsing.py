@@ -85,3 +85,16 @@ def test_base64_padding_is_strict(spark):
     df = spark.createDataFrame([("YWJj",), ("YWI=",), ("YWI",), ("YW*j",), ("",)], "b string")
     got = [r[0] for r in df.select(decode_body(df.b, __import__("pyspark.sql.functions", fromlist=["x"]).lit(True))).collect()]
     assert [None if g is None else bytes(g) for g in got] == [b"abc", b"ab", None, None, b""]
+
+
+def test_boundary_prefix_inside_content_is_not_a_delimiter(spark):
+    import datetime as dt
+    # made-up request whose file content has a line starting with the boundary text
+    body = ('--XyZ\r\nContent-Disposition: form-data; name="file"; filename="jobs.csv"\r\n\r\n'
+            '1,a\r\n--XyZextra,b\r\n--XyZ--\r\n')
+    df = spark.createDataFrame([(1, dt.datetime(2021, 1, 1), {"Content-Type": "multipart/form-data; boundary=XyZ"},
+                                 body, False)],
+                               "request_id long, received_at timestamp, headers map<string,string>, body string, "
+                               "is_base64 boolean")
+    parts = [(r["part_no"], bytes(r["content"])) for r in uploads.extract(df).collect()]
+    assert parts == [(1, b"1,a\r\n--XyZextra,b")]
