@@ -350,11 +350,11 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
     store = _load_hires(spark, tables_dir, "export_to_database")
     commits = [r["commit"] for r in store.commits().select("commit").distinct().orderBy("commit").collect()]
     for commit in commits:
-        rows = (spark.read.parquet(f"{store._gen_root()}/serving/commit={commit}"))
+        rows = (spark.read.parquet(f"{store.live_root()}/serving/commit={commit}"))
         jdbc.append_new_keys(spark, rows, url, '"hired_employees"', "id")
     # a retried append of the same commits sends nothing twice
     for commit in commits[-1:]:
-        jdbc.append_new_keys(spark, spark.read.parquet(f"{store._gen_root()}/serving/commit={commit}"),
+        jdbc.append_new_keys(spark, spark.read.parquet(f"{store.live_root()}/serving/commit={commit}"),
                              url, '"hired_employees"', "id")
     back = jdbc.read_table(spark, url, '"hired_employees"')
     cols = {c.lower(): c for c in back.columns}

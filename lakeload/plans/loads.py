@@ -101,7 +101,7 @@ def load_table(spark: SparkSession, store: LoadStore, staged: DataFrame, spec: T
         state = store.read_part("state", state_schema(spec)) if store.has_commits() else None
         judged = judge(pending, spec, state, parents)
         store.write_part("judged", commit, judged)
-        judged = spark.read.parquet(f"{store._gen_root()}/judged/commit={commit}")
+        judged = spark.read.parquet(f"{store.live_root()}/judged/commit={commit}")
 
         inserted = judged.filter(F.col("status") == "inserted")
         store.write_part("state", commit, inserted.select("md5", *spec.columns, "ingestion_datetime", "object_key"))

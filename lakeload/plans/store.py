@@ -45,42 +45,49 @@ class LoadStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # one writer per table: the live generation is read once and changed only by reset()
+        self._gen: str | None = None
 
     # -- generations --------------------------------------------------------------------
     def generation(self) -> str:
-        if not path_exists(self.spark, f"{self.root}/_generations"):
-            return "g0"
-        row = self.spark.read.parquet(f"{self.root}/_generations").select(F.max("gen")).collect()
-        return row[0][0] or "g0"
+        if self._gen is None:
+            if not path_exists(self.spark, f"{self.root}/_generations"):
+                self._gen = "g0"
+            else:
+                row = self.spark.read.parquet(f"{self.root}/_generations").select(F.max("gen")).collect()
+                self._gen = row[0][0] or "g0"
+        return self._gen
 
     def reset(self) -> None:
         """Truncate state and tables: start a new, empty generation."""
         gen = f"g{time.time_ns():020d}"
         self.spark.createDataFrame([(gen,)], "gen string").write.mode("append").parquet(
             f"{self.root}/_generations")
+        self._gen = gen
 
-    def _gen_root(self) -> str:
+    def live_root(self) -> str:
+        """Folder of the live generation; committed parts live under it."""
         return f"{self.root}/{self.generation()}"
 
     # -- commits --------------------------------------------------------------------------
     def commits(self) -> DataFrame:
         """Committed batches; empty when nothing was committed. Errors other than a missing
         log (an unreadable log) propagate."""
-        path = f"{self._gen_root()}/_commits"
+        path = f"{self.live_root()}/_commits"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
     def has_commits(self) -> bool:
-        return path_exists(self.spark, f"{self._gen_root()}/_commits")
+        return path_exists(self.spark, f"{self.live_root()}/_commits")
 
     def write_part(self, part: str, commit: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self._gen_root()}/{part}/commit={commit}")
+        df.write.mode("overwrite").parquet(f"{self.live_root()}/{part}/commit={commit}")
 
     def commit(self, commit: str, batches: DataFrame) -> None:
         """Mark ``batches`` (object_key, ingestion_datetime) committed by ``commit``."""
         (batches.select(F.lit(commit).alias("commit"), "object_key", "ingestion_datetime")
-         .write.mode("append").parquet(f"{self._gen_root()}/_commits"))
+         .write.mode("append").parquet(f"{self.live_root()}/_commits"))
 
     def read_part(self, part: str, schema: T.StructType) -> DataFrame:
         """Committed rows of ``part``; empty with ``schema`` before the first commit."""
@@ -88,6 +95,6 @@ class LoadStore:
             return self.spark.createDataFrame([], schema)
         commits = self.commits()
         full = T.StructType(list(schema.fields) + [T.StructField("commit", T.StringType())])
-        rows = self.spark.read.schema(full).parquet(f"{self._gen_root()}/{part}")
+        rows = self.spark.read.schema(full).parquet(f"{self.live_root()}/{part}")
         done = commits.select("commit").distinct()
         return rows.join(done, "commit", "left_semi").drop("commit")

@@ -141,7 +141,7 @@ def running_hires_by_quarter(spark: SparkSession, staged_hires: DataFrame, depar
                 raise
         for row in commits.collect():
             commit = row["commit"]
-            rows = spark.read.parquet(f"{store._gen_root()}/state/commit={commit}")
+            rows = spark.read.parquet(f"{store.live_root()}/state/commit={commit}")
             partial = (rows.filter(reports.year_range("datetime", 2021))
                        .groupBy("department_id", "job_id").agg(*reports.quarter_counts()))
             partial.write.mode("overwrite").parquet(f"{root}/report/commit={commit}")
