@@ -347,15 +347,14 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
     run = new_run_dir(spark, "export_to_database")
     url = url or f"jdbc:derby:memory:lakeload_{run.rsplit('/', 1)[-1]};create=true"
     jdbc.execute(spark, url, jdbc.create_table_ddl(HIRED_EMPLOYEES, "hired_employees", url))
-    store = _load_hires(spark, tables_dir, "export_to_database")
-    commits = [r["commit"] for r in store.commits().select("commit").distinct().orderBy("commit").collect()]
-    for commit in commits:
-        rows = (spark.read.parquet(f"{store.live_root()}/serving/commit={commit}"))
+
+    def append(store: LoadStore, commit: str) -> None:
+        rows = spark.read.parquet(f"{store.live_root()}/serving/commit={commit}")
+        jdbc.append_new_keys(spark, rows, url, '"hired_employees"', "id")
+        # an append retried after a failure sends nothing twice
         jdbc.append_new_keys(spark, rows, url, '"hired_employees"', "id")
-    # a retried append of the same commits sends nothing twice
-    for commit in commits[-1:]:
-        jdbc.append_new_keys(spark, spark.read.parquet(f"{store.live_root()}/serving/commit={commit}"),
-                             url, '"hired_employees"', "id")
+
+    _load_hires(spark, tables_dir, "export_to_database", loads.LoadOptions(on_commit=append))
     back = jdbc.read_table(spark, url, '"hired_employees"')
     cols = {c.lower(): c for c in back.columns}
     return back.select(*[F.col(cols[f.name]).cast(f.dataType).alias(f.name) for f in HIRED_EMPLOYEES.schema.fields])

@@ -8,6 +8,7 @@ and commits. Batch calls, resumed runs and streaming micro-batches all go throug
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ class LoadOptions:
     stop_before_commit: int | None = None
     # stop after this many commits (a clean stop between commits)
     max_commits: int | None = None
+    # called with (store, commit id) after each commit, e.g. to export the committed rows
+    on_commit: Callable[[LoadStore, str], None] | None = None
     extra: dict = field(default_factory=dict)
 
 
@@ -120,6 +123,8 @@ def load_table(spark: SparkSession, store: LoadStore, staged: DataFrame, spec: T
         if options.stop_before_commit is not None and done >= options.stop_before_commit:
             raise InterruptedLoad(f"stopped before committing {commit}")
         store.commit(commit, judged.select("object_key", "ingestion_datetime").distinct())
+        if options.on_commit is not None:
+            options.on_commit(store, commit)
     return store
 
 
