@@ -274,6 +274,14 @@ def quarantine_reasons_by_batch(spark: SparkSession, tables_dir: str) -> DataFra
     return loads.quarantine_reasons(store, HIRED_EMPLOYEES)
 
 
+def quarantine_resolution_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and reason, hire candidates refused by the three-table load and how many a later
+    batch inserted (foreign keys judged against the dimensions loaded so far)."""
+    stores = loads.StarStores.at(spark, new_run_dir(spark, "quarantine_resolution_rate"))
+    loads.load_star(spark, stores, *_staged_star(spark, tables_dir))
+    return loads.quarantine_resolution(stores.hires, HIRED_EMPLOYEES)
+
+
 def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _load_hires(spark, tables_dir, "load_metrics")
     return loads.metrics(store)

@@ -152,6 +152,18 @@ def quarantine_reasons(store: LoadStore, spec: TableSpec) -> DataFrame:
                                                  F.sum("copies").cast("long").alias("rows")))
 
 
+def quarantine_resolution(store: LoadStore, spec: TableSpec) -> DataFrame:
+    """Per upload day of the refusing batch and reason: refused candidates, and how many of them
+    (the same tuple) a later batch inserted. Shows which refusals resolve themselves (a missing
+    parent arriving later) and which need a sender to act."""
+    refused = quarantined(store, spec).select(F.to_date("ingestion_datetime").alias("day"), "reason", "md5")
+    loaded = store.read_part("state", state_schema(spec)).select("md5", F.lit(True).alias("_loaded"))
+    return (refused.join(loaded, "md5", "left").groupBy("day", "reason").agg(
+        F.count(F.lit(1)).alias("quarantined"),
+        F.count_if(F.col("_loaded").isNotNull()).alias("loaded_later"))
+        .withColumn("resolved_share", (F.col("loaded_later") / F.col("quarantined")).cast("double")))
+
+
 def metrics(store: LoadStore) -> DataFrame:
     """Per committed batch: rows, state size before it, delta, inserted and quarantined rows.
 

@@ -170,3 +170,22 @@ def test_full_reload_equals_fresh_load(spark, sf001):
     def rows(df):
         return Counter(tuple(r) for r in df.collect())
     assert rows(jobs.full_reload(spark, sf001)) == rows(jobs.load_star_in_order(spark, sf001))
+
+
+def test_quarantine_resolution_matches_sequential(spark, sf001):
+    dep_rows = _rows(read_staged(spark, sf001, "departments"))
+    job_rows = _rows(read_staged(spark, sf001, "jobs"))
+    hire_rows = _rows(read_staged(spark, sf001, "hired_employees"))
+    _, _, _, dep_loaded = load_sequential(dep_rows, DEPARTMENTS.columns, "department")
+    _, _, _, job_loaded = load_sequential(job_rows, JOBS.columns, "job")
+    hire_ins, quarantine, _, _ = load_sequential(hire_rows, HIRE_VALUES, "name",
+                                                 {"department_id": dep_loaded, "job_id": job_loaded})
+    days = {r["object_key"]: r["ingestion_datetime"].date() for r in hire_rows}
+    inserted = {v[0] for v in hire_ins.values()}
+    want = {}
+    for key, reason, tup in quarantine:
+        q, done = want.get((days[key], reason), (0, 0))
+        want[(days[key], reason)] = (q + 1, done + (tup in inserted))
+    got = {(r["day"], r["reason"]): (r["quarantined"], r["loaded_later"])
+           for r in jobs.quarantine_resolution_rate(spark, sf001).collect()}
+    assert got == want
