@@ -529,6 +529,26 @@ def load_on_arrival_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.star_rows(stores)
 
 
+def load_order_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose load outcome differs between upload order and first-notification order.
+
+    Both loads apply the same three-table rules; the second takes only notified batches, in the
+    order their first creation notice arrived. Differences show batches never notified and ids
+    that another batch would win when notices arrive out of upload order.
+    """
+    ensure_utc(spark)
+    root = new_run_dir(spark, "load_order_differences")
+    staged = dict(zip(("departments", "jobs", "hired_employees"), _staged_star(spark, tables_dir)))
+    by_upload = loads.StarStores.at(spark, f"{root}/upload")
+    loads.load_star(spark, by_upload, staged["departments"], staged["jobs"], staged["hired_employees"])
+    events = read_table(spark, tables_dir, "object_events")
+    order = stream_pipes.notification_order(stream_pipes.counted_notifications(events))
+    retimed = stream_pipes.retime_by_notification(order, staged)
+    by_notice = loads.StarStores.at(spark, f"{root}/notification")
+    loads.load_star(spark, by_notice, retimed["departments"], retimed["jobs"], retimed["hired_employees"])
+    return loads.outcome_differences(by_upload, by_notice, "upload", "notification")
+
+
 def running_hires_by_quarter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     staged = stream_table(spark, tables_dir, "staged_hires")

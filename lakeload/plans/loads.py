@@ -280,3 +280,16 @@ def replace_mode_load(spark: SparkSession, staged: DataFrame, values: list[str],
     last = written.select(F.max("_seq")).scalar()
     written.filter(F.col("_seq") == last).drop("_seq").write.mode("overwrite").parquet(f"{root}/state")
     return written.select("object_key", *values, "md5")
+
+
+def outcome_differences(a: StarStores, b: StarStores, a_name: str, b_name: str) -> DataFrame:
+    """Rows inserted differently by two loads of the same tables: per (table_name, id), the
+    object key of the batch that inserted it in each load (NULL when that load did not insert
+    the id), and the name each load inserted, where either differs."""
+    def side(stores: StarStores, name: str) -> DataFrame:
+        return star_rows(stores).select("table_name", "id", F.col("object_key").alias(f"{name}_object_key"),
+                                        F.col("name").alias(f"{name}_name"))
+    joined = side(a, a_name).join(side(b, b_name), ["table_name", "id"], "full")
+    differs = (~F.col(f"{a_name}_object_key").eqNullSafe(F.col(f"{b_name}_object_key"))
+               | ~F.col(f"{a_name}_name").eqNullSafe(F.col(f"{b_name}_name")))
+    return joined.filter(differs)

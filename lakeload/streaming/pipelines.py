@@ -62,7 +62,7 @@ def counted_notifications(events: DataFrame) -> DataFrame:
             .withColumn("table_name", F.regexp_extract("object_key", STAGED_OBJECT, 1)))
 
 
-def _notification_order(notified: DataFrame) -> DataFrame:
+def notification_order(notified: DataFrame) -> DataFrame:
     """object_key, table_name and ``_order``: the first counted notification's time (UTC wall
     clock); ties on time go to the smaller event id when picking the first notification."""
     firsts = notified.groupBy("object_key", "table_name").agg(
@@ -72,6 +72,17 @@ def _notification_order(notified: DataFrame) -> DataFrame:
                          .cast("timestamp_ntz").alias("_order"))
 
 
+def retime_by_notification(order: DataFrame, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The staged batches that were notified, with their first notification time standing in
+    for the upload time (batches never notified are left out)."""
+    out = {}
+    for table in SPECS:
+        notified = order.filter(F.col("table_name") == table).select("object_key", "_order")
+        out[table] = (staged[table].join(notified, "object_key")
+                      .drop("ingestion_datetime").withColumnRenamed("_order", "ingestion_datetime"))
+    return out
+
+
 def load_on_arrival(spark: SparkSession, events: DataFrame, staged: dict[str, DataFrame], root: str) -> loads.StarStores:
     """Load each notified staged batch once, in order of its first notification.
 
@@ -89,13 +100,10 @@ def load_on_arrival(spark: SparkSession, events: DataFrame, staged: dict[str, Da
     def handle(df: DataFrame, epoch: int) -> None:
         counted_notifications(df).write.mode("overwrite").parquet(f"{root}/notified/epoch={epoch}")
         notified = spark.read.parquet(f"{root}/notified").filter(F.col("epoch") <= epoch)
-        order = _notification_order(notified)
-        batches, with_rows = {}, []
-        for table in SPECS:
-            notified_t = order.filter(F.col("table_name") == table).select("object_key", "_order")
-            batches[table] = (staged[table].join(notified_t, "object_key")
-                              .drop("ingestion_datetime").withColumnRenamed("_order", "ingestion_datetime"))
-            with_rows.append(staged[table].select("object_key").distinct().join(notified_t, "object_key"))
+        order = notification_order(notified)
+        batches = retime_by_notification(order, staged)
+        with_rows = [staged[t].select("object_key").distinct().join(
+            order.filter(F.col("table_name") == t).select("object_key", "_order"), "object_key") for t in SPECS]
         loadable = with_rows[0].unionByName(with_rows[1]).unionByName(with_rows[2])
         committed = None
         for store in (stores.departments, stores.jobs, stores.hires):

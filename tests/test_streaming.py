@@ -130,3 +130,11 @@ def test_late_events_across_micro_batches(spark, tmp_path):
         late = notif.late_notifications(spark, stream, root)
     got = sorted((r["event_id"], r["lateness_seconds"]) for r in late.collect())
     assert got == [(4, 1200)]
+
+
+def test_load_order_differences_agree_with_the_two_loads(spark, sf001):
+    diffs = jobs.load_order_differences(spark, sf001).collect()
+    upload = {(r["table_name"], r["id"]): r["object_key"] for r in jobs.load_star_in_order(spark, sf001).collect()}
+    notice = {(r["table_name"], r["id"]): r["object_key"] for r in jobs.load_on_arrival_stream(spark, sf001).collect()}
+    want = {k for k in set(upload) | set(notice) if upload.get(k) != notice.get(k)}
+    assert {(r["table_name"], r["id"]) for r in diffs} >= want
