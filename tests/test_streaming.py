@@ -138,3 +138,31 @@ def test_load_order_differences_agree_with_the_two_loads(spark, sf001):
     notice = {(r["table_name"], r["id"]): r["object_key"] for r in jobs.load_on_arrival_stream(spark, sf001).collect()}
     want = {k for k in set(upload) | set(notice) if upload.get(k) != notice.get(k)}
     assert {(r["table_name"], r["id"]) for r in diffs} >= want
+
+
+def test_outcome_differences_made_up(spark, tmp_path):
+    """Made-up batches: notices arrive in the reverse of upload order, so another batch wins id 1,
+    and batch c is never notified."""
+    from lakeload.plans import loads
+    from lakeload.streaming import pipelines
+    t = dt.datetime
+    keys = [f"parquets/hired_employees/2021-01-0{i}_00-00-00_{n}.csv.parquet" for i, n in ((1, "a"), (2, "b"), (3, "c"))]
+    staged = spark.createDataFrame(
+        [(1, "first", None, None, None, t(2021, 1, 1), keys[0]), (1, "second", None, None, None, t(2021, 1, 2), keys[1]),
+         (2, "third", None, None, None, t(2021, 1, 3), keys[2])],
+        "id long, name string, datetime timestamp_ntz, department_id long, job_id long, "
+        "ingestion_datetime timestamp_ntz, object_key string")
+    dep = spark.createDataFrame([], "id long, department string, ingestion_datetime timestamp_ntz, object_key string")
+    job = spark.createDataFrame([], "id long, job string, ingestion_datetime timestamp_ntz, object_key string")
+    events = spark.createDataFrame([(1, t(2021, 1, 5), "ObjectCreated:Put", keys[1]),
+                                    (2, t(2021, 1, 6), "ObjectCreated:Put", keys[0])],
+                                   "event_id long, event_time timestamp, event_name string, object_key string")
+    upload = loads.StarStores.at(spark, str(tmp_path / "u"))
+    loads.load_star(spark, upload, dep, job, staged)
+    order = pipelines.notification_order(pipelines.counted_notifications(events))
+    retimed = pipelines.retime_by_notification(order, {"departments": dep, "jobs": job, "hired_employees": staged})
+    notice = loads.StarStores.at(spark, str(tmp_path / "n"))
+    loads.load_star(spark, notice, retimed["departments"], retimed["jobs"], retimed["hired_employees"])
+    got = sorted((r["id"], r["upload_name"], r["notification_name"])
+                 for r in loads.outcome_differences(upload, notice, "upload", "notification").collect())
+    assert got == [(1, "first", "second"), (2, "third", None)]
