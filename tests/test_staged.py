@@ -148,3 +148,43 @@ def test_keyed_merge_in_two_steps_equals_one(spark, sf001, tmp_path):
     two = merge_latest_into_keyed_table(spark, late, "id", attrs, root)
     one = jobs.latest_hire_per_id(spark, sf001)
     assert sorted(map(tuple, two.collect()), key=repr) == sorted(map(tuple, one.collect()), key=repr)
+
+
+def test_distinct_tuples_by_batch_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+    from lakeload.functions.tuples import HIRE_VALUES, json_fingerprint
+    for scale in ("sf0.01", "odd"):
+        tables = str(data_root / scale)
+        staged = jobs._staged(spark, tables)
+        exact = {r["object_key"]: (r["n"], r["d"]) for r in staged.groupBy("object_key").agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct(json_fingerprint(HIRE_VALUES)).alias("d")).collect()}
+        for r in jobs.approx_distinct_tuples_by_batch(spark, tables).collect():
+            n, d = exact[r["object_key"]]
+            assert r["row_count"] == n
+            if n < 1000:
+                assert r["distinct_est"] == d
+            else:
+                assert abs(r["distinct_est"] - d) <= 0.05 * d
+
+
+def test_top_departments_bounds(spark, sf001):
+    from pyspark.sql import functions as F
+    staged = jobs._staged(spark, sf001).filter(F.col("department_id").isNotNull())
+    counts = {r["department_id"]: r["n"] for r in staged.groupBy("department_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    top20 = set(sorted(counts, key=lambda k: -counts[k])[:20])
+    got = jobs.approx_top_departments(spark, sf001).collect()
+    assert len(got) == 10
+    for r in got:
+        assert r["department_id"] in top20 and abs(r["est_rows"] - counts[r["department_id"]]) <= 0.01 * counts[r["department_id"]]
+    listed = {r["department_id"] for r in got}
+    assert all(k in listed for k, n in counts.items() if n > 0.05 * total)
+
+
+def test_lag_percentile_estimates_near_exact(spark, sf001):
+    exact = {r["department_id"]: r for r in jobs.ingestion_lag_by_department(spark, sf001).collect()}
+    for r in jobs.approx_ingestion_lag_percentiles(spark, sf001).collect():
+        e = exact[r["department_id"]]
+        assert r["row_count"] == e["row_count"]
+        for p in (50, 90, 99):
+            assert abs(r[f"p{p}_seconds"] - e[f"p{p}_seconds"]) <= 0.05 * max(e[f"p{p}_seconds"], 1)
