@@ -79,3 +79,21 @@ def test_rerun_into_same_folder_does_not_double(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{root}/archive").count() == files.count()
     staged = fs.read_staged_batches(spark, root, "hired_employees", "file_id bigint, line_no bigint")
     assert staged.count() == jobs.csv_scan_hires(spark, sf001).count()
+
+
+def test_decode_and_daily_status_laws(spark, sf001):
+    import base64
+    import binascii
+    bodies = {r["request_id"]: (r["body"], r["is_base64"]) for r in jobs._requests(spark, sf001).collect()}
+    for r in jobs.upload_decode(spark, sf001).collect():
+        body, flagged = bodies[r["request_id"]]
+        if not flagged:
+            assert bytes(r["payload"]) == body.encode("utf-8") and r["payload_bytes"] == len(body.encode("utf-8"))
+        else:
+            try:
+                want = base64.b64decode(body, validate=True)
+            except (binascii.Error, ValueError):
+                want = None
+            assert (None if r["payload"] is None else bytes(r["payload"])) == want
+    daily = jobs.upload_status_daily(spark, sf001).collect()
+    assert sum(r["requests"] for r in daily) == len(bodies)
