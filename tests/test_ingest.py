@@ -97,3 +97,26 @@ def test_decode_and_daily_status_laws(spark, sf001):
             assert (None if r["payload"] is None else bytes(r["payload"])) == want
     daily = jobs.upload_status_daily(spark, sf001).collect()
     assert sum(r["requests"] for r in daily) == len(bodies)
+
+
+def test_extract_matches_standard_multipart_parser(spark, data_root):
+    from email import policy
+    from email.parser import BytesParser
+    for scale in ("sf0.01", "odd"):
+        tables = str(data_root / scale)
+        boundary = {r["request_id"]: r["boundary"] for r in jobs.upload_validate(spark, tables).collect()}
+        payload = {r["request_id"]: r["payload"] for r in jobs.upload_decode(spark, tables).collect()}
+        got = {(r["request_id"], r["part_no"]): (r["filename"], bytes(r["content"]))
+               for r in jobs.upload_extract(spark, tables).collect()}
+        want = {}
+        for rid, b in boundary.items():
+            if b is None or payload[rid] is None:
+                continue
+            head = b'Content-Type: multipart/form-data; boundary="' + b.encode() + b'"\r\n\r\n'
+            msg = BytesParser(policy=policy.compat32).parsebytes(head + bytes(payload[rid]))
+            if not msg.is_multipart():
+                continue
+            for i, part in enumerate(msg.get_payload(), 1):
+                if part.get_filename() is not None:
+                    want[(rid, i)] = (part.get_filename(), part.get_payload(decode=True))
+        assert got == want and got
