@@ -120,3 +120,111 @@ def test_extract_matches_standard_multipart_parser(spark, data_root):
                 if part.get_filename() is not None:
                     want[(rid, i)] = (part.get_filename(), part.get_payload(decode=True))
         assert got == want and got
+
+
+def _split_fields(line: str):
+    """Character-by-character CSV fields: (text, quoted) pairs, or None when quoting is broken."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, buf = i + 1, []
+            while True:
+                if j >= n:
+                    return None
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        buf.append('"')
+                        j += 2
+                        continue
+                    break
+                buf.append(line[j])
+                j += 1
+            fields.append(("".join(buf), True))
+            j += 1
+            if j < n and line[j] != ",":
+                return None
+            i = j
+        else:
+            j = line.find(",", i)
+            j = n if j < 0 else j
+            fields.append((line[i:j], False))
+            i = j
+        if i >= n:
+            return fields
+        i += 1
+        if i == n:
+            fields.append(("", False))
+            return fields
+
+
+def _check(value, kind):
+    import re
+    from datetime import datetime, timezone
+    if value is None:
+        return True, None
+    if kind == "int":
+        ok = re.fullmatch(r"-?[0-9]+", value) is not None and -2**63 <= int(value) < 2**63
+        return ok, int(value) if ok else None
+    m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?", value)
+    if not m:
+        return False, None
+    frac = (m.group(3) or ".0")[1:7].ljust(6, "0")
+    zone = m.group(4) or "Z"
+    text = f"{m.group(1)}T{m.group(2)}.{frac}" + ("+00:00" if zone == "Z" else zone)
+    try:
+        ts = datetime.fromisoformat(text)
+    except ValueError:
+        return False, None
+    return True, ts.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def test_csv_scan_matches_plain_python(spark, data_root):
+    kinds = {"hired_employees": ["int", "text", "dt", "int", "int"], "departments": ["int", "text"], "jobs": ["int", "text"]}
+    for scale in ("sf0.01", "odd"):
+        tables = str(data_root / scale)
+        want_rows, want_rejects = {}, {}
+        for f in jobs._files(spark, tables).collect():
+            table = f["filename"][:-4] if f["filename"] in ("hired_employees.csv", "departments.csv", "jobs.csv") else None
+            if table is None:
+                continue
+            text = bytes(f["content"]).decode("utf-8", "replace")
+            text = text[1:] if text.startswith("\ufeff") else text
+            pieces = text.split("\n")
+            if pieces[-1] == "":
+                pieces = pieces[:-1]
+            rows, bad = [], []
+            for no, raw in enumerate(pieces, 1):
+                line = raw[:-1] if raw.endswith("\r") else raw
+                if line == "":
+                    continue
+                fields = _split_fields(line)
+                if fields is None or len(fields) != len(kinds[table]):
+                    bad.append((no, line, "field_count"))
+                    continue
+                values, reason = [], None
+                for (txt, quoted), kind in zip(fields, kinds[table]):
+                    value = txt if (quoted or txt != "") else None
+                    if kind == "text":
+                        values.append(value)
+                        continue
+                    ok, parsed = _check(value, kind)
+                    if not ok and reason is None:
+                        reason = "bad_integer" if kind == "int" else "bad_datetime"
+                    values.append(parsed)
+                if reason:
+                    bad.append((no, line, reason))
+                else:
+                    rows.append((no, *values))
+            if bad:
+                want_rejects.update({(f["file_id"], no): (line, r) for no, line, r in bad})
+            elif not rows:
+                want_rejects[(f["file_id"], 0)] = ("", "empty_file")
+            else:
+                want_rows.update({(f["file_id"], r[0]): tuple(r[1:]) for r in rows})
+        got_rows = {(r["file_id"], r["line_no"]): (r["id"], r["name"], r["datetime"], r["department_id"], r["job_id"])
+                    for r in jobs.csv_scan_hires(spark, tables).collect()}
+        got_rows.update({(r["file_id"], r["line_no"]): (r["id"], r["name"])
+                         for r in jobs.csv_scan_dimensions(spark, tables).collect()})
+        got_rejects = {(r["file_id"], r["line_no"]): (r["line"], r["reason"]) for r in jobs.csv_rejects(spark, tables).collect()}
+        assert got_rows == want_rows
+        assert got_rejects == want_rejects
