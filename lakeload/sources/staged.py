@@ -43,3 +43,16 @@ SELECT event_id, object_key,
             THEN regexp_extract(object_key, '(\w+)/(\w+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\w+)\.csv\.parquet', 4) END AS filename
 FROM object_events
 """
+
+STAGED_SCAN_SQL = r"""
+SELECT id, name, datetime, department_id, job_id, ingestion_datetime, object_key,
+       CASE WHEN regexp_matches(object_key, '^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(.*)\.csv\.parquet$')
+            THEN regexp_extract(object_key, '^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(.*)\.csv\.parquet$', 1) END AS zone,
+       CASE WHEN regexp_matches(object_key, '^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(.*)\.csv\.parquet$')
+            THEN regexp_extract(object_key, '^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(.*)\.csv\.parquet$', 2) END AS table_name,
+       try_strptime(regexp_extract(object_key, '^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(.*)\.csv\.parquet$', 3),
+                    '%Y-%m-%d_%H-%M-%S') AS file_datetime,
+       CASE WHEN regexp_matches(object_key, '^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(.*)\.csv\.parquet$')
+            THEN regexp_extract(object_key, '^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(.*)\.csv\.parquet$', 4) END AS filename
+FROM staged_hires
+"""

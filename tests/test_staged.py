@@ -24,6 +24,7 @@ CASES = [
     ("fingerprint_collisions", quality.FINGERPRINT_COLLISIONS_SQL),
     ("row_fingerprint_pipe", quality.ROW_FINGERPRINT_PIPE_SQL),
     ("key_parse", staged.KEY_PARSE_SQL),
+    ("staged_scan", staged.STAGED_SCAN_SQL),
     ("file_classify", files.FILE_CLASSIFY_SQL),
     ("unknown_files_report", files.UNKNOWN_FILES_SQL),
 ]
