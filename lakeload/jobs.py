@@ -214,7 +214,7 @@ def replace_mode_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_names_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.distinct_estimate(_staged(spark, tables_dir), "department_id", "name")
+    return approx.distinct_estimate(_staged(spark, tables_dir), "department_id", "name", "distinct_names_est")
 
 
 def approx_distinct_tuples_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lakeload.functions.tuples import json_fingerprint
 
 
-def distinct_estimate(df: DataFrame, key: str, column: str, rsd: float = 0.01) -> DataFrame:
-    """Per ``key``: exact row count and a HyperLogLog++ estimate of distinct non-NULL
+def distinct_estimate(df: DataFrame, key: str, column: str, out: str, rsd: float = 0.01) -> DataFrame:
+    """Per ``key``: exact row count and ``out``, a HyperLogLog++ estimate of distinct non-NULL
     ``column`` values (relative standard deviation ``rsd``)."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"),
-                               F.approx_count_distinct(column, rsd).cast("double").alias("distinct_names_est"))
+                               F.approx_count_distinct(column, rsd).cast("double").alias(out))
 
 
 def distinct_tuples_by_batch(staged: DataFrame, values: list[str], exact_below: int = 1000,
