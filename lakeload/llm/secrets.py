@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,17 @@ def looks_random(string: str, ratios: np.ndarray, margin: float = MARGIN) -> boo
     return float(ratios[np.concatenate([[0], codes[:-1]]), codes].sum()) >= margin
 
 
+def secret_spans(text: str | None, ratios: np.ndarray) -> list[tuple[str, int, int]]:
+    """``kind, start, end`` of known secrets and of random-looking runs elsewhere, in order."""
+    if not text:
+        return []
+    found = known_secrets(text)
+    known = [(s, e) for _, s, e in found]
+    found += [("random", m.start(), m.end()) for m in _RUN.finditer(text)
+              if not any(s < m.end() and m.start() < e for s, e in known) and looks_random(m[0], ratios)]
+    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
+
+
 def find_secrets(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, spans`` for every row: an array of ``kind, start, end`` in code points, end exclusive.
 
@@ -92,17 +104,7 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", te
     """
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-
-    def spans(text: str | None) -> list[dict]:
-        if not text:
-            return []
-        found = known_secrets(text)
-        known = sorted((s, e) for _, s, e in found)
-        for m in _RUN.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e in known) and looks_random(m[0], shared.value):
-                found.append(("random", m.start(), m.end()))
-        found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
-        return [dict(zip(("kind", "start", "end"), x)) for x in found]
+    spans = lambda text: [dict(zip(("kind", "start", "end"), x)) for x in secret_spans(text, shared.value)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,6 +114,25 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", te
     return rows.mapInArrow(run, "id long, spans array<struct<kind:string,start:long,end:long>>").withColumnRenamed("id", id_col)
 
 
+def mask_secrets(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in ``text_col`` replaced by ``mask``; all else stays as it is."""
+    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+
+    def masked(text: str | None) -> str | None:
+        parts, at = [], 0
+        for _, start, end in secret_spans(text, shared.value):
+            if start >= at:
+                parts += [text[at:start], mask]
+            at = max(at, end)
+        return "".join([*parts, text[at:]]) if parts else text
+
+    @F.pandas_udf("string")
+    def column(texts: pd.Series) -> pd.Series:
+        return texts.map(masked, na_action="ignore")
+
+    return docs.withColumn(text_col, column(text_col))
+
+
 def training_documents(docs: DataFrame, id_col: str = "doc_id", about: int = TRAINING_DOCUMENTS) -> DataFrame:
     """A repeatable sample of about ``about`` documents, all of them if there are fewer."""
     share = min(1.0, about / max(1, docs.count()))
