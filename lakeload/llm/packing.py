@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.stored import table
-from lakeload.llm.tokens import WordEncoder, default_tokenizer
+from lakeload.llm.tokens import default_tokenizer, word_encoder
 
 CAPACITY = 2048
 END_ID = 1
@@ -101,7 +101,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value)
+        encoder = word_encoder(vocabulary.value)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 40)
 
         def rows() -> pa.RecordBatch:

@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from lakeload.config import new_run_dir
 from lakeload.llm.stored import stored, table
-from lakeload.llm.tokens import WordEncoder, default_tokenizer
+from lakeload.llm.tokens import default_tokenizer, word_encoder
 
 END_ID = 2
 FRAME_BYTES = 1 << 20
@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(vocabulary.value), TaskContext.get().partitionId()
+        encoder, number = word_encoder(vocabulary.value), TaskContext.get().partitionId()
         path, stream, writer = f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens.zst", None, None
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

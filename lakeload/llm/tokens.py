@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
-#: Words kept per task; the store is emptied when full, which only costs time.
+#: Words kept per process; the store is emptied when full, which only costs time.
 KEPT_WORDS = 1_000_000
 
 
@@ -27,10 +29,23 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._known: dict[str, bytes] = {}
+        pieces = self._tokenizer.get_vocab()
+        self._after_space = np.zeros(max(pieces.values()) + 1, bool)
+        self._after_space[[i for piece, i in pieces.items() if piece.startswith("Ġ")]] = True  # stands for a space
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember visible words, encoded in one go and told apart by the spaces ahead of them."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self._after_space[ids]) * 4
+        if len(starts) == len(words):
+            packed, starts = ids.tobytes(), starts.tolist()
+            self._known.update(zip(words, (packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)]))))
+        else:  # a special token may hold the space of its own
+            self._known.update(zip(words, self._encode([" " + w for w in words])))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -45,8 +60,7 @@ class WordEncoder:
             if len(known) + len(missing) > KEPT_WORDS:
                 known.clear()
                 missing = set(words)
-            fresh = list(missing)
-            known.update(zip(fresh, self._encode([" " + w for w in fresh])))
+            self._learn(list(missing))
             found = map(known.__getitem__, words)
         if words and not (first and _visible(first[-1])):
             return self._encode_joined([first, *words])
@@ -70,3 +84,9 @@ class WordEncoder:
 
 def _visible(char: str) -> bool:
     return char != " " and char.isprintable()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this process, so that later tasks find the words of earlier ones."""
+    return WordEncoder(vocabulary)
