@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+#: A space beside another one or beside white space of any kind.
+_TOUCHES_SPACE = re.compile(r" [\s\u180e\u200b\ufeff]|[\s\u180e\u200b\ufeff] ")
 #: Words kept per process; the store is emptied when full, which only costs time.
 KEPT_WORDS = 1_000_000
 
@@ -55,14 +58,14 @@ class WordEncoder:
         found = list(map(known.get, words))
         if None in found:
             missing = {w for w, ids in zip(words, found) if ids is None}
-            if not all(w and _visible(w[0]) and _visible(w[-1]) for w in missing):
+            if _TOUCHES_SPACE.search(f" {' '.join(missing)} "):
                 return self._encode_joined([first, *words])
             if len(known) + len(missing) > KEPT_WORDS:
                 known.clear()
                 missing = set(words)
             self._learn(list(missing))
             found = map(known.__getitem__, words)
-        if words and not (first and _visible(first[-1])):
+        if words and (not first or _TOUCHES_SPACE.search(f"{first[-1]} ")):
             return self._encode_joined([first, *words])
         return self._encode([first])[0] + b"".join(found)
 
@@ -70,7 +73,7 @@ class WordEncoder:
         """Words whose separating space touches white space are encoded in one piece."""
         pieces, joined = [], words[:1]
         for before, word in zip(words, words[1:]):
-            if before and word and _visible(before[-1]) and _visible(word[0]):
+            if before and word and not _TOUCHES_SPACE.search(f"{before[-1]} {word[0]}"):
                 pieces.append(" ".join(joined))
                 joined = ["", word]
             else:
@@ -82,10 +85,6 @@ class WordEncoder:
         return b"".join(fresh[p] if p in fresh else known[p[1:]] for p in pieces)
 
 
-def _visible(char: str) -> bool:
-    return char != " " and char.isprintable()
-
-
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: str) -> WordEncoder:
     """The encoder of this process, so that later tasks find the words of earlier ones."""
