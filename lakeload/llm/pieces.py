@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,7 @@ class PieceCoder:
         for value, i in enumerate(self.bytes):
             self._spelled[i] = bytes([value])
         self.longest = max(map(len, self.scores))
+        self._starts = {piece[:n] for piece in self.scores for n in range(1, len(piece))}
         self.unknown = min(s for s, _ in self.scores.values()) - 10
         self._separable = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
         self._known: dict[str, bytes] = {}
@@ -98,6 +100,27 @@ class PieceCoder:
         for ids in reversed(steps):
             yield from ids
 
+    def _word(self, word: str) -> bytes:
+        """The ids that :meth:`stream` gives for a short text, without its bookkeeping."""
+        n, scores, starts = len(word), self.scores, self._starts
+        best, path = [0.0] * (n + 1), [b""] + [None] * n
+        for i in range(n):
+            if path[i] is None:  # no piece ends here
+                best[i], path[i] = best[i - 1] + self.unknown, path[i - 1] + self._spell(word[i - 1])
+            for j in range(i + 1, n + 1):
+                part = word[i:j]
+                found = scores.get(part)
+                if found:
+                    score = best[i] + found[0]
+                    if path[j] is None or score >= best[j]:
+                        best[j], path[j] = score, path[i] + found[1].to_bytes(4, "little")
+                if part not in starts:
+                    break
+        return path[n] if path[n] is not None else path[n - 1] + self._spell(word[n - 1])
+
+    def _spell(self, character: str) -> bytes:
+        return b"".join(self.bytes[b].to_bytes(4, "little") for b in character.encode())
+
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids. A space is put ahead of the text; an empty text has no ids.
 
@@ -110,13 +133,16 @@ class PieceCoder:
             return pack(SPACE + text.replace(" ", SPACE))
         words, known = text.replace(SPACE, " ").split(" "), self._known
         found = list(map(known.get, words))
-        for k, ids in enumerate(found):
-            if ids is None:
-                found[k] = known.get(words[k]) or pack(SPACE + words[k])
-                if len(words[k]) <= _LONGEST_KEPT:
-                    if len(known) >= KEPT_WORDS:
-                        known.clear()
-                    known[words[k]] = found[k]
+        if None in found:
+            if len(known) >= KEPT_WORDS:
+                known.clear()
+            for k, ids in enumerate(found):
+                if ids is None:
+                    word = words[k]
+                    if len(word) > _LONGEST_KEPT:
+                        found[k] = pack(SPACE + word)
+                    else:
+                        found[k] = known[word] = known.get(word) or self._word(SPACE + word)
         return b"".join(found)
 
     def decode(self, ids: bytes) -> str:
@@ -125,11 +151,17 @@ class PieceCoder:
         return spelled.decode(errors="replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def piece_coder(model: bytes, ranked: bool = True) -> PieceCoder:
+    """The coder of this process, so that later tasks find the words of earlier ones."""
+    return PieceCoder(model, ranked)
+
+
 def _mapped(rows: DataFrame, model: bytes, change: str, schema: str, kind: pa.DataType, ranked: bool) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(shared.value, ranked)
+        coder = piece_coder(shared.value, ranked)
         for batch in batches:
             values = pa.array([getattr(coder, change)(v.as_py()) for v in batch.column(1)], kind)
             yield pa.RecordBatch.from_arrays([batch.column(0), values], ["id", "value"])
@@ -148,7 +180,7 @@ def decode_pieces(encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "id
     shared = encoded.sparkSession.sparkContext.broadcast(model or default_model())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(shared.value)
+        coder = piece_coder(shared.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([coder.decode(v.as_py() or b"") for v in batch.column(1)], pa.string())], ["id", "ids", "text"])
 

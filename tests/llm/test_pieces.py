@@ -41,6 +41,10 @@ def test_ids_come_early_and_words_apart_equal_the_whole(coder):
 
     next(coder.stream(characters()))
     assert taken < 200
+    rng = random.Random(3)
+    for _ in range(500):
+        word = SPACE + "".join(rng.choices("abcdehinorst.,'é日本語\n", k=rng.randint(0, 30)))
+        assert coder._word(word) == np.array(list(coder.stream(word)), "<u4").tobytes()
     text = "It is  the same\nthing, 日本 x\x00 and " + "q" * 100
     assert coder.encode(text) == np.array(list(coder.stream(SPACE + text.replace(" ", SPACE))), "<u4").tobytes()
 
