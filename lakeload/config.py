@@ -3,7 +3,8 @@
 Every job that writes (archives, staged batches, load state, stream checkpoints) writes under
 a shared folder. On a cluster that folder is the one named by ``spark.checkpoint.dir``; it must
 be visible to every executor and survive executor loss. A temporary folder is only created when
-the session names none, as in local tests.
+the session names none and runs in one process, as in local tests; a cluster session without a
+shared folder is an error.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
         key = id(spark.sparkContext)
         if key not in _LOCAL_ROOT:
             _LOCAL_ROOT[key] = tempfile.mkdtemp(prefix="lakeload-")

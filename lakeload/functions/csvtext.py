@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 # a quoted field, or an unquoted one that does not start with a quote
 FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
-LINE_PATTERN = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
+LINE_PATTERN = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z"  # possessive: any number of fields without recursion
 FIELD_PATTERN = rf",({FIELD})"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
@@ -36,7 +36,7 @@ def text_lines(df: DataFrame, content: str = "content") -> DataFrame:
             .select("*", F.posexplode("_lines").alias("_pos", "_raw"))
             .drop("_lines")
             .withColumn("line_no", (F.col("_pos") + 1).cast("long"))
-            .withColumn("line", F.regexp_replace("_raw", "\r$", ""))
+            .withColumn("line", F.regexp_replace("_raw", r"\r\z", ""))
             .drop("_pos", "_raw"))
 
 

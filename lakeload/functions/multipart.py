@@ -44,8 +44,8 @@ def sections(payload: Column, bnd: Column) -> Column:
     and ends before the CRLF that precedes the next delimiter.
     """
     text = F.concat(F.lit("\r\n"), F.decode(payload, "ISO-8859-1"))
-    # a delimiter is a whole line: the boundary, then '--' (closing) or blanks and the line end
-    delimiter = F.concat(F.lit("\r\n--\\Q"), bnd, F.lit("\\E(?=--|[ \t]*\r\n|[ \t]*$)"))
+    # a delimiter is a whole line: the boundary, '--' if it closes the body, blanks and the line end
+    delimiter = F.concat(F.lit("\r\n--\\Q"), bnd, F.lit("\\E(?=(?:--)?[ \t]*(?:\r\n|\\z))"))
     pieces = F.split(text, delimiter, -1)
     after = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
     closes = F.array_position(F.transform(after, lambda p: p.startswith("--")), True)
@@ -60,7 +60,7 @@ def section_headers(section: Column) -> Column:
 def section_content(section: Column) -> Column:
     """The section's bytes after its first empty line (empty when it has none)."""
     cut = F.instr(section, "\r\n\r\n")
-    text = F.when(cut > 0, F.substring(section, cut + 4, F.lit(1 << 30))).otherwise(F.lit(""))
+    text = F.when(cut > 0, F.substring(section, cut + 4, F.length(section))).otherwise(F.lit(""))
     return F.encode(text, "ISO-8859-1")
 
 
@@ -68,5 +68,5 @@ def section_filename(headers: Column) -> Column:
     """The filename parameter of the Content-Disposition header, quotes removed; NULL if none."""
     disposition = F.regexp_extract(headers, DISPOSITION_PATTERN, 1)
     has = headers.rlike(DISPOSITION_PATTERN) & disposition.rlike(FILENAME_PATTERN)
-    return F.when(has, F.concat(F.regexp_extract(disposition, FILENAME_PATTERN, 1),
-                                F.regexp_extract(disposition, FILENAME_PATTERN, 2)))
+    name = F.concat(F.regexp_extract(disposition, FILENAME_PATTERN, 1), F.regexp_extract(disposition, FILENAME_PATTERN, 2))
+    return F.when(has, F.encode(name, "ISO-8859-1").cast("string"))  # the header's bytes are UTF-8

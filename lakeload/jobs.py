@@ -359,8 +359,6 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
     def append(store: LoadStore, commit: str) -> None:
         rows = spark.read.parquet(f"{store.live_root()}/serving/commit={commit}")
         jdbc.append_new_keys(spark, rows, url, '"hired_employees"', "id")
-        # an append retried after a failure sends nothing twice
-        jdbc.append_new_keys(spark, rows, url, '"hired_employees"', "id")
 
     _load_hires(spark, tables_dir, "export_to_database", loads.LoadOptions(on_commit=append))
     back = jdbc.read_table(spark, url, '"hired_employees"')

@@ -15,24 +15,16 @@ def distinct_estimate(df: DataFrame, key: str, column: str, out: str, rsd: float
                                F.approx_count_distinct(column, rsd).cast("double").alias(out))
 
 
-def distinct_tuples_by_batch(staged: DataFrame, values: list[str], exact_below: int = 1000,
-                             rsd: float = 0.01) -> DataFrame:
-    """Per batch: exact rows and estimated distinct tuples (NULL equal to NULL).
-
-    The tuple is sketched through its JSON fingerprint, since hashing a struct skips NULL fields
-    and would merge tuples that differ only in where a NULL sits. Batches smaller than
-    ``exact_below`` rows are counted exactly: a semi-join picks their rows and a two-step
-    group-by counts their distinct tuples.
+def distinct_tuples_by_batch(staged: DataFrame, values: list[str]) -> DataFrame:
+    """Per batch: its rows and its distinct tuples (NULL equal to NULL).
+
+    The number is exact for batches of any size: rows are first summed per batch and tuple
+    fingerprint, so repeats are merged before the shuffle, then per batch.
     """
-    rows = staged.select("object_key", json_fingerprint(values).alias("_fp"))
-    sizes = rows.groupBy("object_key").agg(F.count(F.lit(1)).alias("row_count"))
-    sketched = rows.groupBy("object_key").agg(F.approx_count_distinct("_fp", rsd).alias("_est"))
-    small = sizes.filter(F.col("row_count") < exact_below).select("object_key")
-    exact = (rows.join(small, "object_key", "left_semi").distinct()
-             .groupBy("object_key").agg(F.count(F.lit(1)).alias("_exact")))
-    return (sizes.join(sketched, "object_key").join(exact, "object_key", "left")
-            .select("object_key", "row_count",
-                    F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("distinct_est")))
+    tuples = staged.select("object_key", json_fingerprint(values).alias("_fp")).groupBy("object_key", "_fp").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    return tuples.groupBy("object_key").agg(F.sum("_rows").alias("row_count"),
+                                            F.count(F.lit(1)).cast("double").alias("distinct_est"))
 
 
 def percentile_estimates(df: DataFrame, key: str, value: str, percents: list[int],

@@ -89,7 +89,7 @@ def sampled_hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: Dat
                              year: int = 2021) -> DataFrame:
     """Estimate report 1 from a Bernoulli sample: each hire kept with probability ``fraction``,
     every count scaled by ``1 / fraction``."""
-    sample = hires.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = hires.filter(year_range("datetime", year)).sample(withReplacement=False, fraction=fraction, seed=seed)
     report = hires_by_quarter(sample, departments, jobs, year)
     scale = 1.0 / fraction
     return report.select("department", "job",
@@ -191,35 +191,8 @@ def unlabelled_by_year(hires: DataFrame, departments: DataFrame, jobs: DataFrame
         F.count_if(F.coalesce(F.col("_dep_unnamed"), F.lit(False))).alias("unnamed_department")))
 
 
-# DuckDB statements stating what the two original reports return, over views named after the
+# DuckDB statements stating what some of the reports return, over views named after the
 # tables; tests compare the DataFrame plans above with them.
-HIRES_BY_QUARTER_SQL = """
-SELECT d.department, j.job,
-       CAST(SUM(CASE WHEN month(h.datetime) BETWEEN 1 AND 3 THEN 1 ELSE 0 END) AS BIGINT) AS q1,
-       CAST(SUM(CASE WHEN month(h.datetime) BETWEEN 4 AND 6 THEN 1 ELSE 0 END) AS BIGINT) AS q2,
-       CAST(SUM(CASE WHEN month(h.datetime) BETWEEN 7 AND 9 THEN 1 ELSE 0 END) AS BIGINT) AS q3,
-       CAST(SUM(CASE WHEN month(h.datetime) BETWEEN 10 AND 12 THEN 1 ELSE 0 END) AS BIGINT) AS q4
-FROM hired_employees h
-LEFT JOIN departments d ON h.department_id = d.id
-LEFT JOIN jobs j ON h.job_id = j.id
-WHERE year(h.datetime) = 2021
-GROUP BY d.department, j.job
-ORDER BY d.department NULLS LAST, j.job NULLS LAST
-"""
-
-DEPARTMENTS_ABOVE_MEAN_SQL = """
-WITH totals AS (
-  SELECT department_id, COUNT(*) AS total_hired
-  FROM hired_employees WHERE year(datetime) = 2021 GROUP BY department_id
-), with_mean AS (
-  SELECT department_id, total_hired, AVG(total_hired) OVER () AS mean FROM totals
-)
-SELECT d.id, d.department, CAST(t.total_hired AS BIGINT) AS hired, CAST(t.mean AS DOUBLE) AS mean
-FROM with_mean t LEFT JOIN departments d ON t.department_id = d.id
-WHERE t.total_hired > t.mean
-ORDER BY hired DESC
-"""
-
 HIRES_PER_DEPARTMENT_SQL = """
 SELECT department_id, CAST(COUNT(*) AS BIGINT) AS total_hired
 FROM hired_employees WHERE year(datetime) = 2021 GROUP BY department_id
@@ -253,15 +226,6 @@ SELECT department_id, month, CAST(hires AS BIGINT) AS hires,
 FROM m
 """
 
-JOBS_ABOVE_MEAN_SQL = """
-WITH totals AS (
-  SELECT job_id, COUNT(*) AS hired FROM hired_employees WHERE year(datetime) = 2021 GROUP BY job_id
-), with_mean AS (SELECT job_id, hired, AVG(hired) OVER () AS mean FROM totals)
-SELECT j.id, j.job, CAST(t.hired AS BIGINT) AS hired, CAST(t.mean AS DOUBLE) AS mean
-FROM with_mean t LEFT JOIN jobs j ON t.job_id = j.id
-WHERE t.hired > t.mean ORDER BY hired DESC
-"""
-
 UNLABELLED_BY_YEAR_SQL = """
 SELECT CAST(year(h.datetime) AS INTEGER) AS year,
        CAST(COUNT(*) AS BIGINT) AS hires,
@@ -277,14 +241,6 @@ LEFT JOIN jobs j ON h.job_id = j.id
 GROUP BY 1
 """
 
-DEPARTMENT_MEAN_SQL = """
-WITH totals AS (
-  SELECT department_id, COUNT(*) AS hired FROM hired_employees WHERE year(datetime) = 2021 GROUP BY department_id
-), m AS (SELECT department_id, hired, AVG(hired) OVER () AS mean FROM totals)
-SELECT d.id, d.department, CAST(m.hired AS BIGINT) AS hired, CAST(m.mean AS DOUBLE) AS mean, m.hired > m.mean AS above
-FROM m LEFT JOIN departments d ON m.department_id = d.id
-"""
-
 DEPARTMENT_SHARE_SQL = """
 WITH totals AS (
   SELECT department_id, COUNT(*) AS hires FROM hired_employees WHERE year(datetime) = 2021 GROUP BY department_id

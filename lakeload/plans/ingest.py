@@ -18,7 +18,8 @@ FILE_IDS = ["file_id"]
 
 
 def _source_name(file_id) -> F.Column:
-    return F.lpad(file_id.cast("string"), 12, "0")
+    text = file_id.cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(12)), F.lit("0"))
 
 
 def ingest_files(spark: SparkSession, files: DataFrame, root: str,
@@ -83,9 +84,8 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, root: str) -> Data
     parts = spark.read.parquet(f"{root}/_work/parts")
     parts = parts.join(verdict.select("request_id", "status", "reason"), "request_id")
     archivable = parts.filter(~F.col("reason").isin("missing_content_type", "missing_boundary", "bad_base64"))
-    archivable = archivable.withColumn("content_type", F.lit(None).cast("string")).withColumn(
-        "part_id", F.col("request_id") * 1000 + F.col("part_no"))
-    fs.write_archive(fs.archive_keys(archivable, "part_id"), f"{root}/archive")
+    archivable = archivable.withColumn("content_type", F.lit(None).cast("string"))
+    fs.write_archive(fs.archive_keys(archivable, ["request_id", "part_no"]), f"{root}/archive")
     accepted = parts.filter(F.col("status") == 200)
     ids = ["request_id", "part_no"]
     fs.parsed_lines(accepted, ids).write.mode("overwrite").parquet(f"{root}/_work/lines")

@@ -277,7 +277,7 @@ def replace_mode_load(spark: SparkSession, staged: DataFrame, values: list[str],
     deltas = batch_ops.replace_mode_delta(staged, values, pipe_fingerprint)
     deltas.write.mode("overwrite").partitionBy("_seq").parquet(f"{root}/deltas")
     written = spark.read.parquet(f"{root}/deltas")
-    last = written.select(F.max("_seq")).scalar()
+    last = staged.select(F.countDistinct("object_key")).scalar()  # its delta may be empty
     written.filter(F.col("_seq") == last).drop("_seq").write.mode("overwrite").parquet(f"{root}/state")
     return written.select("object_key", *values, "md5")
 

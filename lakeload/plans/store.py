@@ -86,7 +86,8 @@ class LoadStore:
 
     def commit(self, commit: str, batches: DataFrame) -> None:
         """Mark ``batches`` (object_key, ingestion_datetime) committed by ``commit``."""
-        (batches.select(F.lit(commit).alias("commit"), "object_key", "ingestion_datetime")
+        # one small file, so that readers see all batches of a commit or none
+        (batches.select(F.lit(commit).alias("commit"), "object_key", "ingestion_datetime").coalesce(1)
          .write.mode("append").parquet(f"{self.live_root()}/_commits"))
 
     def read_part(self, part: str, schema: T.StructType) -> DataFrame:

@@ -7,6 +7,8 @@ is handled by a driver loop, and each output (archive, staged batches) is one wr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +91,7 @@ def rejects(lines: DataFrame, verdicts: DataFrame, id_cols: list[str]) -> DataFr
     return bad.unionByName(empty)
 
 
-def archive_keys(files: DataFrame, id_col: str = "file_id") -> DataFrame:
+def archive_keys(files: DataFrame, id_cols: Sequence[str] = ("file_id",)) -> DataFrame:
     """Add ``archive_key`` = 'uploads/<table>/<received_at UTC stamp>_<filename>'.
 
     Files that would share a key keep it only for the smallest id; the others get the suffix
@@ -97,12 +99,13 @@ def archive_keys(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """
     base = F.concat(F.lit("uploads/"), F.col("table_name"), F.lit("/"),
                     F.date_format(utc_wall_clock(F.col("received_at")), STAMP), F.lit("_"), F.col("filename"))
-    keyed = files.withColumn("_base", base)
-    owners = keyed.groupBy("_base").agg(F.min(id_col).alias("_owner"))
-    return (keyed.join(owners, "_base")
-            .withColumn("archive_key", F.when(F.col(id_col) == F.col("_owner"), F.col("_base"))
-                        .otherwise(F.concat(F.col("_base"), F.lit("."), F.col(id_col).cast("string"))))
-            .drop("_base", "_owner"))
+    keyed = files.withColumn("_base", base).withColumn("_id", F.struct(*id_cols))
+    # only the few keys that several files would share are joined back to the files' content
+    shared = keyed.groupBy("_base").agg(F.min("_id").alias("_owner"), F.count(F.lit(1)).alias("_files")).filter("_files > 1")
+    return (keyed.join(shared, "_base", "left")
+            .withColumn("archive_key", F.when(F.coalesce(F.col("_id") == F.col("_owner"), F.lit(True)), F.col("_base"))
+                        .otherwise(F.concat_ws(".", "_base", *id_cols)))
+            .drop("_base", "_id", "_owner", "_files"))
 
 
 def write_archive(files: DataFrame, path: str) -> None:

@@ -70,12 +70,17 @@ def late_events(batch: DataFrame, seen: DataFrame | None, max_before: F.Column |
     """Late events of one micro-batch, in row order, and the rows it keeps.
 
     Keeps the first row of each event_id not seen in earlier micro-batches, then compares each
-    kept row with the greatest event_time kept before it. That running maximum is computed per
-    input partition (``_part``) with a window, plus an offset per partition from a window over
-    one row per partition, so no task holds the whole stream.
+    kept row with the greatest event_time kept before it. Rows are in the order of the column
+    ``place`` (file, row) if there is one, else in that of the DataFrame. The running maximum is
+    computed per stretch of rows (``_part``) with a window, plus an offset per stretch from a
+    window over one row per stretch, so no task holds the whole stream.
     """
-    rows = batch.select("event_id", "event_time", F.monotonically_increasing_id().alias("_rid"))
-    rows = rows.withColumn("_part", F.shiftright("_rid", 33))
+    if "place" in batch.columns:
+        rows = batch.select("event_id", "event_time", F.col("place").alias("_rid"),
+                            F.struct("place.file", F.floor(F.col("place.row") / 1_000_000).alias("stretch")).alias("_part"))
+    else:
+        rows = batch.select("event_id", "event_time", F.monotonically_increasing_id().alias("_rid"))
+        rows = rows.withColumn("_part", F.shiftright("_rid", 33))
     first = rows.groupBy("event_id").agg(F.min("_rid").alias("_rid"))
     kept = rows.join(first, ["event_id", "_rid"], "left_semi")
     if seen is not None:
@@ -114,7 +119,8 @@ def late_notifications(spark: SparkSession, events: DataFrame, root: str) -> Dat
          .write.mode("overwrite").parquet(f"{root}/progress/epoch={epoch}"))
         df.unpersist()
 
-    run_available(events, f"{root}/checkpoint", handle)
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    run_available(events.select("event_id", "event_time", place.alias("place")), f"{root}/checkpoint", handle)
     try:
         return spark.read.parquet(f"{root}/late").drop("epoch")
     except Exception as e:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeload.config import path_exists
 from lakeload.operators import reports
 from lakeload.plans import ingest, loads
 from lakeload.plans.loads import LoadStore
@@ -64,12 +65,14 @@ def counted_notifications(events: DataFrame) -> DataFrame:
 
 def notification_order(notified: DataFrame) -> DataFrame:
     """object_key, table_name and ``_order``: the first counted notification's time (UTC wall
-    clock); ties on time go to the smaller event id when picking the first notification."""
+    clock). Of objects first notified at one time, each later event id counts a microsecond more,
+    so that the order is by time, then event id."""
     firsts = notified.groupBy("object_key", "table_name").agg(
         F.min(F.struct("event_time", "event_id")).alias("_first"))
+    same_time = Window.partitionBy("_first.event_time").orderBy("_first.event_id")
+    at = F.timestamp_micros(F.unix_micros("_first.event_time") + F.row_number().over(same_time) - 1)
     return firsts.select("object_key", "table_name",
-                         F.to_utc_timestamp(F.col("_first.event_time"), F.current_timezone())
-                         .cast("timestamp_ntz").alias("_order"))
+                         F.to_utc_timestamp(at, F.current_timezone()).cast("timestamp_ntz").alias("_order"))
 
 
 def retime_by_notification(order: DataFrame, staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -130,19 +133,29 @@ def running_hires_by_quarter(spark: SparkSession, staged_hires: DataFrame, depar
                              jobs: DataFrame, root: str) -> DataFrame:
     """Keep report 1 current while staged hire batches stream in and are loaded.
 
-    The report state is a table of partial counts per (department_id, job_id) written per load
-    commit, next to the load state; a micro-batch first loads its batches (in upload order, even
-    several at once) and then adds partial counts for every commit that has none yet, so state and
-    report stay consistent across replays.
+    Micro-batches land the rows durably; once all that is available has landed, the new batches
+    are loaded in upload order, so a batch whose rows arrive in several micro-batches is judged
+    whole. If rows arrive for a batch loaded by an earlier run, the load starts a new generation
+    and judges all landed batches again. The report state is a table of partial counts per
+    (department_id, job_id) and load commit, kept with its generation.
     """
     store = LoadStore(spark, f"{root}/load")
     parents = loads.serving_parents(departments, jobs)
 
-    def handle(df: DataFrame, epoch: int) -> None:
-        loads.load_table(spark, store, df, HIRED_EMPLOYEES, parents)
+    def land(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{root}/landed/epoch={epoch}")
+
+    def load(landed: DataFrame) -> None:
+        progress = f"{root}/loaded"
+        through = spark.read.parquet(progress).select(F.max("through")).scalar() if path_exists(spark, progress) else F.lit(-1)
+        fresh = landed.filter(F.col("epoch") > through)
+        if store.has_commits() and not fresh.join(store.commits(), "object_key", "left_semi").isEmpty():
+            store.reset()
+        loads.load_table(spark, store, landed.drop("epoch"), HIRED_EMPLOYEES, parents)
+        landed.agg(F.max("epoch").cast("long").alias("through")).write.mode("append").parquet(progress)
         commits = store.commits().select("commit").distinct()
         try:
-            done = spark.read.parquet(f"{root}/report").select("commit").distinct()
+            done = spark.read.parquet(f"{store.live_root()}/report").select("commit").distinct()
             commits = commits.join(done, "commit", "left_anti")
         except Exception as e:
             if not _missing(e):
@@ -152,11 +165,13 @@ def running_hires_by_quarter(spark: SparkSession, staged_hires: DataFrame, depar
             rows = spark.read.parquet(f"{store.live_root()}/state/commit={commit}")
             partial = (rows.filter(reports.year_range("datetime", 2021))
                        .groupBy("department_id", "job_id").agg(*reports.quarter_counts()))
-            partial.write.mode("overwrite").parquet(f"{root}/report/commit={commit}")
+            partial.write.mode("overwrite").parquet(f"{store.live_root()}/report/commit={commit}")
 
-    run_available(staged_hires, f"{root}/checkpoint", handle)
+    run_available(staged_hires, f"{root}/checkpoint", land)
+    if path_exists(spark, f"{root}/landed"):
+        load(spark.read.parquet(f"{root}/landed"))
     try:
-        partials = spark.read.parquet(f"{root}/report")
+        partials = spark.read.parquet(f"{store.live_root()}/report")
         partials = partials.join(store.commits().select("commit").distinct(), "commit", "left_semi")
     except Exception as e:
         if not _missing(e):

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """``<tables_dir>/<name>.parquet`` (and files added to the folder under that name) as a stream."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """``<tables_dir>/<name>.parquet``, a single file or a folder of part files, as a stream."""
+    folder = tables_dir.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(f"{folder}/{name}.parquet").schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{folder}/{name}[.]parquet")  # as a pattern, since a stream takes no single file
 
 
 def run_available(query_builder, checkpoint: str, fn, output_mode: str = "append") -> None:

@@ -2,6 +2,8 @@
 
 import base64
 
+from pyspark.sql import functions as F
+
 from lakeload.functions.csvtext import parse_fields, text_lines
 from lakeload.sources import uploads
 from lakeload.specs import HIRED_EMPLOYEES, JOBS
@@ -98,3 +100,25 @@ def test_boundary_prefix_inside_content_is_not_a_delimiter(spark):
                                "is_base64 boolean")
     parts = [(r["part_no"], bytes(r["content"])) for r in uploads.extract(df).collect()]
     assert parts == [(1, b"1,a\r\n--XyZextra,b")]
+
+
+def test_line_of_many_fields_and_second_carriage_return(spark):
+    from lakeload.functions.csvtext import line_reason, text_lines
+    from lakeload.specs import SPECS
+    content = b"," * 100_000 + b"\n1,Audit\r\r\n"  # made-up dirty file
+    lines = text_lines(spark.createDataFrame([(content,)], "content binary")).select("line", line_reason(SPECS["departments"].schema, F.col("line")).alias("reason")).collect()
+    assert lines[0].reason == "field_count" and lines[1].line == "1,Audit\r"
+
+
+def test_false_closing_line_and_accented_filename(spark):
+    from lakeload.functions import multipart as mp
+    body = ('--XyZ\r\nContent-Disposition: form-data; name="f"; filename="año.csv"\r\n\r\n1,a\r\n--XyZ--extra,b\r\n2,c\r\n--XyZ--\r\n').encode()
+    parts = spark.createDataFrame([(body,)], "body binary").select(F.explode(mp.sections(F.col("body"), F.lit("XyZ"))).alias("s"))
+    found = parts.select(mp.section_filename(mp.section_headers(F.col("s"))), mp.section_content(F.col("s"))).collect()
+    assert [(r[0], bytes(r[1])) for r in found] == [("año.csv", b"1,a\r\n--XyZ--extra,b\r\n2,c")]
+
+
+def test_long_ids_keep_their_own_names(spark):
+    from lakeload.plans.ingest import _source_name
+    ids = [7, 1234567890123456788, 1234567890123456789]
+    assert [r[0] for r in spark.createDataFrame([(i,) for i in ids], "i long").select(_source_name(F.col("i"))).collect()] == ["000000000007", str(ids[1]), str(ids[2])]

@@ -4,6 +4,7 @@ import datetime as dt
 import shutil
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeload import jobs
@@ -166,3 +167,37 @@ def test_outcome_differences_made_up(spark, tmp_path):
     got = sorted((r["id"], r["upload_name"], r["notification_name"])
                  for r in loads.outcome_differences(upload, notice, "upload", "notification").collect())
     assert got == [(1, "first", "second"), (2, "third", None)]
+
+
+@pytest.mark.parametrize("job", ["dedupe_notifications_stream", "arrivals_per_hour_stream", "late_notifications_stream",
+                                 "ingest_files_stream", "load_on_arrival_stream", "running_hires_by_quarter_stream"])
+def test_streams_read_folders_of_files(spark, data_root, tmp_path, job):
+    given = data_root / "sf0.001"
+    for table in ("departments", "jobs", "hired_employees", "staged_departments", "staged_jobs", "staged_hires", "upload_files", "object_events"):
+        rows = spark.read.parquet(str(given / f"{table}.parquet"))
+        rows.coalesce(1).write.option("maxRecordsPerFile", rows.count() // 3 + 1).parquet(str(tmp_path / f"{table}.parquet"))
+    drop = ["staged_key", "archive_key"]
+    rows = lambda tables: sorted(map(str, getattr(jobs, job)(spark, str(tables)).drop(*drop).collect()))
+    assert rows(tmp_path) == rows(given)
+
+
+def test_batch_split_over_micro_batches_is_loaded_whole(spark, tmp_path):
+    from lakeload.streaming import pipelines
+    t = dt.datetime
+    key = "parquets/hired_employees/2021-01-01_00-00-00_a.csv.parquet"  # made-up batch
+    schema = "id long, name string, datetime timestamp_ntz, department_id long, job_id long, ingestion_datetime timestamp_ntz, object_key string"
+    deps, jbs = spark.createDataFrame([(1, "Audit")], "id long, department string"), spark.createDataFrame([(1, "Clerk")], "id long, job string")
+    for i in (1, 2, 3):
+        spark.createDataFrame([(i, "n", t(2021, i, 5), 1, 1, t(2021, 1, 1), key)], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        if i > 1:  # two files in two micro-batches, then a third in a later run
+            stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+            report = pipelines.running_hires_by_quarter(spark, stream, deps, jbs, str(tmp_path / "run"))
+            assert [tuple(r) for r in report.collect()] == [("Audit", "Clerk", i, 0, 0, 0)]
+
+
+def test_notices_of_one_time_load_by_event_id(spark):
+    from lakeload.streaming.pipelines import notification_order
+    t = dt.datetime(2021, 1, 1)
+    notices = spark.createDataFrame([("a", "jobs", t, 7), ("b", "jobs", t, 3), ("c", "departments", t, 5)],
+                                    "object_key string, table_name string, event_time timestamp, event_id long")
+    assert [r.object_key for r in notification_order(notices).orderBy("_order").collect()] == ["b", "c", "a"]
