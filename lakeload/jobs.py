@@ -14,7 +14,7 @@ from lakeload.config import ensure_utc, new_run_dir
 from lakeload.functions.tuples import HIRE_VALUES, json_fingerprint, pipe_fingerprint
 from lakeload.operators import approx, batches, quality, reports
 from lakeload.operators.scan import smallest_per_group
-from lakeload.plans import ingest, loads
+from lakeload.plans import ingest, loads, upkeep
 from lakeload.plans.keyed import merge_latest_into_keyed_table
 from lakeload.plans.store import LoadStore
 from lakeload.sources import files as fs
@@ -366,6 +366,47 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
     return back.select(*[F.col(cols[f.name]).cast(f.dataType).alias(f.name) for f in HIRED_EMPLOYEES.schema.fields])
 
 
+# ---------------------------------------------------------------- upkeep of the served tables
+
+
+def load_one_object(spark: SparkSession, tables_dir: str, object_key: str | None = None) -> DataFrame:
+    """Load one staged hires object, the newest by default, into the tables already served."""
+    staged = _staged(spark, tables_dir)
+    key = object_key or staged.select(F.max("object_key")).first()[0]
+    hires, departments, jobs = _star(spark, tables_dir)
+    judged = upkeep.judge_object(staged.where(F.col("object_key") == key), hires, departments, jobs)
+    return upkeep.load_object(spark, judged, new_run_dir(spark, "load_one_object"))
+
+
+def merge_duplicate_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge departments and jobs whose names differ at most in case or outer blanks."""
+    hires, departments, jobs = _star(spark, tables_dir)
+    return upkeep.merge_duplicate_dimensions(spark, hires, {"departments": departments, "jobs": jobs},
+                                             new_run_dir(spark, "merge_duplicate_dimensions"))
+
+
+def audit_serving_against_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the three serving tables that differ from what the staged batches load."""
+    hires, departments, jobs = _star(spark, tables_dir)
+    served = hires.withColumn("table_name", F.lit("hired_employees"))
+    for table, rows in (("departments", departments), ("jobs", jobs)):
+        named = rows.select("id", F.col(SPECS_TEXT[table]).alias("name"), F.lit(table).alias("table_name"))
+        served = served.unionByName(named, allowMissingColumns=True)
+    return upkeep.serving_differences(load_star_in_order(spark, tables_dir), served)
+
+
+def report_completeness_2021(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each department's 2021 hires was known after each month of uploads."""
+    store = _load_hires(spark, tables_dir, "report_completeness_2021")
+    return upkeep.report_completeness(store.read_part("state", loads.state_schema(HIRED_EMPLOYEES)), 2021)
+
+
+def hires_labelled_as_of_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged hire with the department and job names in force when it was uploaded."""
+    departments, jobs, hires = _staged_star(spark, tables_dir)
+    return upkeep.labelled_as_of_upload(hires, departments, jobs)
+
+
 # ---------------------------------------------------------------- uploaded files and requests
 
 
@@ -470,6 +511,23 @@ def ingest_upload_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_requests(spark, _requests(spark, tables_dir), new_run_dir(spark, "ingest_upload_requests"))
 
 
+def archive_request_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the bytes and content type of every file sent in a request; the manifest."""
+    parts = ingest.archive_request_parts(spark, _requests(spark, tables_dir), new_run_dir(spark, "archive_request_parts"))
+    return parts.select("request_id", "part_no", "filename", "table_name", "archive_key", "content_type",
+                        F.octet_length("content").cast("long").alias("bytes"), F.md5("content").alias("content_md5"))
+
+
+def salvage_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good lines of hires files refused for a few bad ones, unless an accepted file has the values."""
+    return upkeep.salvage_failed_files(spark, _files(spark, tables_dir), new_run_dir(spark, "salvage_failed_files"))
+
+
+def reject_rate_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused files and bad lines per sending office."""
+    return upkeep.reject_rate_by_sender(_files(spark, tables_dir), read_table(spark, tables_dir, "upload_senders"))
+
+
 def csv_to_reports_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploaded files -> archive and stage -> load the star in arrival order -> both reports."""
     root = new_run_dir(spark, "csv_to_reports_end_to_end")

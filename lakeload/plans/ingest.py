@@ -73,20 +73,22 @@ def staged_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+def archive_request_parts(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
+    """Archive every file part of readable requests (content type, boundary and base64 in order),
+    bytes and content type unchanged, and read the archive back. Nothing is parsed."""
+    named = fs.classify(uploads.all_parts(requests).filter(F.col("filename").isNotNull()))
+    parts = fs.archive_keys(named, uploads.PART_IDS)
+    parts.write.mode("overwrite").partitionBy("table_name").parquet(f"{root}/archive")
+    return spark.read.schema(parts.schema).parquet(f"{root}/archive")
+
+
 def ingest_requests(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
-    """Validate requests, archive the file parts of requests that passed the content-type,
-    boundary and base64 checks, stage the file parts of accepted requests, and return one row
+    """Archive the file parts of readable requests, then validate the requests, stage the file parts of accepted requests, and return one row
     per request: request_id, status, reason, files_staged, rows_staged."""
+    parts = archive_request_parts(spark, requests, root)
     uploads.validate(requests).write.mode("overwrite").parquet(f"{root}/_work/verdict")
     verdict = spark.read.parquet(f"{root}/_work/verdict")
-    (fs.classify(uploads.all_parts(requests).filter(F.col("filename").isNotNull()))
-     .write.mode("overwrite").parquet(f"{root}/_work/parts"))
-    parts = spark.read.parquet(f"{root}/_work/parts")
-    parts = parts.join(verdict.select("request_id", "status", "reason"), "request_id")
-    archivable = parts.filter(~F.col("reason").isin("missing_content_type", "missing_boundary", "bad_base64"))
-    archivable = archivable.withColumn("content_type", F.lit(None).cast("string"))
-    fs.write_archive(fs.archive_keys(archivable, ["request_id", "part_no"]), f"{root}/archive")
-    accepted = parts.filter(F.col("status") == 200)
+    accepted = parts.join(verdict.filter(F.col("status") == 200).select("request_id"), "request_id", "left_semi")
     ids = ["request_id", "part_no"]
     fs.parsed_lines(accepted, ids).write.mode("overwrite").parquet(f"{root}/_work/lines")
     lines = spark.read.parquet(f"{root}/_work/lines")

@@ -24,13 +24,13 @@ def with_boundary(requests: DataFrame) -> DataFrame:
 
 def all_parts(requests: DataFrame) -> DataFrame:
     """Every multipart section of decodable requests with a boundary: request_id, part_no,
-    filename (NULL when none) and content."""
+    filename (NULL when none), the request's content type and content."""
     df = with_boundary(requests).withColumn("payload", mp.decode_body(F.col("body"), F.col("is_base64")))
     df = df.filter(F.col("payload").isNotNull() & F.col("boundary").isNotNull())
-    exploded = df.select("request_id", "received_at",
+    exploded = df.select("request_id", "received_at", F.col("_ctype").alias("content_type"),
                          F.posexplode(mp.sections(F.col("payload"), F.col("boundary"))).alias("_pos", "_section"))
     headers = mp.section_headers(F.col("_section"))
-    return exploded.select("request_id", "received_at", (F.col("_pos") + 1).cast("int").alias("part_no"),
+    return exploded.select("request_id", "received_at", "content_type", (F.col("_pos") + 1).cast("int").alias("part_no"),
                            mp.section_filename(headers).alias("filename"),
                            mp.section_content(F.col("_section")).alias("content"))
 
