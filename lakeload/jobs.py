@@ -22,7 +22,7 @@ from lakeload.sources import jdbc
 from lakeload.sources import staged as staged_src
 from lakeload.sources import uploads as up
 from lakeload.sources.tables import read_serving, read_staged, read_table
-from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
+from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TableSpec
 from lakeload.streaming import notifications as notif
 from lakeload.streaming import pipelines as stream_pipes
 from lakeload.streaming.source import stream_table
@@ -346,6 +346,16 @@ def full_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.star_rows(stores)
 
 
+def _own_database(run: str) -> str:
+    """An in-process database private to one run; only a session in one process can see it."""
+    return f"jdbc:derby:memory:lakeload_{run.rsplit('/', 1)[-1]};create=true"
+
+
+def _read_back(spark: SparkSession, url: str, spec: TableSpec) -> DataFrame:
+    back = jdbc.read_table(spark, url, f'"{spec.name}"')
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+
+
 def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
     """Append each committed hire batch's inserted rows to a database table and read it back.
 
@@ -353,17 +363,39 @@ def export_to_database(spark: SparkSession, tables_dir: str, url: str | None = N
     run (no server is started).
     """
     run = new_run_dir(spark, "export_to_database")
-    url = url or f"jdbc:derby:memory:lakeload_{run.rsplit('/', 1)[-1]};create=true"
-    jdbc.execute(spark, url, jdbc.create_table_ddl(HIRED_EMPLOYEES, "hired_employees", url))
+    url = url or _own_database(run)
+    jdbc.execute(spark, url, jdbc.create_table_ddl(HIRED_EMPLOYEES, "hired_employees", url, related=False))
 
     def append(store: LoadStore, commit: str) -> None:
         rows = spark.read.parquet(f"{store.live_root()}/serving/commit={commit}")
-        jdbc.append_new_keys(spark, rows, url, '"hired_employees"', "id")
+        jdbc.append_new_keys(spark, rows, url, '"hired_employees"')
 
     _load_hires(spark, tables_dir, "export_to_database", loads.LoadOptions(on_commit=append))
-    back = jdbc.read_table(spark, url, '"hired_employees"')
-    cols = {c.lower(): c for c in back.columns}
-    return back.select(*[F.col(cols[f.name]).cast(f.dataType).alias(f.name) for f in HIRED_EMPLOYEES.schema.fields])
+    return _read_back(spark, url, HIRED_EMPLOYEES)
+
+
+def export_star_to_database(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Create the three related tables in a database, append what each commit of the star load
+    inserted, dimensions first, and read the tables back.
+
+    ``url`` names an empty database; the default is that of ``export_to_database``.
+    """
+    run = new_run_dir(spark, "export_star_to_database")
+    url = url or _own_database(run)
+    stores = loads.StarStores.at(spark, run)
+    targets = {id(stores.departments): DEPARTMENTS, id(stores.jobs): JOBS, id(stores.hires): HIRED_EMPLOYEES}
+    for spec in targets.values():
+        jdbc.execute(spark, url, jdbc.create_table_ddl(spec, spec.name, url))
+
+    def append(store: LoadStore, commit: str) -> None:
+        rows = spark.read.parquet(f"{store.live_root()}/serving/commit={commit}")
+        jdbc.append_new_keys(spark, rows, url, f'"{targets[id(store)].name}"')
+
+    loads.load_star(spark, stores, *_staged_star(spark, tables_dir), loads.LoadOptions(on_commit=append))
+    parts = [_read_back(spark, url, spec).withColumnRenamed(spec.text_column, "name").withColumn("table_name", F.lit(spec.name))
+             for spec in (HIRED_EMPLOYEES, DEPARTMENTS, JOBS)]
+    return (parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+            .select("table_name", *HIRE_VALUES))
 
 
 # ---------------------------------------------------------------- upkeep of the served tables

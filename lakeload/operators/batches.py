@@ -30,10 +30,6 @@ def with_batch_number(staged: DataFrame) -> DataFrame:
     return staged.join(batch_numbers(staged), "object_key")
 
 
-def _with_fp(staged: DataFrame, values: list[str]) -> DataFrame:
-    return with_batch_number(staged).withColumn("_fp", json_fingerprint(values))
-
-
 def duplicate_rows(staged: DataFrame, values: list[str]) -> DataFrame:
     """(object_key, tuple) occurring two or more times inside its batch, with the copies."""
     return (staged.groupBy("object_key", *values).agg(F.count(F.lit(1)).alias("copies"))
@@ -50,40 +46,38 @@ def delta_rows(staged: DataFrame, values: list[str]) -> DataFrame:
             .select("object_key", *values))
 
 
-def _batch_tuples(staged: DataFrame, values: list[str]) -> DataFrame:
-    """Distinct (batch, tuple) with the tuple's first batch."""
-    rows = _with_fp(staged, values)
-    distinct = rows.groupBy("object_key", "ingestion_datetime", "_b", "_fp").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    first = distinct.groupBy("_fp").agg(F.min("_b").alias("_first"))
-    return distinct.join(first, "_fp")
+def _batch_tuples(staged: DataFrame, values: list[str], key: str = "id") -> DataFrame:
+    """One row per (batch, distinct tuple): ``_fp``, ``_copies`` and ``_null_ids`` (copies without a key)."""
+    return (staged.withColumn("_fp", json_fingerprint(values))
+            .groupBy("object_key", "ingestion_datetime", "_fp")
+            .agg(F.count(F.lit(1)).alias("_copies"), F.count_if(F.col(key).isNull()).alias("_null_ids")))
 
 
 def resent_batches(staged: DataFrame, values: list[str]) -> DataFrame:
     """Batches whose every distinct tuple already occurred in an earlier batch, with the
     sorted object keys of the batches where those tuples first occurred."""
-    keys = batch_numbers(staged).select(F.col("_b").alias("_first"), F.col("object_key").alias("_first_key"))
-    per_batch = (_batch_tuples(staged, values).join(keys, "_first").groupBy("object_key").agg(
+    sightings = Window.partitionBy("_fp").orderBy("ingestion_datetime", "object_key")  # a row per batch at most
+    tuples = _batch_tuples(staged.filter(F.col("object_key").isNotNull()), values).withColumn(
+        "_first_key", F.first("object_key").over(sightings))
+    per_batch = tuples.groupBy("object_key").agg(
         F.sum("_copies").alias("row_count"),
-        F.count_if(F.col("_first") == F.col("_b")).alias("_new"),
-        F.array_sort(F.collect_set("_first_key")).alias("sources")))
-    return per_batch.filter(F.col("_new") == 0).select("object_key", F.col("row_count").cast("long"), "sources")
+        F.count_if(F.col("_first_key") == F.col("object_key")).alias("_new"),
+        F.array_sort(F.collect_set("_first_key")).alias("sources"))
+    return per_batch.filter(F.col("_new") == 0).select("object_key", "row_count", "sources")
 
 
 def batch_audit(staged: DataFrame, values: list[str], table_name: str, key: str = "id") -> DataFrame:
     """Per batch: rows, distinct tuples, repeats, tuples also present in a batch with an earlier
     upload time, new tuples and rows with a NULL key."""
-    rows = staged.withColumn("_fp", json_fingerprint(values))
-    distinct = rows.groupBy("object_key", "ingestion_datetime", "_fp").agg(F.count(F.lit(1)).alias("_copies"))
-    first = distinct.groupBy("_fp").agg(F.min("ingestion_datetime").alias("_first_t"))
-    tuples = (distinct.join(first, "_fp").groupBy("object_key").agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(F.col("_first_t") < F.col("ingestion_datetime")).alias("seen_before")))
-    counts = staged.groupBy("object_key").agg(
+    first = F.min("ingestion_datetime").over(Window.partitionBy("_fp"))
+    tuples = _batch_tuples(staged.filter(F.col("object_key").isNotNull()), values, key).withColumn("_first_t", first)
+    counts = tuples.groupBy("object_key").agg(
         F.max("ingestion_datetime").alias("ingestion_datetime"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col(key).isNull()).alias("null_ids"))
-    return counts.join(tuples, "object_key").select(
+        F.sum("_copies").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("_first_t") < F.col("ingestion_datetime")).alias("seen_before"),
+        F.sum("_null_ids").alias("null_ids"))
+    return counts.select(
         F.lit(table_name).alias("table_name"), "object_key", "ingestion_datetime", "row_count",
         "distinct_rows", (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
         "seen_before", (F.col("distinct_rows") - F.col("seen_before")).alias("new_tuples"), "null_ids")
@@ -110,25 +104,6 @@ def key_conflicts(staged: DataFrame, key: str, attrs: list[str]) -> DataFrame:
             .select(key, "versions", "first_seen", "last_seen", changed.alias("changed_columns")))
 
 
-def latest_per_key(staged: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """Per key: the attribute tuple of its latest batch (NULLs and ``conflict`` when that batch
-    holds several), the latest batch's object key and the number of distinct tuples."""
-    numbers = batch_numbers(staged)
-    tuples = (with_batch_number(staged.filter(F.col(key).isNotNull()))
-              .groupBy(key, *attrs).agg(F.max("_b").alias("_last")))
-    w = Window.partitionBy(key)
-    ranked = (tuples.withColumn("versions", F.count(F.lit(1)).over(w))
-              .withColumn("_latest", F.max("_last").over(w))
-              .filter(F.col("_last") == F.col("_latest"))
-              .withColumn("_n", F.count(F.lit(1)).over(w))
-              .withColumn("_rn", F.row_number().over(w.orderBy(*attrs))))
-    conflict = F.col("_n") > 1
-    latest = ranked.filter(F.col("_rn") == 1).join(numbers.withColumnRenamed("_b", "_latest"), "_latest")
-    return latest.select(
-        key, *[F.when(~conflict, F.col(c)).alias(c) for c in attrs],
-        "object_key", F.col("versions").cast("long"), conflict.alias("conflict"))
-
-
 def change_history(staged: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Versions of each key across batches with validity intervals.
 

@@ -180,15 +180,18 @@ def unlabelled_by_year(hires: DataFrame, departments: DataFrame, jobs: DataFrame
                               F.lit(True).alias("_dep_found"),
                               (F.col("department").isNull() | (F.col("department") == "")).alias("_dep_unnamed"))
     jbs = jobs.select(F.col("id").alias("job_id"), F.lit(True).alias("_job_found"))
-    joined = hires.join(deps, "department_id", "left").join(jbs, "job_id", "left")
-    return (joined.groupBy(F.year("datetime").alias("year")).agg(
-        F.count(F.lit(1)).alias("hires"),
-        F.count_if(F.col("name").isNull()).alias("null_name"),
-        F.count_if(F.col("department_id").isNull()).alias("null_department"),
-        F.count_if(F.col("job_id").isNull()).alias("null_job"),
-        F.count_if(F.col("department_id").isNotNull() & F.col("_dep_found").isNull()).alias("unmatched_department"),
-        F.count_if(F.col("job_id").isNotNull() & F.col("_job_found").isNull()).alias("unmatched_job"),
-        F.count_if(F.coalesce(F.col("_dep_unnamed"), F.lit(False))).alias("unnamed_department")))
+    counted = hires.groupBy(F.year("datetime").alias("year"), "department_id", "job_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("name").isNull()).alias("_null_name"))
+    joined = counted.join(deps, "department_id", "left").join(jbs, "job_id", "left")
+    hires_where = lambda condition: F.sum(F.when(condition, F.col("_n")).otherwise(F.lit(0)))
+    return joined.groupBy("year").agg(
+        F.sum("_n").alias("hires"),
+        F.sum("_null_name").alias("null_name"),
+        hires_where(F.col("department_id").isNull()).alias("null_department"),
+        hires_where(F.col("job_id").isNull()).alias("null_job"),
+        hires_where(F.col("department_id").isNotNull() & F.col("_dep_found").isNull()).alias("unmatched_department"),
+        hires_where(F.col("job_id").isNotNull() & F.col("_job_found").isNull()).alias("unmatched_job"),
+        hires_where(F.col("_dep_unnamed")).alias("unnamed_department"))
 
 
 # DuckDB statements stating what some of the reports return, over views named after the

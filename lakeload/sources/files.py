@@ -133,7 +133,7 @@ def write_staged(rows: DataFrame, table: str, root: str, extra: list[str]) -> No
 
 
 def read_staged_batches(spark, root: str, table: str, extra_schema: str = "") -> DataFrame:
-    """Staged batches written by ``write_staged`` with their ``staged_key``."""
+    """Staged batches written by ``write_staged`` with their ``staged_key``, their folder under ``root``."""
     spec = SPECS[table]
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema.fields)
     schema = f"{cols}, ingestion_datetime timestamp_ntz{', ' + extra_schema if extra_schema else ''}, batch string"
@@ -143,7 +143,7 @@ def read_staged_batches(spark, root: str, table: str, extra_schema: str = "") ->
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return spark.createDataFrame([], schema).withColumn("staged_key", F.lit(None).cast("string"))
         raise
-    return df.withColumn("staged_key", F.concat(F.lit(f"parquets/{table}/"), F.col("batch")))
+    return df.withColumn("staged_key", F.concat(F.lit(f"parquets/{table}/batch="), F.col("batch")))
 
 
 # DuckDB statements stating what routing and the unknown-file summary return.

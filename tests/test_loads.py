@@ -8,6 +8,7 @@ from lakeload import jobs
 from lakeload.functions.tuples import HIRE_VALUES
 from lakeload.plans import loads
 from lakeload.plans.store import LoadStore
+from lakeload.sources import jdbc
 from lakeload.sources.tables import read_serving, read_staged
 from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from tests.bruteforce import load_sequential
@@ -88,6 +89,35 @@ def test_export_equals_load(spark, sf001):
     assert exported == loaded
 
 
+def test_exported_star_equals_load(spark, sf001):
+    columns = ["table_name", *HIRE_VALUES]
+    exported = jobs.export_star_to_database(spark, sf001)
+    assert exported.columns == columns
+    loaded = jobs.load_star_in_order(spark, sf001).select(*columns)
+    assert sorted(map(repr, exported.collect())) == sorted(map(repr, loaded.collect()))
+
+
+def test_repeated_append_sends_only_missing_rows(spark, tmp_path):
+    url = f"jdbc:derby:memory:{tmp_path.name}_append;create=true"
+    jdbc.execute(spark, url, jdbc.create_table_ddl(DEPARTMENTS, "departments", url))
+    rows = spark.createDataFrame([(i, f"d{i}") for i in range(1, 40)], "id long, department string")
+    for part in (rows.where("id = 7"), rows.where("id < 20"), rows.where("id > 99"), rows, rows):
+        jdbc.append_new_keys(spark, part, url, '"departments"')
+    assert sorted(tuple(r) for r in jdbc.read_table(spark, url, '"departments"').collect()) == [(i, f"d{i}") for i in range(1, 40)]
+
+
+def test_append_needs_its_table(spark, tmp_path):
+    url = f"jdbc:derby:memory:{tmp_path.name}_missing;create=true"
+    with pytest.raises(Exception, match="missing"):
+        jdbc.append_new_keys(spark, spark.range(3), url, '"missing"')
+
+
+def test_tables_refer_to_their_parents():
+    ddl = jdbc.create_table_ddl(HIRED_EMPLOYEES, "hired_employees")
+    assert 'FOREIGN KEY ("department_id") REFERENCES "departments" ("id")' in ddl
+    assert 'FOREIGN KEY ("job_id") REFERENCES "jobs" ("id")' in ddl
+
+
 def test_delta_preview_is_smallest_ids(spark, sf001, hires_expected):
     inserted, _, _, _ = hires_expected
     per_batch = {}
