@@ -136,7 +136,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     estimate = _start(sound)
     for step in range(STEPS):
         near = sound.join(estimate, "peers").select("peers", *FEATURES, _distance().alias("distance"))
-        reach = near.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("reach"))
+        reach = stored(near.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("reach")), "quality-reach")
         estimate = _estimate(near.join(reach, "peers").where("distance <= reach"), CORRECTION)
     judged = grouped.join(estimate, "peers", "left").withColumn("distance", _distance())
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
