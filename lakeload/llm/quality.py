@@ -133,7 +133,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     large = rows.where("NOT base_failed").groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group", F.col("group").alias("peers"))
     grouped = rows.join(stored(large, "quality-groups"), "group", "left").fillna("", ["peers"])
     sound = grouped.where("NOT base_failed")
-    estimate = _start(sound)
+    estimate = stored(_start(sound), "quality-estimates")
     for step in range(STEPS):
         near = sound.join(estimate, "peers").select("peers", *FEATURES, _distance().alias("distance"))
         reach = stored(near.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("reach")), "quality-reach")
