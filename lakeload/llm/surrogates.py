@@ -16,28 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.llm.names import GIVEN_NAMES, NAME_WORD, people
 from lakeload.llm.stored import table
 
-#: Given names by script and gender; each is replaced by another of its list.
-GIVEN_NAMES = {
-    ("latin", "female"): "Anna Maria Emma Laura Julia Sophie Claire Camille Elena Carmen Lucia Mary Sarah Emily Susan Karen Petra Sabine Ursula Monika",
-    ("latin", "male"): "John James Robert Michael David Thomas Peter Hans Klaus Stefan Jean Pierre Antoine Louis Carlos Miguel Diego Javier Paul Martin",
-    ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана",
-    ("cyrillic", "male"): "Иван Сергей Дмитрий Андрей Алексей Николай Михаил Павел",
-}
 #: Letters that replace each other, so that words stay in their script and can be pronounced.
-LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "0123456789"]
+LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "çñćčďđğłńňřśşšťźżž", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "0123456789"]
 _CLASS = {c: letters for letters in LETTERS for c in letters}
 _NAMES = {name.lower(): tuple(names.lower().split()) for names in GIVEN_NAMES.values() for name in names.split()}
-_WORD = r"[A-ZÀ-ÖØ-ÞА-Я][a-zà-öø-ÿа-я]+"
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "ip": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
     "card": re.compile(r"(?<![\d-])[3-6]\d{3}(?:([ -]?)\d{4}(?:\1\d{4}){2}|[ -]?\d{6}[ -]?\d{5})(?![\d-])"),
     "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"),
-    "name": re.compile(rf"(?<!\w)(?:{'|'.join(' '.join(GIVEN_NAMES.values()).split())})(?: {_WORD})?(?!\w)"),
 }
-_NEEDS = {"email": re.compile("@"), "ip": re.compile(r"\d\.\d"), "card": re.compile(r"\d{4}"), "phone": re.compile(r"\d{3}"), "name": re.compile("")}
+_NEEDS = {"email": re.compile("@"), "ip": re.compile(r"\d\.\d"), "card": re.compile(r"\d{4}"), "phone": re.compile(r"\d{3}")}
 
 
 class Surrogates:
@@ -96,10 +88,18 @@ class Surrogates:
             return country + self.spelling(text[len(country):], kind)
         if kind == "card":
             return self._card(text)
-        given, _, family = text.partition(" ")
-        names = _NAMES[given.lower()]
-        name = names[self.another(names.index(given.lower()), len(names), names[0])].capitalize()
-        return f"{name} {self.spelling(family, kind)}" if family else name
+        return NAME_WORD.sub(lambda m: self._name(m[0]), text)
+
+    def _name(self, word: str) -> str:
+        """Word by word, so that a part of a name has the same surrogate as within the whole."""
+        names = _NAMES.get(word.lower())
+        if names:
+            name = names[self.another(names.index(word.lower()), len(names), names[0])]
+            return name.upper() if word.isupper() else name.title()
+        new = self.spelling(word, "name")
+        while new.lower() in _NAMES:  # those are the surrogates of listed names
+            new = self.spelling(new, "name")
+        return new
 
     def _card(self, text: str) -> str:
         """Another number of the same issuer with a right check digit."""
@@ -125,8 +125,9 @@ def entities(text: str) -> list[tuple[int, int, str]]:
 
     Digits in the form of a card number count as one only if their check digit is right.
     """
-    found = sorted((m.start(), -m.end(), k, kind) for k, (kind, p) in enumerate(PATTERNS.items()) if _NEEDS[kind].search(text) for m in p.finditer(text)
-                   if kind != "card" or _checks(re.sub(r"\D", "", m[0])))
+    found = [(m.start(), -m.end(), k, kind) for k, (kind, p) in enumerate(PATTERNS.items()) if _NEEDS[kind].search(text) for m in p.finditer(text)
+             if kind != "card" or _checks(re.sub(r"\D", "", m[0]))]
+    found = sorted(found + [(start, -end, len(PATTERNS), "name") for start, end in people(text)])
     out: list[tuple[int, int, str]] = []
     for start, end, _, kind in found:
         if not out or start >= out[-1][1]:

@@ -3,7 +3,7 @@
 import random
 import re
 
-from lakeload.llm.surrogates import GIVEN_NAMES, PATTERNS, Surrogates, _checks, documents_with_surrogates, replace_personal_data
+from lakeload.llm.surrogates import GIVEN_NAMES, PATTERNS, Surrogates, _checks, documents_with_surrogates, entities, replace_personal_data
 
 KEY = b"k" * 32
 
@@ -43,6 +43,25 @@ def test_names_keep_gender_script_and_coreference():
     assert re.fullmatch("[А-Я][а-я]+ [А-Я][а-я]+", s.replace("name", "Иван Петров"))
 
 
+def replaced(text):
+    s, out, at = Surrogates(KEY), "", 0
+    for start, end, kind in entities(text):
+        out, at = out + text[at:start] + s.replace(kind, text[start:end]), end
+    return out + text[at:]
+
+
+def test_whole_names_and_later_mentions():
+    found = replaced("Yesterday Jennifer Miller met John Paul Smith. Smith said that Miller's car was new.")
+    assert not re.search("Jennifer|Miller|John|Paul|Smith", found)
+    miller, smith = re.fullmatch(r"Yesterday \w+ (\w+) met \w+ \w+ (\w+)\. \2 said that \1's car was new\.", found).groups()
+    assert miller != smith
+    assert re.fullmatch(r"\w+ (\w+) kam\. Frau \1 sprach, \1s Auto stand da\.", replaced("Anna Schmidt kam. Frau Schmidt sprach, Schmidts Auto stand da."))
+    for text in ("Dr. Xolani Quispel left.", "My name is Zorblax Quum.", "Then Tamsin Vetch said no.", "He met J. K. Vetch.", "JOHN VETCH", "Ludwig van Vetch", "Vincent O'Vetch-McQuum"):
+        assert not re.search("Xolani|Quispel|Zorblax|Q[Uu]um|Tamsin|V[Ee][Tt][Cc][Hh]|JOHN|Ludwig|Vincent", replaced(text))
+    for text in ("The White House said no. New York is big.", "Deutsche Bank stieg am Montag.", "Mark the date. Will it rain?"):
+        assert replaced(text) == text
+
+
 def test_documents(spark, data_root):
     tables = str(data_root / "sf0.1")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
