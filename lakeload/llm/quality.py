@@ -3,7 +3,8 @@
 Every document gets a vector of four statistics. For each language and source, mean and covariance
 are estimated robustly by concentration steps towards the minimum covariance determinant: keep the
 three quarters of documents nearest to the current estimate, estimate again from them, repeat.
-Documents far from that estimate (Mahalanobis distance) are rejected.
+Documents far from that estimate (Mahalanobis distance) are rejected. Small sources are held against
+all documents of their language, never against another language.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ CORE, CORRECTION = 0.75, 1.49
 STEPS = 3
 #: Squared distance that one clean document in 10,000 exceeds (chi-square, 4 degrees).
 CUTOFF = 23.51
-#: Language and source pairs with fewer documents are estimated together.
+#: Language and source pairs with fewer documents are judged by all of their language; languages with
+#: fewer have no estimate.
 MIN_GROUP = 100
 
 
@@ -119,7 +121,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The statistics of every row with ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` documents have too few words or too many repeated ones; they are rejected and
-    left out of the estimates. Null languages and sources are values like any other. Rows with
+    left out of the estimates. Null languages and sources are values like any other, but documents
+    without a language are only held against their own source. Where there are too few documents
+    for an estimate, ``distance`` is null and the base rules alone decide. Rows with
     equal or null ids are judged one by one. A missing text fails for its lack of words.
     """
     stats = text_statistics(docs, id_col, text_col)
@@ -129,10 +133,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words).alias("word_length"), F.log1p(F.col("n_symbols") / words).alias("symbols"),
         (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))).alias("repeated_lines"),
         (F.col("n_repeat_words") / words).alias("repeated_words"),
-        F.to_json(F.struct("lang", "source")).alias("group")), "quality-statistics")
-    large = rows.where("NOT base_failed").groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group", F.col("group").alias("peers"))
-    grouped = rows.join(stored(large, "quality-groups"), "group", "left").fillna("", ["peers"])
-    sound = grouped.where("NOT base_failed")
+        F.to_json(F.struct("lang", "source")).alias("group"), F.concat(F.lit("all "), F.to_json(F.struct("lang"))).alias("language")), "quality-statistics")
+    sizes = stored(rows.groupBy("group", "language", F.isnull("lang").alias("unknown")).agg(F.count_if(~F.col("base_failed")).alias("n")), "quality-groups")
+    languages = sizes.where("NOT unknown").groupBy("language").agg((F.sum("n") >= MIN_GROUP).alias("enough"), (F.min("n") < MIN_GROUP).alias("needed"))
+    peers = stored(sizes.join(languages, "language", "left").select(
+        "group", F.when(F.col("n") >= MIN_GROUP, F.col("group")).when(F.col("enough"), F.col("language")).alias("peers"),
+        F.array_compact(F.array(F.when(F.col("n") >= MIN_GROUP, F.col("group")), F.when(F.col("enough") & F.col("needed"), F.col("language")))).alias("informs")),
+        "quality-peers")
+    grouped = rows.join(peers, "group", "left")
+    sound = grouped.where("NOT base_failed").select(F.explode("informs").alias("peers"), *FEATURES)
     estimate = stored(_start(sound), "quality-estimates")
     for step in range(STEPS):
         near = sound.join(estimate, "peers").select("peers", *FEATURES, _distance().alias("distance"))

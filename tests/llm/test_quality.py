@@ -1,5 +1,6 @@
 """Statistics against a plain count, verdicts against labelled documents."""
 
+import random
 import re
 from collections import Counter
 
@@ -44,3 +45,14 @@ def test_labelled_documents(spark, data_root):
     judged = document_quality(spark, tables).where("NOT base_failed").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
     share = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert share[1] > 0.995 and share[0] < 0.05
+
+
+def test_small_sources_are_held_against_their_own_language(spark):
+    rng = random.Random(5)
+    text = lambda size: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(size - 2, size + 2))) for _ in range(80))  # made-up words
+    rows = [("en", f"s{i % 30}", text(5)) for i in range(300)] + [("ja", f"s{i % 30}", text(20)) for i in range(150)]
+    rows += [("th", "s1", text(25)) for _ in range(20)] + [(None, f"s{i}", text(25)) for i in range(20)] + [("en", "odd", text(20))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, source string, text string")
+    found = {r.doc_id: r for r in judge_quality(docs).collect()}
+    assert [i for i, r in found.items() if not r.kept] == [len(rows) - 1]
+    assert all((found[i].distance is None) == (lang in ("th", None)) for i, (lang, _, _) in enumerate(rows))
