@@ -40,8 +40,25 @@ def path(url: Column) -> Column:
 
 
 def _name(url: Column) -> Column:
-    """What identifies a page: host, path and query, whatever the scheme or fragment."""
-    return F.concat(host(url), path(url), _part(url, 3))
+    """What identifies a page: host, path and query, whatever the scheme or fragment; no path is ``/``."""
+    return F.concat(host(url), F.when((host(url) != "") & (path(url) == ""), "/").otherwise(path(url)), _part(url, 3))
+
+
+def _without_dots(place: Column) -> Column:
+    """A path from the root without its ``.`` and ``..`` steps."""
+    steps = F.aggregate(F.split(place, "/"), F.array().cast("array<string>"), lambda done, x: F.when(x == ".", done).when(
+        x == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(x))))
+    return F.concat(F.array_join(steps, "/"), F.when(place.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
+def _resolved(target: Column, page: Column) -> Column:
+    """The address that a link target without a host names on ``page``."""
+    origin = F.regexp_extract(page, r"(?s)^(.*?:)//[^/?#]*", 0)
+    place, rest = (F.regexp_extract(target, r"(?s)^([^?#]*)(.*)$", k) for k in (1, 2))
+    folder = F.regexp_extract(path(page), r"(?s)^.*/", 0)
+    beside = F.concat(F.when(folder == "", "/").otherwise(folder), place)
+    same_page = F.concat(origin, path(page), F.when(F.startswith(rest, F.lit("?")), "").otherwise(_part(page, 3)), rest)
+    return F.when(place == "", same_page).otherwise(F.concat(origin, _without_dots(F.when(F.startswith(place, F.lit("/")), place).otherwise(beside)), rest))
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -51,9 +68,8 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     refresh = F.regexp_extract(F.regexp_extract(html, r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     found = pages.select(F.col(url_col).alias("source"), F.explode(F.array(canonical, refresh)).alias("to")).where("to <> ''")
     target = F.replace("to", F.lit("&amp;"), F.lit("&"))
-    origin = F.regexp_extract("source", r"(?s)^(.*?:)//[^/?#]*", 0)
     return found.select("source", F.when(F.startswith(target, F.lit("//")), F.concat(F.lit("https:"), target))
-                        .when(F.startswith(target, F.lit("/")), F.concat(origin, target)).otherwise(target).alias("target"))
+                        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).otherwise(_resolved(target, F.col("source"))).alias("target"))
 
 
 def matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Address rules against a literal reading, and decisions carried over links."""
 
+from urllib.parse import urljoin
+
 from lakeload.llm.urls import RULES, judge_urls, page_links, page_verdicts
 
 
@@ -50,3 +52,16 @@ def test_decisions_follow_links(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: r.verdict for r in judge_urls(table, page_links(table), rules(spark)).collect()}
     assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "block"}
+
+
+def test_relative_links_and_home_pages(spark):
+    targets = ["next.html", "../x", "?p=2", "./", "..", "../../../y/./z?u=a://b/../c", "/a/../b", "#top", "http://c.org/1", "a/b/"]
+    bases = ["http://a.org/d/e/f.html?q=1", "http://a.org/d/"]
+    pages = spark.createDataFrame([(b, f'<link rel="canonical" href="{t}">') for b in bases for t in targets], "url string, html string")
+    assert sorted(r.target for r in page_links(pages).collect()) == sorted(urljoin(b, t) for b in bases for t in targets)
+    pages = [  # made-up pages
+        (1, "http://a.org/d/1", '<link rel="canonical" href="next.html">'), (2, "http://a.org/d/next.html", "<meta http-equiv=refresh content='0; url=../'>"),
+        (3, "http://a.org", '<link rel="canonical" href="http://x.net/fr/">'), (4, "http://b.org?p=1", '<link rel="canonical" href="?p=2">')]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: (r.path, r.verdict) for r in judge_urls(table, page_links(table), rules(spark)).collect()}
+    assert found == {1: ("/d/1", "block"), 2: ("/d/next.html", "block"), 3: ("", "block"), 4: ("", "allow")}
