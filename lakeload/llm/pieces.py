@@ -57,7 +57,7 @@ class PieceCoder:
         self.longest = max(map(len, self.scores))
         self._starts = {piece[:n] for piece in self.scores for n in range(1, len(piece))}
         self.unknown = min(s for s, _ in self.scores.values()) - 10
-        self._separable = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
+        self._separable = not any(SPACE in piece[1:] for piece in self.scores)
         self._known: dict[str, bytes] = {}
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:

@@ -49,6 +49,21 @@ def test_ids_come_early_and_words_apart_equal_the_whole(coder):
     assert coder.encode(text) == np.array(list(coder.stream(SPACE + text.replace(" ", SPACE))), "<u4").tobytes()
 
 
+def test_pieces_of_several_spaces_are_used(monkeypatch):
+    class Vocabulary:  # a made-up vocabulary: all bytes, then these pieces
+        names = [f"<0x{b:02X}>" for b in range(256)] + [SPACE, SPACE * 2, "a", SPACE + "a"]
+        piece_to_id, id_to_piece = names.index, names.__getitem__
+        vocab_size, get_score = (lambda: 260), (lambda i: -1.0)
+        is_control = is_unknown = lambda i: False
+        is_byte = lambda i: i < 256
+
+    monkeypatch.setattr("lakeload.llm.pieces.sentencepiece.SentencePieceProcessor", lambda model_proto: Vocabulary)
+    coder = PieceCoder(b"", ranked=False)
+    ids = coder.encode("a   a")
+    assert ids == np.array(list(coder.stream(SPACE + "a" + SPACE * 3 + "a")), "<u4").tobytes()
+    assert 257 in np.frombuffer(ids, "<u4") and coder.decode(ids) == "a   a"
+
+
 def test_round_trip(spark, data_root):
     tables = str(data_root / "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
