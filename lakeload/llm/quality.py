@@ -19,8 +19,8 @@ MIN_WORDS = 50
 #: Share of documents, in percent of their words, that repeated three-word windows may cover.
 MAX_REPEATED = 50
 #: Log mean word length, log share of symbols, share of repeated lines, share of repeated words;
-#: for each, a spread that counts as ordinary even where a group varies less.
-FEATURES = {"word_length": 0.15, "symbols": 0.05, "repeated_lines": 0.12, "repeated_words": 0.12}
+#: for each, the least spread that a group is taken to have, small enough that each can reject alone.
+FEATURES = {"word_length": 0.15, "symbols": 0.05, "repeated_lines": 0.12, "repeated_words": 0.08}
 #: Documents kept by a concentration step, and what makes up for leaving out the others: for four
 #: normal variables, 0.75 over the chi-square probability (6 degrees) of that quantile (4 degrees).
 CORE, CORRECTION = 0.75, 1.49
@@ -103,10 +103,10 @@ def _estimate(rows: DataFrame, correction: float) -> DataFrame:
     found = rows.groupBy("peers").agg(*(F.avg(x).alias(f"mean_{x}") for x in names),
                                       *(F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i, j in pairs))
     for i, j in pairs:
-        entry = F.col(f"cov_{i}_{j}") * correction + (FEATURES[names[i]] ** 2 if i == j else 0.0)
+        entry = F.col(f"cov_{i}_{j}") * correction
         for k in range(j):
             entry = entry - F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}")
-        found = found.withColumn(f"root_{i}_{j}", F.sqrt(entry) if i == j else entry / F.col(f"root_{j}_{j}"))
+        found = found.withColumn(f"root_{i}_{j}", F.sqrt(F.greatest(entry, F.lit(FEATURES[names[i]] ** 2))) if i == j else entry / F.col(f"root_{j}_{j}"))
     return stored(found.drop(*(f"cov_{i}_{j}" for i, j in pairs)), "quality-estimates")
 
 

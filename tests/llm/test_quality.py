@@ -56,3 +56,10 @@ def test_small_sources_are_held_against_their_own_language(spark):
     found = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert [i for i, r in found.items() if not r.kept] == [len(rows) - 1]
     assert all((found[i].distance is None) == (lang in ("th", None)) for i, (lang, _, _) in enumerate(rows))
+
+
+def test_repeated_words_alone_can_reject(spark):
+    texts = [" ".join(f"w{i:03}{k:03}" for k in range(100)) for i in range(150)]  # made-up words
+    texts.append(" ".join([f"x{k:06}" for k in range(52)] + [f"y{k:06}" for k in range(24)] * 2))
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert [(r.doc_id, r.base_failed) for r in judge_quality(docs).where("NOT kept").collect()] == [(150, False)]
