@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 _TOUCHES_SPACE = re.compile(r" [\s\u180e\u200b\ufeff]|[\s\u180e\u200b\ufeff] ")
 #: Words kept per process; the store is emptied when full, which only costs time.
 KEPT_WORDS = 1_000_000
+#: Longer ones are encoded each time: text without spaces is one "word" a sentence, rarely met again.
+KEPT_LENGTH = 32
 
 
 def default_tokenizer() -> str:
@@ -25,12 +27,14 @@ class WordEncoder:
 
     A byte-level vocabulary never merges across a space that stands between two visible
     characters, so a text is encoded word by word, each with the space before it. Spaces beside
-    other white space stay inside their piece.
+    other white space stay inside their piece. With ``plain``, the strings of special tokens are
+    ordinary text.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer.encode_special_tokens = plain
         self._known: dict[str, bytes] = {}
         pieces = self._tokenizer.get_vocab()
         self._after_space = np.zeros(max(pieces.values()) + 1, bool)
@@ -64,10 +68,13 @@ class WordEncoder:
                 known.clear()
                 missing = set(words)
             self._learn(list(missing))
-            found = map(known.__getitem__, words)
-        if words and (not first or _TOUCHES_SPACE.search(f"{first[-1]} ")):
+            found = list(map(known.__getitem__, words))
+            for word in missing:
+                if len(word) > KEPT_LENGTH:
+                    del known[word]
+        if first and words and _TOUCHES_SPACE.search(f"{first[-1]} "):
             return self._encode_joined([first, *words])
-        return self._encode([first])[0] + b"".join(found)
+        return (self._encode([first])[0] if first else b"") + b"".join(found)
 
     def _encode_joined(self, words: list[str]) -> bytes:
         """Words whose separating space touches white space are encoded in one piece."""
@@ -86,6 +93,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(vocabulary: str) -> WordEncoder:
+def word_encoder(vocabulary: str, plain: bool = False) -> WordEncoder:
     """The encoder of this process, so that later tasks find the words of earlier ones."""
-    return WordEncoder(vocabulary)
+    return WordEncoder(vocabulary, plain)
