@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
 LINE_PATTERN = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z"  # possessive: any number of fields without recursion
 FIELD_PATTERN = rf",({FIELD})"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def text_lines(df: DataFrame, content: str = "content") -> DataFrame:

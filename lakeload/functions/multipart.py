@@ -6,10 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # standard base64: groups of four alphabet characters, the last one possibly padded
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-BOUNDARY_PATTERN = r'(?i)(?:^|;)\s*boundary=(?:"([^"]*)"|([^";\s]*))'
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 DISPOSITION_PATTERN = r"(?im)^content-disposition:([^\r\n]*)"
-FILENAME_PATTERN = r'(?i)(?:^|;)\s*filename=(?:"([^"]*)"|([^";\s]*))'
+
+
+def parameter(value: Column, name: str) -> Column:
+    """A parameter of a header value, quotes removed; NULL if it has none of that name. Text inside
+    other parameters' quotes is not searched."""
+    skipped = rf';(?!\s*{name}=)|[^";]++|"[^"]*+"|"(?![^"]*+")'
+    pattern = rf'(?i)^(?:{skipped})*+;\s*{name}=(?:"([^"]*)"|([^";\s]*))'
+    text = F.concat(F.lit(";"), value)
+    return F.when(text.rlike(pattern), F.concat(F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)))
 
 
 def content_type(headers: Column) -> Column:
@@ -21,9 +28,7 @@ def content_type(headers: Column) -> Column:
 
 def boundary(ctype: Column) -> Column:
     """The boundary parameter with surrounding quotes removed; NULL when absent or empty."""
-    quoted = F.regexp_extract(ctype, BOUNDARY_PATTERN, 1)
-    bare = F.regexp_extract(ctype, BOUNDARY_PATTERN, 2)
-    return F.when(ctype.rlike(BOUNDARY_PATTERN), F.nullif(F.concat(quoted, bare), F.lit("")))
+    return F.nullif(parameter(ctype, "boundary"), F.lit(""))
 
 
 def valid_base64(body: Column) -> Column:
@@ -45,7 +50,8 @@ def sections(payload: Column, bnd: Column) -> Column:
     """
     text = F.concat(F.lit("\r\n"), F.decode(payload, "ISO-8859-1"))
     # a delimiter is a whole line: the boundary, '--' if it closes the body, blanks and the line end
-    delimiter = F.concat(F.lit("\r\n--\\Q"), bnd, F.lit("\\E(?=(?:--)?[ \t]*(?:\r\n|\\z))"))
+    quoted = F.replace(bnd, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))  # the boundary may hold the mark that ends quoting
+    delimiter = F.concat(F.lit("\r\n--\\Q"), quoted, F.lit("\\E(?=(?:--)?[ \t]*(?:\r\n|\\z))"))
     pieces = F.split(text, delimiter, -1)
     after = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
     closes = F.array_position(F.transform(after, lambda p: p.startswith("--")), True)
@@ -67,6 +73,4 @@ def section_content(section: Column) -> Column:
 def section_filename(headers: Column) -> Column:
     """The filename parameter of the Content-Disposition header, quotes removed; NULL if none."""
     disposition = F.regexp_extract(headers, DISPOSITION_PATTERN, 1)
-    has = headers.rlike(DISPOSITION_PATTERN) & disposition.rlike(FILENAME_PATTERN)
-    name = F.concat(F.regexp_extract(disposition, FILENAME_PATTERN, 1), F.regexp_extract(disposition, FILENAME_PATTERN, 2))
-    return F.when(has, F.encode(name, "ISO-8859-1").cast("string"))  # the header's bytes are UTF-8
+    return F.encode(parameter(disposition, "filename"), "ISO-8859-1").cast("string")  # the header's bytes are UTF-8

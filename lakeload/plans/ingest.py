@@ -29,14 +29,8 @@ def ingest_files(spark: SparkSession, files: DataFrame, root: str,
     staged_key. Staged rows carry ingestion_datetime = received_at as UTC wall clock.
 
     ``used_archive_keys`` (column ``archive_key``) lists keys taken by earlier ingests; a file
-    whose key is taken gets the '.<file_id>' suffix."""
-    routed = fs.archive_keys(fs.classify(files))
-    if used_archive_keys is not None:
-        taken = used_archive_keys.select(F.col("archive_key").alias("_taken")).distinct()
-        routed = (routed.join(taken, routed["archive_key"] == taken["_taken"], "left")
-                  .withColumn("archive_key", F.when(F.col("_taken").isNull(), F.col("archive_key"))
-                              .otherwise(F.concat("archive_key", F.lit("."), F.col("file_id").cast("string"))))
-                  .drop("_taken"))
+    whose key is taken gets a suffix."""
+    routed = fs.archive_keys(fs.classify(files), used=used_archive_keys)
     fs.write_archive(routed, f"{root}/archive")
     # parse once: the parsed lines feed the verdicts, three staged writes and the manifest
     fs.parsed_lines(routed, FILE_IDS).write.mode("overwrite").parquet(f"{root}/_work/lines")

@@ -91,21 +91,29 @@ def rejects(lines: DataFrame, verdicts: DataFrame, id_cols: list[str]) -> DataFr
     return bad.unionByName(empty)
 
 
-def archive_keys(files: DataFrame, id_cols: Sequence[str] = ("file_id",)) -> DataFrame:
+def archive_keys(files: DataFrame, id_cols: Sequence[str] = ("file_id",), used: DataFrame | None = None) -> DataFrame:
     """Add ``archive_key`` = 'uploads/<table>/<received_at UTC stamp>_<filename>'.
 
-    Files that would share a key keep it only for the smallest id; the others get the suffix
-    '.<id>', so no two files share a key.
+    Of files that would share a key the one with the smallest id keeps it, unless it is among the
+    ``archive_key`` of ``used``. The others get a suffix of dots and their id. It has more dots in a row
+    than any key, so no file name can make up another file's suffixed key.
     """
     base = F.concat(F.lit("uploads/"), F.col("table_name"), F.lit("/"),
                     F.date_format(utc_wall_clock(F.col("received_at")), STAMP), F.lit("_"), F.col("filename"))
     keyed = files.withColumn("_base", base).withColumn("_id", F.struct(*id_cols))
     # only the few keys that several files would share are joined back to the files' content
     shared = keyed.groupBy("_base").agg(F.min("_id").alias("_owner"), F.count(F.lit(1)).alias("_files")).filter("_files > 1")
-    return (keyed.join(shared, "_base", "left")
-            .withColumn("archive_key", F.when(F.coalesce(F.col("_id") == F.col("_owner"), F.lit(True)), F.col("_base"))
-                        .otherwise(F.concat_ws(".", "_base", *id_cols)))
-            .drop("_base", "_id", "_owner", "_files"))
+    keyed = keyed.join(shared, "_base", "left")
+    keeps, names = F.coalesce(F.col("_id") == F.col("_owner"), F.lit(True)), files.select(base.alias("key"))
+    if used is not None:
+        taken = used.select(F.col("archive_key").alias("_taken")).distinct()
+        keyed = keyed.join(taken, keyed["_base"] == taken["_taken"], "left")
+        keeps, names = keeps & F.col("_taken").isNull(), names.union(taken)
+    runs = F.transform(F.regexp_extract_all("key", F.lit(r"\.+"), 0), F.length)
+    longest = names.select(F.coalesce(F.max(F.array_max(runs)), F.lit(0))).scalar()
+    suffix = F.concat(F.repeat(F.lit("."), longest + 1), F.concat_ws(".", *id_cols))
+    return (keyed.withColumn("archive_key", F.when(keeps, F.col("_base")).otherwise(F.concat("_base", suffix)))
+            .drop("_base", "_id", "_owner", "_files", "_taken"))
 
 
 def write_archive(files: DataFrame, path: str) -> None:

@@ -122,3 +122,40 @@ def test_long_ids_keep_their_own_names(spark):
     from lakeload.plans.ingest import _source_name
     ids = [7, 1234567890123456788, 1234567890123456789]
     assert [r[0] for r in spark.createDataFrame([(i,) for i in ids], "i long").select(_source_name(F.col("i"))).collect()] == ["000000000007", str(ids[1]), str(ids[2])]
+
+
+def test_header_parameters_and_boundaries_of_any_text(spark):
+    from lakeload.functions import multipart as mp
+    values = ['form-data; name="a; filename=jobs.csv"', 'form-data; name="a; filename=x"; FILENAME="b;c.csv"', "filename=d.csv; x=1",
+              'form-data; name="open; filename=e.csv', "form-data; xfilename=f.csv", "; " * 20_000 + "filename=g.csv"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in df.select(mp.parameter(F.col("v"), "filename")).collect()] == [None, "b;c.csv", "d.csv", "e.csv", None, "g.csv"]
+    # made-up boundaries that hold pattern characters
+    for boundary in (r"x\E(", r"\Q", "a.*[", r"\E\E"):
+        body = f"--{boundary}\r\nh: 1\r\n\r\n1,a\r\n--{boundary}--\r\n".encode()
+        row = spark.createDataFrame([(body, boundary)], "body binary, b string").select(mp.sections(F.col("body"), F.col("b")).alias("s")).first()
+        assert row.s == ["\r\nh: 1\r\n\r\n1,a"]
+
+
+def test_a_final_line_end_is_not_overlooked(spark):
+    from lakeload.functions.csvtext import line_reason
+    from lakeload.functions.multipart import valid_base64
+    lines = spark.createDataFrame([("1,n,,2,3\r",), ("1,n,2021-01-01T00:00:00\r,2,3",), ("1,n,,2,3",)], "line string")
+    assert [r[0] for r in lines.select(line_reason(HIRED_EMPLOYEES.schema, F.col("line"))).collect()] == ["bad_integer", "bad_datetime", None]
+    bodies = spark.createDataFrame([("YWJj\n",), ("YWJj",)], "b string")
+    assert [r[0] for r in bodies.select(valid_base64(F.col("b"))).collect()] == [False, True]
+
+
+def test_archive_keys_differ_whatever_files_are_called(spark):
+    import datetime as dt
+    from lakeload.sources.files import archive_keys
+    at = dt.datetime(2021, 1, 1)
+    names = {1: "x", 2: "x", 3: "x.2", 4: "x..2", 5: "x...2", 6: "x", 7: "y.1", 8: ""}
+    files = spark.createDataFrame([(i, n, at, "unknowns") for i, n in names.items()], "file_id long, filename string, received_at timestamp, table_name string")
+    keys = {r.file_id: r.archive_key for r in archive_keys(files).collect()}
+    assert len(set(keys.values())) == len(names)
+    plain = "uploads/unknowns/2021-01-01_00-00-00_"
+    assert {i: k for i, k in keys.items() if i not in (2, 6)} == {i: plain + n for i, n in names.items() if i not in (2, 6)}
+    used = spark.createDataFrame([(k,) for k in keys.values()], "archive_key string")
+    again = {r.archive_key for r in archive_keys(files, used=used).collect()}
+    assert len(again) == len(names) and not again & set(keys.values())
