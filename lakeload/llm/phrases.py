@@ -23,6 +23,8 @@ MIN_COUNT = 10
 MOST = 2000
 #: A phrase is dropped if a longer one makes up this share of its occurrences, in percent.
 CONTAINED = 50
+#: Phrases of a language are ranked in this many groups first, so that none is ranked in one task.
+GROUPS = 64
 
 #: Text bytes for each part of the hash range, so that a part's summary fits in one task.
 PART_BYTES = 32 << 20
@@ -175,7 +177,7 @@ def _frequent_hashes(texts: DataFrame, parts: int, max_words: int, min_count: in
 
     found = texts.mapInArrow(summarize, "part int, keys binary, counts binary").groupBy("part").applyInArrow(merge, "part int, kept binary")
     filter_ = np.zeros((parts, bits // 8), np.uint8)
-    for row in found.toLocalIterator():
+    for row in found.collect():  # no more than FILTER_BITS in all
         filter_[row.part] = np.frombuffer(row.kept, np.uint8)
     return filter_
 
@@ -256,8 +258,10 @@ def rank_phrases(counts: DataFrame, most: int = MOST, contained: int = CONTAINED
     inner = inner.groupBy("lang", F.array_join("inner", " ").alias("phrase")).agg(F.max("times").alias("longer"))
     own = lowest.join(inner, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < contained * F.col("a")))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    top = own.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    order = F.desc("cut.score"), F.desc("a"), F.asc("phrase")
+    top = own.withColumn("group", F.pmod(F.xxhash64("phrase"), F.lit(GROUPS)))
+    for within in (["lang", "group"], ["lang"]):  # the best of a language are among the best of its groups
+        top = top.withColumn("rank", F.row_number().over(Window.partitionBy(within).orderBy(*order))).where(F.col("rank") <= most)
     words = counts.where("size = 1").groupBy("lang").agg(F.sum("times").alias("n"))
     return top.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
