@@ -25,7 +25,7 @@ from lakeload.llm.stored import stored, table
 from lakeload.llm.tokens import default_tokenizer, word_encoder
 
 #: Texts are aligned in blocks of about this size, and a block asks once for the count of each link.
-BLOCK_CHARS = 2 << 20
+BLOCK_CHARS = 1 << 19
 _ALIGNED = ("block long, id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
             "pairs array<long>, times array<long>")
 _COUNTS = ["id", "n_a", "n_b", "n_groups", "n_links"]
