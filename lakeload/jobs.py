@@ -14,7 +14,7 @@ from lakeload.config import ensure_utc, new_run_dir
 from lakeload.functions.tuples import HIRE_VALUES, json_fingerprint, pipe_fingerprint
 from lakeload.operators import approx, batches, quality, reports
 from lakeload.operators.scan import smallest_per_group
-from lakeload.plans import ingest, loads, upkeep
+from lakeload.plans import catalog, ingest, loads, upkeep
 from lakeload.plans.keyed import merge_latest_into_keyed_table
 from lakeload.plans.store import LoadStore
 from lakeload.sources import files as fs
@@ -570,15 +570,37 @@ def csv_to_reports_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame
     deps = loads.inserted_rows(stores.departments, DEPARTMENTS).select("id", "department")
     jbs = loads.inserted_rows(stores.jobs, JOBS).select("id", "job")
     hires = loads.inserted_rows(stores.hires, HIRED_EMPLOYEES).select(*HIRE_VALUES)
-    r1 = reports.hires_by_quarter(hires, deps, jbs, 2021)
-    r2 = reports.departments_above_mean(hires, deps, 2021)
+    return _both_reports(reports.hires_by_quarter(hires, deps, jbs, 2021), reports.departments_above_mean(hires, deps, 2021))
+
+
+def _both_reports(by_quarter: DataFrame, above_mean: DataFrame) -> DataFrame:
+    """Both yearly reports in one frame, a column that a report lacks left NULL."""
     none = {"department": "string", "job": "string", "id": "long", "hired": "long", "mean": "double",
             "q1": "long", "q2": "long", "q3": "long", "q4": "long"}
 
     def shape(df: DataFrame, report: str) -> DataFrame:
         return df.select(F.lit(report).alias("report"),
                          *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in none.items()])
-    return shape(r1, "hires_by_quarter").unionByName(shape(r2, "departments_above_mean"))
+    return shape(by_quarter, "hires_by_quarter").unionByName(shape(above_mean, "departments_above_mean"))
+
+
+def serve_tables_for_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the three tables into the catalog, run both yearly reports on them in SQL, empty and
+    reload them, and run the reports again."""
+    root = new_run_dir(spark, "serve_tables_for_sql")
+    tables = catalog.ServedTables(spark, f"hiring_{root.rsplit('/', 1)[-1]}", f"{root}/database")
+    stores = loads.StarStores.at(spark, f"{root}/load")
+    staged = dict(zip(("departments", "jobs", "hired_employees"), _staged_star(spark, tables_dir)))
+    phases = []
+    for phase in ("loaded", "reloaded"):
+        if phases:
+            catalog.empty_served_tables(tables, stores)
+        catalog.load_served_tables(spark, tables, stores, staged)
+        both = _both_reports(tables.report(catalog.HIRES_BY_QUARTER), tables.report(catalog.DEPARTMENTS_ABOVE_MEAN))
+        both.withColumn("phase", F.lit(phase)).write.parquet(f"{root}/reports/{phase}")  # before the tables are emptied
+        phases.append(f"{root}/reports/{phase}")
+    found = spark.read.parquet(*phases)
+    return found.select("phase", *[c for c in found.columns if c != "phase"])
 
 
 # ---------------------------------------------------------------- streams
