@@ -14,7 +14,8 @@ from lakeload.config import ensure_utc, new_run_dir
 from lakeload.functions.tuples import HIRE_VALUES, json_fingerprint, pipe_fingerprint
 from lakeload.operators import approx, batches, quality, reports
 from lakeload.operators.scan import smallest_per_group
-from lakeload.plans import catalog, ingest, loads, upkeep
+from lakeload.plans import catalog, ingest, loads, routing, summaries, upkeep
+from lakeload.plans.contents import ContentArchive
 from lakeload.plans.keyed import merge_latest_into_keyed_table
 from lakeload.plans.store import LoadStore
 from lakeload.sources import files as fs
@@ -555,6 +556,30 @@ def salvage_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.salvage_failed_files(spark, _files(spark, tables_dir), new_run_dir(spark, "salvage_failed_files"))
 
 
+def route_misnamed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage uploads with an unknown file name for the table that their content speaks for."""
+    unknown = fs.classify(_files(spark, tables_dir)).where("table_name = 'unknowns'")
+    return routing.stage_misnamed_files(spark, unknown, read_serving(spark, tables_dir, "departments"), read_serving(spark, tables_dir, "jobs"),
+                                        new_run_dir(spark, "route_misnamed_files"))
+
+
+def archive_distinct_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all uploaded files and request parts, each distinct content once; the manifest."""
+    archive = ContentArchive(spark, new_run_dir(spark, "archive_distinct_contents"))
+    files = _files(spark, tables_dir).select(F.lit("file").alias("source"), F.col("file_id").alias("source_id"), F.lit(0).alias("part_no"), "received_at", "content")
+    parts = up.all_parts(_requests(spark, tables_dir)).where("filename IS NOT NULL")
+    parts = parts.select(F.lit("request").alias("source"), F.col("request_id").alias("source_id"), "part_no", "received_at", "content")
+    archive.add(files.unionByName(parts), "first")
+    return archive.items()
+
+
+def upload_metrics_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct hires and upload lags of every month, quarter and year, from a stored summary per batch."""
+    folder = new_run_dir(spark, "upload_metrics_by_period")
+    summaries.batch_summaries(_staged(spark, tables_dir), HIRE_VALUES).write.parquet(folder)
+    return summaries.period_metrics(spark.read.parquet(folder))
+
+
 def reject_rate_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused files and bad lines per sending office."""
     return upkeep.reject_rate_by_sender(_files(spark, tables_dir), read_table(spark, tables_dir, "upload_senders"))

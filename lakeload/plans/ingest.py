@@ -22,6 +22,15 @@ def _source_name(file_id) -> F.Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(12)), F.lit("0"))
 
 
+def stage_good_files(lines: DataFrame, verdicts: DataFrame, received: DataFrame, root: str) -> None:
+    """Write the rows of every good file as a batch of its table, stamped with when it was received."""
+    for table in SPECS:
+        rows = (fs.good_rows(lines, verdicts, FILE_IDS, table).join(received, "file_id")
+                .withColumn("ingestion_datetime", fs.utc_wall_clock(F.col("received_at")))
+                .withColumn("batch", fs.staged_batch_name(table, F.col("received_at"), _source_name(F.col("file_id")))))
+        fs.write_staged(rows, table, root, ["file_id", "line_no"])
+
+
 def ingest_files(spark: SparkSession, files: DataFrame, root: str,
                  used_archive_keys: DataFrame | None = None) -> DataFrame:
     """Archive every file, stage the good routed ones and return one manifest row per file:
@@ -36,12 +45,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, root: str,
     fs.parsed_lines(routed, FILE_IDS).write.mode("overwrite").parquet(f"{root}/_work/lines")
     lines = spark.read.parquet(f"{root}/_work/lines")
     verdicts = fs.file_verdicts(routed, lines, FILE_IDS)
-    meta = routed.select("file_id", "received_at")
-    for table in SPECS:
-        rows = (fs.good_rows(lines, verdicts, FILE_IDS, table).join(meta, "file_id")
-                .withColumn("ingestion_datetime", fs.utc_wall_clock(F.col("received_at")))
-                .withColumn("batch", fs.staged_batch_name(table, F.col("received_at"), _source_name(F.col("file_id")))))
-        fs.write_staged(rows, table, root, ["file_id", "line_no"])
+    stage_good_files(lines, verdicts, routed.select("file_id", "received_at"), root)
     staged = None
     for table in SPECS:
         part = (fs.read_staged_batches(spark, root, table, "file_id bigint, line_no bigint")
