@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lakeload.llm.stored import stored, table
-from lakeload.llm.tokens import default_tokenizer, word_encoder
+from lakeload.llm.tokens import byte_letters, default_tokenizer, word_encoder
 
 #: Texts are aligned in blocks of about this size, and a block asks once for the count of each link.
 BLOCK_CHARS = 1 << 19
@@ -37,14 +37,6 @@ def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _byte_level() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: printable ones stand for
-    themselves, the others follow from code point 256 on, in order."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 class _Vocabulary:
     """The bytes of every id."""
 
@@ -60,7 +52,7 @@ class _Aligner:
     def __init__(self, vocabulary: str, model: bytes):
         self.encoder = word_encoder(vocabulary, plain=True)
         names = Tokenizer.from_str(vocabulary).get_vocab()
-        byte = _byte_level()
+        byte = {letter: b for b, letter in byte_letters().items()}
         known = [b""] * (max(names.values()) + 1)
         for name, i in names.items():
             known[i] = bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode()

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-#: A space beside another one or beside white space of any kind.
-_TOUCHES_SPACE = re.compile(r" [\s\u180e\u200b\ufeff]|[\s\u180e\u200b\ufeff] ")
-#: Words kept per process; the store is emptied when full, which only costs time.
+#: Words, and pieces of words, kept per process; a full store is emptied, which only costs time.
 KEPT_WORDS = 1_000_000
 #: Longer ones are encoded each time: text without spaces is one "word" a sentence, rarely met again.
 KEPT_LENGTH = 32
@@ -22,74 +22,91 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+#: How byte-level vocabularies cut a text into the pieces that their merges stay in.
+_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones stand for
+    themselves, the others for code points from 256 on, in order."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+class _Pieces(dict):
+    """The ids of pieces; each is merged when it is first met. Long ones are not kept."""
+
+    def __init__(self, model):
+        self._model, self._letters = model, byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        merged = self._model.tokenize(piece.encode().decode("latin-1").translate(self._letters))
+        ids = array("I", [t.id for t in merged]).tobytes()
+        if len(piece) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+    def join(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+
+
+class _TouchesSpace(Exception):
+    """A word is empty or has white space at an end, so the space beside it is no border."""
+
+
+def _blank(letter: str) -> bool:
+    return letter.isspace() or letter in "\u180e\u200b\ufeff"
+
+
+class _Words(dict):
+    """The ids of words with the space ahead of them. Long ones are not kept."""
+
+    def __init__(self, pieces: _Pieces):
+        self._pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or _blank(word[0]) or _blank(word[-1]):
+            raise _TouchesSpace
+        ids = self._pieces.join(" " + word)
+        if len(word) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids, equal to those of the whole text at once.
 
     A byte-level vocabulary never merges across a space that stands between two visible
-    characters, so a text is encoded word by word, each with the space before it. Spaces beside
-    other white space stay inside their piece. With ``plain``, the strings of special tokens are
+    characters, so a text is looked up word by word, each with the space before it. Texts with spaces
+    beside other white space are looked up piece by piece. With ``plain``, the strings of special tokens are
     ordinary text.
     """
 
     def __init__(self, vocabulary: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = plain
-        self._known: dict[str, bytes] = {}
-        pieces = self._tokenizer.get_vocab()
-        self._after_space = np.zeros(max(pieces.values()) + 1, bool)
-        self._after_space[[i for piece, i in pieces.items() if piece.startswith("Ġ")]] = True  # stands for a space
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember visible words, encoded in one go and told apart by the spaces ahead of them."""
-        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        starts = np.flatnonzero(self._after_space[ids]) * 4
-        if len(starts) == len(words):
-            packed, starts = ids.tobytes(), starts.tolist()
-            self._known.update(zip(words, (packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)]))))
-        else:  # a special token may hold the space of its own
-            self._known.update(zip(words, self._encode([" " + w for w in words])))
+        special = [] if plain else [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special)) if special else None
+        self._pieces = _Pieces(self._tokenizer.model)
+        self._words = _Words(self._pieces)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if self._special and self._special.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *words = text.split(" ")
-        known = self._known
-        found = list(map(known.get, words))
-        if None in found:
-            missing = {w for w, ids in zip(words, found) if ids is None}
-            if _TOUCHES_SPACE.search(f" {' '.join(missing)} "):
-                return self._encode_joined([first, *words])
-            if len(known) + len(missing) > KEPT_WORDS:
-                known.clear()
-                missing = set(words)
-            self._learn(list(missing))
-            found = list(map(known.__getitem__, words))
-            for word in missing:
-                if len(word) > KEPT_LENGTH:
-                    del known[word]
-        if first and words and _TOUCHES_SPACE.search(f"{first[-1]} "):
-            return self._encode_joined([first, *words])
-        return (self._encode([first])[0] if first else b"") + b"".join(found)
-
-    def _encode_joined(self, words: list[str]) -> bytes:
-        """Words whose separating space touches white space are encoded in one piece."""
-        pieces, joined = [], words[:1]
-        for before, word in zip(words, words[1:]):
-            if before and word and not _TOUCHES_SPACE.search(f"{before[-1]} {word[0]}"):
-                pieces.append(" ".join(joined))
-                joined = ["", word]
-            else:
-                joined.append(word)
-        pieces.append(" ".join(joined))
-        known = self._known
-        missing = [p for p in dict.fromkeys(pieces) if p[1:] not in known or p[:1] != " "]
-        fresh = dict(zip(missing, self._encode(missing)))
-        return b"".join(fresh[p] if p in fresh else known[p[1:]] for p in pieces)
+        if first and words and _blank(first[-1]):
+            return self._pieces.join(text)
+        try:
+            return self._pieces.join(first) + b"".join(map(self._words.__getitem__, words))
+        except _TouchesSpace:
+            return self._pieces.join(text)
 
 
 @lru_cache(maxsize=1)

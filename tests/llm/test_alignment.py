@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from lakeload.llm import alignment
 from lakeload.llm.alignment import align_tokens, default_pieces, document_alignments, score_alignments
-from lakeload.llm.tokens import default_tokenizer
+from lakeload.llm.tokens import byte_letters, default_tokenizer
 
 ODD = [None, "", " ", "a", "  a  b", "naïve café, don't", "日本語 テキスト 😀", "<|endoftext|> <s> </s>", "line\nbreak\t\ttab", "a▁b",
        "x" * 3000, "=" * 700 + "aaa" * 300, "the cat sat on the mat", "the cat sat on the mat", "\x00 zero", "word " * 2000]
@@ -20,7 +20,7 @@ def brute_force(rows):
     a_side, b_side = Tokenizer.from_file(default_tokenizer()), sentencepiece.SentencePieceProcessor(model_file=default_pieces())
     a_side.encode_special_tokens = True
     names = {i: name for name, i in a_side.get_vocab().items()}
-    byte = alignment._byte_level()
+    byte = {letter: b for b, letter in byte_letters().items()}
     links = []
     shapes = []
     for _, text in rows:
