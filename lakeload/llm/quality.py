@@ -1,10 +1,10 @@
 """Reject documents whose text statistics are outliers among those of their language and source.
 
-Every document gets a vector of four statistics. For each language and source, mean and covariance
-are estimated robustly by concentration steps towards the minimum covariance determinant: keep the
-three quarters of documents nearest to the current estimate, estimate again from them, repeat.
-Documents far from that estimate (Mahalanobis distance) are rejected. Small sources are held against
-all documents of their language, never against another language.
+Every document gets a vector of four statistics. For each source of a language, and for each language,
+mean and covariance are estimated robustly by concentration steps towards the minimum covariance determinant:
+keep the three quarters of documents nearest to the current estimate, estimate again from them, repeat.
+A source is judged by its own estimate and its language's, weighed by how many documents it has, and
+never by another language. Documents far from that (Mahalanobis distance) are rejected.
 """
 
 from __future__ import annotations
@@ -18,18 +18,18 @@ SPACE = r" \x09-\x0D"
 MIN_WORDS = 50
 #: Share of documents, in percent of their words, that repeated three-word windows may cover.
 MAX_REPEATED = 50
-#: Log mean word length, log share of symbols, share of repeated lines, share of repeated words;
-#: for each, the least spread that a group is taken to have, small enough that each can reject alone.
-FEATURES = {"word_length": 0.15, "symbols": 0.05, "repeated_lines": 0.12, "repeated_words": 0.08}
+#: Log mean word length, log share of symbols, share of repeated lines, share of repeated words.
+FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
 #: Documents kept by a concentration step, and what makes up for leaving out the others: for four
 #: normal variables, 0.75 over the chi-square probability (6 degrees) of that quantile (4 degrees).
 CORE, CORRECTION = 0.75, 1.49
 STEPS = 3
-#: Squared distance that one clean document in 10,000 exceeds (chi-square, 4 degrees).
-CUTOFF = 23.51
-#: Language and source pairs with fewer documents are judged by all of their language; languages with
-#: fewer have no estimate.
-MIN_GROUP = 100
+#: Squared distance that one clean document in 10,000 exceeds (chi-square, 4 degrees). It is wider where a
+#: language has few documents, by about as much as Hotelling's distribution for that number.
+CUTOFF, FEW = 23.51, 20
+#: A source with this many documents counts as much as its language.
+PRIOR = 100
+_PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,10 +85,10 @@ def _repeated_words(windows: str) -> Column:
         _bound(_bound(_bound(low, in_order), places), covered))
 
 
-def _distance(place: str = "") -> Column:
+def _distance() -> Column:
     """Squared Mahalanobis distance, by forward substitution in the covariance's Cholesky factor."""
-    names, solved = list(FEATURES), []
-    for i, x in enumerate(names):
+    solved = []
+    for i, x in enumerate(FEATURES):
         rest = F.col(x) - F.col(f"mean_{x}")
         for j, y in enumerate(solved):
             rest = rest - F.col(f"root_{i}_{j}") * y
@@ -96,25 +96,85 @@ def _distance(place: str = "") -> Column:
     return sum((y * y for y in solved[1:]), solved[0] * solved[0])
 
 
-def _estimate(rows: DataFrame, correction: float) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's rows."""
-    names = list(FEATURES)
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    found = rows.groupBy("peers").agg(*(F.avg(x).alias(f"mean_{x}") for x in names),
-                                      *(F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i, j in pairs))
-    for i, j in pairs:
-        entry = F.col(f"cov_{i}_{j}") * correction
+def _units() -> list[Column]:
+    """What the least change does to each statistic in a text of typical length: a word of twice the
+    usual length, a symbol, a repeated line, a phrase of three words that occurs three times. No spread is
+    taken to be less, so that a group of equal texts does not reject all others."""
+    one = 1 / F.greatest(F.col("typical_words"), F.lit(1))
+    return [F.log1p(one), F.log1p(one), 1 / F.greatest(F.col("typical_lines"), F.lit(1)), 9 * one]
+
+
+def _with_root(found: DataFrame) -> DataFrame:
+    """Add the Cholesky factor of the covariances ``cov_i_j``."""
+    units = _units()
+    for i, j in _PAIRS:
+        entry = F.col(f"cov_{i}_{j}")
         for k in range(j):
             entry = entry - F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}")
-        found = found.withColumn(f"root_{i}_{j}", F.sqrt(F.greatest(entry, F.lit(FEATURES[names[i]] ** 2))) if i == j else entry / F.col(f"root_{j}_{j}"))
-    return stored(found.drop(*(f"cov_{i}_{j}" for i, j in pairs)), "quality-estimates")
+        found = found.withColumn(f"root_{i}_{j}", F.greatest(F.sqrt(F.greatest(entry, F.lit(0.0))), units[i]) if i == j else entry / F.col(f"root_{j}_{j}"))
+    return found
+
+
+def _typical() -> list[Column]:
+    return [F.max(c).alias(c) for c in ("typical_words", "typical_lines")]
+
+
+def robust_estimates(rows: DataFrame) -> DataFrame:
+    """Mean and covariance of the core of each group of ``peers``, with the number of its documents.
+
+    The first estimate is made of medians and quartiles, without correlation."""
+    quartiles = rows.groupBy("peers").agg(*_typical(), F.count("*").alias("documents"), *(F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in FEATURES))
+    spread = [(F.col(x)[2] - F.col(x)[0]) / 1.349 for x in FEATURES]
+    estimate = stored(_with_root(quartiles.select(
+        "peers", "documents", "typical_words", "typical_lines", *(F.col(x)[1].alias(f"mean_{x}") for x in FEATURES),
+        *((spread[i] * spread[i] if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}") for i, j in _PAIRS))), "quality-estimates")
+    sizes = estimate.select("peers", "documents")
+    for _ in range(STEPS):
+        near = rows.join(estimate.drop("typical_words", "typical_lines"), "peers").select(*rows.columns, _distance().alias("distance"))
+        reach = stored(near.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("reach")), "quality-reach")
+        core = near.join(reach, "peers").where("distance <= reach").groupBy("peers").agg(
+            *_typical(), *(F.avg(x).alias(f"mean_{x}") for x in FEATURES),
+            *((F.covar_pop(FEATURES[i], FEATURES[j]) * CORRECTION).alias(f"cov_{i}_{j}") for i, j in _PAIRS))
+        estimate = stored(_with_root(core.join(sizes, "peers")), "quality-estimates")
+    return estimate
+
+
+def _blended(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """For each source the mixture of its own estimate and its language's, by its number of documents."""
+    parts = [f"mean_{x}" for x in FEATURES] + [f"cov_{i}_{j}" for i, j in _PAIRS] + ["documents"]
+    own = estimates.select(F.col("peers").alias("group"), *(F.col(c).alias(f"own_{c}") for c in parts))
+    all_ = estimates.select(F.col("peers").alias("language"), "typical_words", "typical_lines", *parts)
+    both = groups.join(all_, "language").join(own, "group", "left")
+    count = F.coalesce("own_documents", F.lit(0))
+    share = count / (count + PRIOR)
+    apart = [F.coalesce(F.col(f"own_mean_{x}") - F.col(f"mean_{x}"), F.lit(0.0)) for x in FEATURES]
 
+    def mixed(name: str) -> Column:
+        return F.col(name) + share * F.coalesce(F.col(f"own_{name}") - F.col(name), F.lit(0.0))
 
-def _start(rows: DataFrame) -> DataFrame:
-    """First estimate: medians, and the ordinary spreads without correlation."""
-    names = list(FEATURES)
-    medians = rows.groupBy("peers").agg(*(F.percentile_approx(x, 0.5).alias(f"mean_{x}") for x in names))
-    return medians.select("*", *(F.lit(FEATURES[names[i]] if i == j else 0.0).alias(f"root_{i}_{j}") for i in range(len(names)) for j in range(i + 1)))
+    return _with_root(both.select(
+        "group", "typical_words", "typical_lines", (CUTOFF * F.exp(FEW / F.col("documents"))).alias("cutoff"), *(mixed(f"mean_{x}").alias(f"mean_{x}") for x in FEATURES),
+        *((mixed(f"cov_{i}_{j}") + share * (1 - share) * apart[i] * apart[j]).alias(f"cov_{i}_{j}") for i, j in _PAIRS)))
+
+
+def statistic_vectors(stats: DataFrame) -> DataFrame:
+    """Add ``base_failed``, ``group``, ``language`` and the four features to ``text_statistics``.
+
+    Short texts vary more by chance: below the typical length of their language, their deviations shrink with the
+    square root of the length. Documents without a language have their source in place of one."""
+    group = F.to_json(F.struct("lang", "source"))
+    rows = stored(stats.select(
+        "*", ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))).alias("base_failed"),
+        F.log(F.greatest(F.col("word_chars"), F.lit(1)) / F.greatest(F.col("n_words"), F.lit(1))).alias("length"),
+        group.alias("group"), F.when(F.col("lang").isNull(), group).otherwise(F.concat(F.lit("all "), F.to_json(F.struct("lang")))).alias("language")), "quality-statistics")
+    typical = stored(rows.where("NOT base_failed").groupBy("language").agg(
+        *(F.percentile_approx(c, 0.5).alias(f"typical_{n}") for n, c in (("words", "n_words"), ("lines", "n_lines"), ("length", "length")))), "quality-typical")
+    words = F.greatest(F.col("n_words"), F.lit(1))
+    sure = F.least(F.lit(1.0), F.sqrt(words / F.col("typical_words")))
+    return rows.join(typical, "language", "left").select(
+        *rows.columns, "typical_words", "typical_lines", (sure * (F.col("length") - F.col("typical_length"))).alias("word_length"),
+        (sure * F.log1p(F.col("n_symbols") / words)).alias("symbols"), (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))).alias("repeated_lines"),
+        (sure * F.col("n_repeat_words") / words).alias("repeated_words"))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,34 +182,17 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``base_failed`` documents have too few words or too many repeated ones; they are rejected and
     left out of the estimates. Null languages and sources are values like any other, but documents
-    without a language are only held against their own source. Where there are too few documents
-    for an estimate, ``distance`` is null and the base rules alone decide. Rows with
-    equal or null ids are judged one by one. A missing text fails for its lack of words.
+    without a language are only held against their own source. ``distance`` is null where all
+    documents of a language fail. Rows with equal or null ids are judged one by one. A missing text
+    fails for its lack of words.
     """
-    stats = text_statistics(docs, id_col, text_col)
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    rows = stored(stats.select(
-        "*", ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))).alias("base_failed"),
-        F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words).alias("word_length"), F.log1p(F.col("n_symbols") / words).alias("symbols"),
-        (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))).alias("repeated_lines"),
-        (F.col("n_repeat_words") / words).alias("repeated_words"),
-        F.to_json(F.struct("lang", "source")).alias("group"), F.concat(F.lit("all "), F.to_json(F.struct("lang"))).alias("language")), "quality-statistics")
-    sizes = stored(rows.groupBy("group", "language", F.isnull("lang").alias("unknown")).agg(F.count_if(~F.col("base_failed")).alias("n")), "quality-groups")
-    languages = sizes.where("NOT unknown").groupBy("language").agg((F.sum("n") >= MIN_GROUP).alias("enough"), (F.min("n") < MIN_GROUP).alias("needed"))
-    peers = stored(sizes.join(languages, "language", "left").select(
-        "group", F.when(F.col("n") >= MIN_GROUP, F.col("group")).when(F.col("enough"), F.col("language")).alias("peers"),
-        F.array_compact(F.array(F.when(F.col("n") >= MIN_GROUP, F.col("group")), F.when(F.col("enough") & F.col("needed"), F.col("language")))).alias("informs")),
-        "quality-peers")
-    grouped = rows.join(peers, "group", "left")
-    sound = grouped.where("NOT base_failed").select(F.explode("informs").alias("peers"), *FEATURES)
-    estimate = stored(_start(sound), "quality-estimates")
-    for step in range(STEPS):
-        near = sound.join(estimate, "peers").select("peers", *FEATURES, _distance().alias("distance"))
-        reach = stored(near.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("reach")), "quality-reach")
-        estimate = _estimate(near.join(reach, "peers").where("distance <= reach"), CORRECTION)
-    judged = grouped.join(estimate, "peers", "left").withColumn("distance", _distance())
+    rows = statistic_vectors(text_statistics(docs, id_col, text_col))
+    sound = rows.where("NOT base_failed").select(F.explode(F.array_distinct(F.array("group", "language"))).alias("peers"), *FEATURES, "typical_words", "typical_lines")
+    groups = rows.select("group", "language").distinct()
+    blended = stored(_blended(groups, robust_estimates(sound)), "quality-estimates").drop("typical_words", "typical_lines")
+    judged = rows.join(blended, "group", "left").withColumn("distance", _distance())
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
-                         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)).alias("kept"))
+                         (~F.col("base_failed") & F.coalesce(F.col("distance") <= F.col("cutoff"), F.lit(True))).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

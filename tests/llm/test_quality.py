@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from lakeload.llm.quality import document_quality, judge_quality, text_statistics
+from lakeload.llm import quality
+from lakeload.llm.quality import FEATURES, document_quality, judge_quality, robust_estimates, text_statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -55,7 +57,7 @@ def test_small_sources_are_held_against_their_own_language(spark):
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, source string, text string")
     found = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert [i for i, r in found.items() if not r.kept] == [len(rows) - 1]
-    assert all((found[i].distance is None) == (lang in ("th", None)) for i, (lang, _, _) in enumerate(rows))
+    assert all(r.distance is not None for r in found.values())
 
 
 def test_repeated_words_alone_can_reject(spark):
@@ -63,3 +65,46 @@ def test_repeated_words_alone_can_reject(spark):
     texts.append(" ".join([f"x{k:06}" for k in range(52)] + [f"y{k:06}" for k in range(24)] * 2))
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
     assert [(r.doc_id, r.base_failed) for r in judge_quality(docs).where("NOT kept").collect()] == [(150, False)]
+
+
+def concentrated(x, least):
+    """The core's mean and covariance, by the same steps in numpy."""
+    def root(cov):
+        r = np.zeros((4, 4))
+        for i in range(4):
+            for j in range(i):
+                r[i, j] = (cov[i, j] - r[i, :j] @ r[j, :j]) / r[j, j]
+            r[i, i] = max(np.sqrt(max(cov[i, i] - r[i, :i] @ r[i, :i], 0)), least[i])
+        return r
+
+    low, mean, high = (np.quantile(x, q, axis=0, method="inverted_cdf") for q in (0.25, 0.5, 0.75))
+    cov = np.diag(((high - low) / 1.349) ** 2)
+    for _ in range(quality.STEPS):
+        distance = (np.linalg.solve(root(cov), (x - mean).T) ** 2).sum(0)
+        core = x[distance <= np.quantile(distance, quality.CORE, method="inverted_cdf")]
+        mean, cov = core.mean(0), np.cov(core.T, bias=True) * quality.CORRECTION
+    return mean, cov
+
+
+def test_estimates_equal_those_of_numpy(spark):
+    rng = np.random.default_rng(4)
+    mix = np.array([[1, 0, 0, 0], [0.5, 1, 0, 0], [0, 0.3, 0.2, 0], [0.1, 0, 0.4, 0.7]])
+    x = {"a": rng.normal(size=(400, 4)) @ mix.T, "b": np.vstack([rng.normal(size=(90, 4)) / 9 + 3, rng.normal(size=(20, 4)) + 40]), "c": np.ones((5, 4))}
+    rows = [(name, *map(float, r), 200, 10) for name, group in x.items() for r in group]
+    found = robust_estimates(spark.createDataFrame(rows, f"peers string, {', '.join(f'{f} double' for f in FEATURES)}, typical_words long, typical_lines long")).collect()
+    least = [np.log1p(1 / 200)] * 2 + [1 / 10, 9 / 200]
+    assert len(found) == len(x)
+    for r in found:
+        mean, cov = concentrated(x[r.peers], least)
+        assert np.allclose([r[f"mean_{f}"] for f in FEATURES], mean) and r.documents == len(x[r.peers])
+        assert np.allclose([r[f"cov_{i}_{j}"] for i, j in quality._PAIRS], [cov[i, j] for i, j in quality._PAIRS])
+
+
+def test_the_spread_of_a_source_decides(spark):
+    """One and the same text stays where word lengths vary and goes where they do not."""
+    rng = random.Random(6)
+    text = lambda size: " ".join("".join(rng.choices("abcdefghijklmnop", k=size + rng.randint(-1, 1))) for _ in range(80))  # made-up words
+    rows = [("xx", "even", text(8)) for _ in range(600)] + [("yy", "mixed", text(rng.randint(5, 14))) for _ in range(600)]
+    probe = text(12)
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, ("xx", "even", probe), ("yy", "mixed", probe)])], "doc_id long, lang string, source string, text string")
+    assert [r.doc_id for r in judge_quality(docs).where("NOT kept").collect()] == [len(rows)]
