@@ -24,6 +24,7 @@ from lakeload.sources import staged as staged_src
 from lakeload.sources import uploads as up
 from lakeload.sources.tables import read_serving, read_staged, read_table
 from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TableSpec
+from lakeload.streaming import matching
 from lakeload.streaming import notifications as notif
 from lakeload.streaming import pipelines as stream_pipes
 from lakeload.streaming.source import stream_table
@@ -684,6 +685,15 @@ def load_order_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.outcome_differences(by_upload, by_notice, "upload", "notification")
 
 
+def match_notifications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged objects with the notice that announced them, and those of either side that lack the other."""
+    ensure_utc(spark)
+    root = new_run_dir(spark, "match_notifications_stream")
+    names = ("staged_departments", "staged_jobs", "staged_hires")
+    matching.match_stream(spark, {n: stream_table(spark, tables_dir, n) for n in names}, stream_table(spark, tables_dir, "object_events"), root)
+    return matching.close_streams(spark, {n: read_table(spark, tables_dir, n) for n in names}, read_table(spark, tables_dir, "object_events"), root)
+
+
 def running_hires_by_quarter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     staged = stream_table(spark, tables_dir, "staged_hires")

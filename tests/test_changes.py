@@ -76,3 +76,17 @@ def test_changes_equal_full_loads_after_each_event(spark, tmp_path, seed, sizes)
             expected[event_id, *k] = ("delete", *before[k], *[None] * (4 - len(before[k])))
         before = after
     assert expected and found == expected
+
+
+def test_served_rows_are_compared_where_they_lie(spark, tmp_path):
+    """The table of served rows meets new offers bucket by bucket, without a shuffle of its own."""
+    from lakeload.streaming import changes
+
+    staged, events = made_up(5)
+    value = {"departments": "department string", "jobs": "job string", "hired_employees": "name string, datetime timestamp_ntz, department_id long, job_id long"}
+    frames = {t: spark.createDataFrame(rows, f"id long, {value[t]}, object_key string") for t, rows in staged.items()}
+    rows = [(*e, k) for k, e in enumerate(events)]
+    tables = ServedChanges(spark, str(tmp_path / "run"), 4)
+    tables.take(spark.createDataFrame(rows, "event_id long, event_time timestamp, event_name string, object_key string, arrived long"), 0, frames)
+    plan = changes._current(tables.served.rows(1))._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
