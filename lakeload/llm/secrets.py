@@ -89,11 +89,16 @@ def secret_spans(text: str | None, ratios: np.ndarray) -> list[tuple[str, int, i
     """``kind, start, end`` of known secrets and of random-looking runs elsewhere, in order."""
     if not text:
         return []
-    found = known_secrets(text)
-    known = [(s, e) for _, s, e in found]
-    found += [("random", m.start(), m.end()) for m in _RUN.finditer(text)
-              if not any(s < m.end() and m.start() < e for s, e in known) and looks_random(m[0], ratios)]
-    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
+    found = sorted(known_secrets(text), key=lambda x: x[1])
+    known, random, place = iter([*found, ("", len(text), len(text))]), [], 0
+    _, start, end = next(known)
+    for run in _RUN.finditer(text):
+        while start < run.end():  # both lists are walked once, in order
+            place = max(place, end)
+            _, start, end = next(known)
+        if place <= run.start() and looks_random(run[0], ratios):
+            random.append(("random", run.start(), run.end()))
+    return sorted(found + random, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def find_secrets(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,7 +141,7 @@ def mask_secrets(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", ma
 def training_documents(docs: DataFrame, id_col: str = "doc_id", about: int = TRAINING_DOCUMENTS) -> DataFrame:
     """A repeatable sample of about ``about`` documents, all of them if there are fewer."""
     share = min(1.0, about / max(1, docs.count()))
-    return docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < round(share * 1_000_000))
+    return docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 50)) < round(share * (1 << 50)))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from xxhash import xxh64_intdigest
 from lakeload.config import new_run_dir
 from lakeload.llm.stored import stored, table
 from lakeload.llm.tokens import default_tokenizer, word_encoder
+from lakeload.sources.storage import locate
 
 END_ID = 2
 FRAME_BYTES = 1 << 20
@@ -121,7 +121,7 @@ class TokenFile:
 
 
 def _open(path: str, write: bool = False):
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = locate(path)
     return system.open_output_stream(inner, compression=None) if write else system.open_input_file(inner)
 
 
@@ -154,7 +154,7 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
             stream.close()
             yield pa.RecordBatch.from_pylist([{"number": number, "file": path, "documents": len(writer.counts), "tokens": sum(writer.counts)}])
 
-    system, inner = fs.FileSystem.from_uri(folder)
+    system, inner = locate(folder)
     system.create_dir(inner, recursive=True)
     ordered = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id"))

@@ -78,7 +78,8 @@ def matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     A rule fits its host and all subdomains, where the path starts with the rule's.
     """
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    longest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1  # no rule has more labels
+    suffixes = F.transform(F.sequence(F.greatest(F.size(labels) - (longest - 1), F.lit(1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     tried = addresses.select("host", "path").distinct().select("host", "path", F.explode(F.array_distinct(suffixes)).alias("rule_host"))
     fitting = tried.join(rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict"), "rule_host").where(F.startswith("path", "rule_path"))
     rule = F.concat("rule_host", "rule_path")

@@ -46,3 +46,21 @@ def test_odd_rows(spark):
     found = find_secrets(docs, train_string_models(docs.limit(0))).collect()
     assert [(r.doc_id, [f"{s.kind}:{s.start}:{s.end}" for s in r.spans]) for r in found] == [(i, literal_spans(t or "")) for i, t in rows]
     assert find_secrets(docs.limit(0), train_string_models(docs)).count() == 0
+
+
+def test_long_lists_take_time_in_proportion():
+    import time
+
+    import numpy as np
+    from lakeload.llm.secrets import known_secrets, secret_spans
+
+    ratios = np.ones((200, 200))
+    rng = random.Random(8)
+    part = lambda: rng.choice([f"{rng.getrandbits(160):040x}", "token=" + "Ab9_" * 8, "x" * 30, "AKIA" + "Z9" * 12, "password: " + "f0" * 20]) + rng.choice([" ", "", "="])
+    text = "".join(part() for _ in range(300))
+    known = known_secrets(text)
+    runs = [("random", m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9+/_=-]{20,}", text) if not any(s < m.end() and m.start() < e for _, s, e in known)]
+    assert [s for s in secret_spans(text, ratios) if s[0] == "random"] == runs and runs
+    begin = time.perf_counter()
+    assert len(secret_spans("\n".join(f"{rng.getrandbits(256):064x}" for _ in range(100_000)), ratios)) == 100_000
+    assert time.perf_counter() - begin < 30

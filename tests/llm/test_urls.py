@@ -65,3 +65,12 @@ def test_relative_links_and_home_pages(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: (r.path, r.verdict) for r in judge_urls(table, page_links(table), rules(spark)).collect()}
     assert found == {1: ("/d/1", "block"), 2: ("/d/next.html", "block"), 3: ("", "block"), 4: ("", "allow")}
+
+
+def test_hosts_of_any_length(spark):
+    long = "a." * 50_000
+    pages = spark.createDataFrame([(1, f"http://{long}example.com/en/x"), (2, f"http://{long}www.example.com/en/x"), (3, f"http://{long}org/")], "page_id long, url string")
+    links = spark.createDataFrame([], "source string, target string")
+    assert {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, links, rules(spark)).collect()} == {
+        1: ("example.com/en/", "block"), 2: ("www.example.com/en/", "allow"), 3: (None, "allow")}
+    assert judge_urls(pages, links, rules(spark).limit(0)).where("rule IS NOT NULL").isEmpty()
