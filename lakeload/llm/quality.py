@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.stored import stored, table
+from lakeload.llm.stored import small, stored, table
 
 SPACE = r" \x09-\x0D"
 MIN_WORDS = 50
@@ -130,9 +130,9 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         *((spread[i] * spread[i] if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}") for i, j in _PAIRS))), "quality-estimates")
     sizes = estimate.select("peers", "documents")
     for _ in range(STEPS):
-        near = rows.join(estimate.drop("typical_words", "typical_lines"), "peers").select(*rows.columns, _distance().alias("distance"))
+        near = rows.join(small(estimate.drop("typical_words", "typical_lines")), "peers").select(*rows.columns, _distance().alias("distance"))
         reach = stored(near.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("reach")), "quality-reach")
-        core = near.join(reach, "peers").where("distance <= reach").groupBy("peers").agg(
+        core = near.join(small(reach), "peers").where("distance <= reach").groupBy("peers").agg(
             *_typical(), *(F.avg(x).alias(f"mean_{x}") for x in FEATURES),
             *((F.covar_pop(FEATURES[i], FEATURES[j]) * CORRECTION).alias(f"cov_{i}_{j}") for i, j in _PAIRS))
         estimate = stored(_with_root(core.join(sizes, "peers")), "quality-estimates")
@@ -171,7 +171,7 @@ def statistic_vectors(stats: DataFrame) -> DataFrame:
         *(F.percentile_approx(c, 0.5).alias(f"typical_{n}") for n, c in (("words", "n_words"), ("lines", "n_lines"), ("length", "length")))), "quality-typical")
     words = F.greatest(F.col("n_words"), F.lit(1))
     sure = F.least(F.lit(1.0), F.sqrt(words / F.col("typical_words")))
-    return rows.join(typical, "language", "left").select(
+    return rows.join(small(typical), "language", "left").select(
         *rows.columns, "typical_words", "typical_lines", (sure * (F.col("length") - F.col("typical_length"))).alias("word_length"),
         (sure * F.log1p(F.col("n_symbols") / words)).alias("symbols"), (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))).alias("repeated_lines"),
         (sure * F.col("n_repeat_words") / words).alias("repeated_words"))
@@ -190,7 +190,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sound = rows.where("NOT base_failed").select(F.explode(F.array_distinct(F.array("group", "language"))).alias("peers"), *FEATURES, "typical_words", "typical_lines")
     groups = rows.select("group", "language").distinct()
     blended = stored(_blended(groups, robust_estimates(sound)), "quality-estimates").drop("typical_words", "typical_lines")
-    judged = rows.join(blended, "group", "left").withColumn("distance", _distance())
+    judged = rows.join(small(blended), "group", "left").withColumn("distance", _distance())
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
                          (~F.col("base_failed") & F.coalesce(F.col("distance") <= F.col("cutoff"), F.lit(True))).alias("kept"))
 
