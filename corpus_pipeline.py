@@ -35,13 +35,14 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with a mask in place of every secret and ``n_chars`` counted anew."""
+    """All documents, with a mask in place of every secret and ``n_chars`` counted anew. Null and empty
+    texts stay as they are."""
     masked = mask_secrets(docs, train_string_models(training_documents(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens as pieces of training sequences."""
+    """The documents' tokens as pieces of training sequences. A null or empty text is its end token alone."""
     return pack(docs)
 
 
