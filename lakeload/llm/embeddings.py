@@ -179,7 +179,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     compared = pairs.select("a", "b").join(content("a"), "a").join(content("b"), "b").select("tile_a", "tile_b")
     links = stored(compared.mapInArrow(run, "point long, links long, root long"), "embedding-links")
-    parts = connected_components(links, "point", "root").withColumnRenamed("node", "point")
+    first = named.groupBy("id").agg(F.min("point").alias("root"), F.max("point").alias("last")).where("root <> last")
+    same_id = named.join(first, "id").select("point", "root").distinct()
+    parts = connected_components(links.select("point", "root").union(same_id), "point", "root").withColumnRenamed("node", "point")
     counts = links.groupBy("point").agg(F.sum("links").alias("links"))
     linked = named.join(counts, "point", "left").join(parts, "point", "left").select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "point").alias("component_id"))
