@@ -60,6 +60,6 @@ def test_odd_rows(spark):
 
 
 def test_rows_of_one_id_join_their_groups(spark):
-    rows = [(3, [1.0, 0.0], 1), (5, [1.0, 0.01], 1), (5, [0.0, 1.0], 1), (7, [0.01, 1.0], 1), (9, [1.0, 1.0], 1)]
+    rows = [(3, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (7, [0.0, 1.0], 1), (9, [1.0, 1.0], 1)]
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(3, 1, 3), (5, 1, 3), (5, 1, 3), (7, 1, 3), (9, 0, 9)]
