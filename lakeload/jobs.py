@@ -403,13 +403,16 @@ def export_star_to_database(spark: SparkSession, tables_dir: str, url: str | Non
 # ---------------------------------------------------------------- upkeep of the served tables
 
 
-def load_one_object(spark: SparkSession, tables_dir: str, object_key: str | None = None) -> DataFrame:
-    """Load one staged hires object, the newest by default, into the tables already served."""
+def load_one_object(spark: SparkSession, tables_dir: str, object_key: str | None = None, served: str | None = None) -> DataFrame:
+    """Load one staged hires object, the newest by default, into the tables already served.
+
+    ``served`` is the folder of the hires table to append to. Without one, the given tables stay as
+    they are and the new rows go into the run's own folder."""
     staged = _staged(spark, tables_dir)
     key = object_key or staged.select(F.max("object_key")).first()[0]
     hires, departments, jobs = _star(spark, tables_dir)
     judged = upkeep.judge_object(staged.where(F.col("object_key") == key), hires, departments, jobs)
-    return upkeep.load_object(spark, judged, new_run_dir(spark, "load_one_object"))
+    return upkeep.load_object(spark, judged, new_run_dir(spark, "load_one_object"), served)
 
 
 def merge_duplicate_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:

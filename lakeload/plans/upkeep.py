@@ -47,12 +47,12 @@ def judge_object(rows: DataFrame, loaded: DataFrame, departments: DataFrame, job
         (F.length("name") > HIRED_EMPLOYEES.max_text_length, "name_too_long")).alias("reasons"))
 
 
-def load_object(spark: SparkSession, judged: DataFrame, root: str) -> DataFrame:
-    """Write judged hires once; append the sound ones to ``<root>/hired_employees`` and the others,
-    with their reasons, to ``<root>/quarantine``."""
+def load_object(spark: SparkSession, judged: DataFrame, root: str, served: str | None = None) -> DataFrame:
+    """Write judged hires once; append the sound ones to the table in the folder ``served``, by default
+    ``<root>/hired_employees``, and the others, with their reasons, to ``<root>/quarantine``."""
     judged.write.parquet(f"{root}/judged")
     written = spark.read.schema(judged.schema).parquet(f"{root}/judged")
-    written.where(F.size("reasons") == 0).select(*HIRE_VALUES).write.mode("append").parquet(f"{root}/hired_employees")
+    written.where(F.size("reasons") == 0).select(*HIRE_VALUES).write.mode("append").parquet(served or f"{root}/hired_employees")
     written.where(F.size("reasons") > 0).write.mode("append").parquet(f"{root}/quarantine")
     return written
 

@@ -24,11 +24,11 @@ def test_one_object_is_judged_and_loads_once(spark):
     loaded = spark.createDataFrame([rows[0], (2, "name", AT, 1, 1)], HIRE)
     judge = lambda loaded: upkeep.judge_object(staged, loaded, keys(spark, 1), keys(spark, 1))
     root = new_run_dir(spark, "test-object")
-    found = {(r.id, r["name"][:10]): r.reasons for r in upkeep.load_object(spark, judge(loaded), root).collect()}
+    found = {(r.id, r["name"][:10]): r.reasons for r in upkeep.load_object(spark, judge(loaded), root, f"{root}/served").collect()}
     assert found == {(2, "other name"): ["id_loaded"], (3, "new"): [], (4, "a"): ["id_in_batch"],
                      (4, "b"): ["id_in_batch", "department_missing", "job_missing"],
                      (None, "x" * 10): ["null_id", "name_too_long"], (None, "y"): ["null_id"]}
-    again = judge(loaded.union(spark.read.parquet(f"{root}/hired_employees"))).collect()
+    again = judge(loaded.union(spark.read.parquet(f"{root}/served"))).collect()
     assert len(again) == 5 and all(r.reasons for r in again)
     assert spark.read.parquet(f"{root}/quarantine").count() == 5
 
