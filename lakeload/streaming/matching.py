@@ -61,7 +61,6 @@ def close_streams(spark: SparkSession, staged: dict[str, DataFrame], events: Dat
     quiet = objects.join(pairs.select("object_key"), "object_key", "left_anti")
     told = notices(events).dropDuplicates(["event_id"])
     unheard = told.join(pairs.select("event_id"), "event_id", "left_anti")
-    nothing = F.lit(None)
-    return (matched_objects(spark, root)
-            .unionByName(quiet.select("object_key", F.lit("not_notified").alias("status"), "staged_at", nothing.cast("long").alias("event_id"), nothing.cast("timestamp").alias("notified_at")))
-            .unionByName(unheard.select(F.col("notice_key").alias("object_key"), F.lit("not_staged").alias("status"), nothing.cast("timestamp").alias("staged_at"), "event_id", "notified_at")))
+    quiet = quiet.withColumn("status", F.lit("not_notified"))
+    unheard = unheard.withColumnRenamed("notice_key", "object_key").withColumn("status", F.lit("not_staged"))
+    return matched_objects(spark, root).unionByName(quiet.unionByName(unheard, allowMissingColumns=True))

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from lakeload.plans import large_files
-from lakeload.plans.large_files import archive_files, list_files, load_csv_files
+from lakeload.plans.large_files import list_files, load_csv_files
 from lakeload.plans.loads import quarantined
 from lakeload.plans.store import LoadStore
 from lakeload.sources.csvrecords import write_records
