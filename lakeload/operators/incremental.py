@@ -50,16 +50,21 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
     earlier pending batch, or 'seen' for a tuple already in the committed state) and ``reasons``
     (array, empty unless quarantined).
 
-    Shuffles: one to group rows into distinct tuples (with map-side partial aggregation) and one
-    to partition them by key, which the join with the state's (key, fingerprint) pairs and both
-    key windows reuse; only the state's two narrow columns are shuffled to meet them, or
-    broadcast when Spark measures them small.
+    Shuffles: one of the pending rows by key, without fingerprints, which the grouping into distinct
+    tuples, the join with the state's (key, fingerprint) pairs and both key windows use; only the
+    state's two narrow columns are shuffled to meet them, or broadcast when Spark measures them
+    small, as it does parents.
     """
     key = spec.key
     vals = spec.columns
-    cand = (pending.withColumn("md5", json_fingerprint(vals))
-            .groupBy("object_key", "ingestion_datetime", "md5", *vals)
+    # One exchange serves the grouping, the state join and both key windows: rows are partitioned by
+    # ``_pk``, the key, or for a NULL key a hash of (tuple, batch), so NULL keys are refused in
+    # the same pass without piling up in one partition.
+    cand = (pending.withColumn("_pk", F.coalesce(F.col(key), F.xxhash64(*vals, "object_key")))
+            .repartition("_pk")
+            .groupBy("_pk", "object_key", "ingestion_datetime", *vals)
             .agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("md5", json_fingerprint(vals))
             .withColumn("_b", batch_order()))
     # row checks that do not depend on other rows
     cand = cand.withColumn("_too_long", F.coalesce(F.char_length(spec.text_column) > spec.max_text_length,
@@ -82,15 +87,10 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
         pairs = list(extra) + fk_flags + [("name_too_long", F.col("_too_long"))]
         return F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in pairs]))
 
-    # One exchange serves the state join and both key windows: candidates are partitioned by
-    # ``_pk``, the key, or for a NULL key a hash of (tuple, batch), so NULL keys are refused in
-    # the same pass without piling up in one partition. Loaded keys are unique in the state, so
-    # one join by key tells both whether the key is loaded and whether this tuple is the loaded
-    # one (already seen, not a candidate).
+    # Loaded keys are unique in the state, so one join by key tells both whether the key is loaded
+    # and whether this tuple is the loaded one (already seen, not a candidate).
     null_key = F.col(key).isNull()
-    keyed = (cand.withColumn("_nk", null_key)
-             .withColumn("_pk", F.coalesce(F.col(key), F.xxhash64("md5", "object_key")))
-             .repartition("_pk"))
+    keyed = cand.withColumn("_nk", null_key)
     if state is not None:
         loaded = state.select(F.col(key).alias("_spk"), F.col("md5").alias("_smd5"))
         keyed = keyed.join(loaded, (keyed["_pk"] == loaded["_spk"]) & ~keyed["_nk"], "left").drop("_spk")

@@ -226,3 +226,9 @@ def test_a_stopped_load_lists_only_the_batches_that_it_loads(spark):
     batches = spark.createDataFrame([(f"b{i}", datetime(2021, 1, 9 - i)) for i in range(8)], "object_key string, ingestion_datetime timestamp_ntz")
     assert loads._chunks(batches, 2, 1) == [["b7", "b6"]]
     assert loads._chunks(batches, 3, None) == [["b7", "b6", "b5"], ["b4", "b3", "b2"], ["b1", "b0"]]
+
+
+def test_pending_rows_are_shuffled_once(spark, sf001):
+    from lakeload.operators.incremental import judge
+    judged = judge(jobs._staged(spark, sf001), HIRED_EMPLOYEES, None, [])
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
