@@ -22,13 +22,22 @@ def _source_name(file_id) -> F.Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(12)), F.lit("0"))
 
 
+def one_file_each(rows: DataFrame) -> DataFrame:
+    """``rows`` with every batch in one task, and the batches spread over all cores.
+
+    Batches are many and small, so opening their files takes longer than writing the rows; partitions
+    merged by size would leave that to a few tasks. An upload fits in a table cell, so it fits in a task."""
+    spark = rows.sparkSession
+    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism), "batch")
+
+
 def stage_good_files(lines: DataFrame, verdicts: DataFrame, received: DataFrame, root: str) -> None:
     """Write the rows of every good file as a batch of its table, stamped with when it was received."""
     for table in SPECS:
         rows = (fs.good_rows(lines, verdicts, FILE_IDS, table).join(received, "file_id")
                 .withColumn("ingestion_datetime", fs.utc_wall_clock(F.col("received_at")))
                 .withColumn("batch", fs.staged_batch_name(table, F.col("received_at"), _source_name(F.col("file_id")))))
-        fs.write_staged(rows, table, root, ["file_id", "line_no"])
+        fs.write_staged(one_file_each(rows), table, root, ["file_id", "line_no"])
 
 
 def ingest_files(spark: SparkSession, files: DataFrame, root: str,
@@ -71,10 +80,17 @@ def staged_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+def _request_parts(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
+    """All parts of the requests, taken apart once and read back by every later step."""
+    parts = uploads.all_parts(requests)
+    parts.write.mode("overwrite").parquet(f"{root}/_work/parts")
+    return spark.read.schema(parts.schema).parquet(f"{root}/_work/parts")
+
+
 def archive_request_parts(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
     """Archive every file part of readable requests (content type, boundary and base64 in order),
     bytes and content type unchanged, and read the archive back. Nothing is parsed."""
-    named = fs.classify(uploads.all_parts(requests).filter(F.col("filename").isNotNull()))
+    named = fs.classify(_request_parts(spark, requests, root).filter(F.col("filename").isNotNull()))
     parts = fs.archive_keys(named, uploads.PART_IDS)
     parts.write.mode("overwrite").partitionBy("table_name").parquet(f"{root}/archive")
     return spark.read.schema(parts.schema).parquet(f"{root}/archive")
@@ -84,25 +100,24 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, root: str) -> Data
     """Archive the file parts of readable requests, then validate the requests, stage the file parts of accepted requests, and return one row
     per request: request_id, status, reason, files_staged, rows_staged."""
     parts = archive_request_parts(spark, requests, root)
-    uploads.validate(requests).write.mode("overwrite").parquet(f"{root}/_work/verdict")
-    verdict = spark.read.parquet(f"{root}/_work/verdict")
-    accepted = parts.join(verdict.filter(F.col("status") == 200).select("request_id"), "request_id", "left_semi")
-    ids = ["request_id", "part_no"]
-    fs.parsed_lines(accepted, ids).write.mode("overwrite").parquet(f"{root}/_work/lines")
+    # parse once: the parsed lines feed the requests' verdicts, three staged writes and their counts
+    ids = uploads.PART_IDS
+    fs.parsed_lines(parts, ids).write.mode("overwrite").parquet(f"{root}/_work/lines")
     lines = spark.read.parquet(f"{root}/_work/lines")
-    verdicts = fs.file_verdicts(accepted, lines, ids)
-    meta = accepted.select(*ids, "received_at")
+    verdicts = fs.file_verdicts(parts, lines, ids)
+    uploads.validate(requests, spark.read.parquet(f"{root}/_work/parts"), verdicts).write.mode("overwrite").parquet(f"{root}/_work/verdict")
+    verdict = spark.read.parquet(f"{root}/_work/verdict")
+    accepted = verdict.filter(F.col("status") == 200).select("request_id")
+    meta = parts.select(*ids, "received_at").join(accepted, "request_id", "left_semi")
+    staged = None
     for table in SPECS:
         source = F.concat(F.lit("r"), F.col("request_id").cast("string"), F.lit("p"), F.col("part_no").cast("string"))
         rows = (fs.good_rows(lines, verdicts, ids, table).join(meta, ids)
                 .withColumn("ingestion_datetime", fs.utc_wall_clock(F.col("received_at")))
                 .withColumn("batch", fs.staged_batch_name(table, F.col("received_at"), source)))
-        fs.write_staged(rows, table, root, ["request_id", "part_no", "line_no"])
-    staged = None
-    for table in SPECS:
-        part = (fs.read_staged_batches(spark, root, table, "request_id bigint, part_no int, line_no bigint")
-                .groupBy("request_id").agg(F.countDistinct("staged_key").alias("files_staged"),
-                                           F.count(F.lit(1)).alias("rows_staged")))
+        fs.write_staged(one_file_each(rows), table, root, ["request_id", "part_no", "line_no"])
+        # counted from the rows themselves: opening every small batch again would take longer than writing it
+        part = rows.groupBy("request_id").agg(F.countDistinct("batch").alias("files_staged"), F.count(F.lit(1)).alias("rows_staged"))
         staged = part if staged is None else staged.unionByName(part)
     staged = staged.groupBy("request_id").agg(F.sum("files_staged").alias("files_staged"),
                                               F.sum("rows_staged").alias("rows_staged"))

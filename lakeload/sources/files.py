@@ -133,10 +133,11 @@ def staged_batch_name(table: str, received_at: Column, source: Column) -> Column
 def write_staged(rows: DataFrame, table: str, root: str, extra: list[str]) -> None:
     """Write typed rows as one Snappy Parquet batch per source file under
     ``<root>/parquets/<table>/batch=<batch name>`` (replacing what a rerun of the same ingest
-    wrote)."""
+    wrote). Tasks put their own files in place, since one process would take long to move those of
+    many batches; readers come after the whole write."""
     spec = SPECS[table]
     (rows.select(*spec.columns, "ingestion_datetime", *extra, "batch")
-     .write.mode("overwrite").option("compression", "snappy").partitionBy("batch")
+     .write.mode("overwrite").option("compression", "snappy").option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("batch")
      .parquet(f"{root}/parquets/{table}"))
 
 

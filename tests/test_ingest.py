@@ -228,3 +228,13 @@ def test_csv_scan_matches_plain_python(spark, data_root):
         got_rejects = {(r["file_id"], r["line_no"]): (r["line"], r["reason"]) for r in jobs.csv_rejects(spark, tables).collect()}
         assert got_rows == want_rows
         assert got_rejects == want_rejects
+
+
+def test_each_batch_is_one_file_and_all_cores_write(spark):
+    from pyspark.sql import functions as F
+    from lakeload.plans.ingest import one_file_each
+    rows = one_file_each(spark.range(2000).select((F.col("id") % 500).cast("string").alias("batch")))
+    tasks = rows.groupBy("batch").agg(F.countDistinct(F.spark_partition_id())).collect()
+    assert {n for _, n in tasks} == {1}
+    used = rows.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert used > spark.sparkContext.defaultParallelism
