@@ -74,14 +74,22 @@ def test_words_outside_the_vocabulary_have_their_own_probability(spark):
     assert found[tests[0]] > found[tests[1]] + 1
 
 
-def test_units_spell_every_word():
-    pieces = language_model.learn_pieces([b"singing", b"ringing", b"king"] * 5)
+def test_units_spell_every_word(spark):
+    pieces = language_model.learn_pieces(spark.createDataFrame([(w,) for w in [b"singing", b"ringing", b"king"] * 5], "word binary"))
     units = language_model.Units([b"the"], pieces)
     assert len(pieces) <= language_model.PIECES and len(units[b"the"]) == 1
     for w in (b"bringing", "日本語".encode(), b"\xff\x00", b"x" * 500):
         assert b"".join(pieces[u - 2] for u in units[w]) == w + b" "
 
 
+def test_pieces_are_learned_from_all_words(spark):
+    # 60,000 words, and a few long ones that alone hold one sequence
+    words = spark.range(60_000).select(F.col("id").cast("string").alias("word")).union(
+        spark.range(6000).select(F.concat(F.lit("vwxy" * 12), F.col("id").cast("string")).alias("word")))
+    pieces = language_model.learn_pieces(words.select(F.col("word").cast("binary")))
+    assert b"vwxy" in pieces and len(set(pieces)) == len(pieces) <= language_model.PIECES
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (2, "a B a"), (None, "b"), (9, "new words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 AS score")
