@@ -234,7 +234,6 @@ def test_each_batch_is_one_file_and_all_cores_write(spark):
     from pyspark.sql import functions as F
     from lakeload.plans.ingest import one_file_each
     rows = one_file_each(spark.range(2000).select((F.col("id") % 500).cast("string").alias("batch")))
-    tasks = rows.groupBy("batch").agg(F.countDistinct(F.spark_partition_id())).collect()
-    assert {n for _, n in tasks} == {1}
-    used = rows.select(F.spark_partition_id().alias("task")).distinct().count()
-    assert used > spark.sparkContext.defaultParallelism
+    found = {tuple(r) for r in rows.select("batch", F.spark_partition_id()).collect()}
+    assert len(found) == 500  # one task for each batch
+    assert len({task for _, task in found}) > spark.sparkContext.defaultParallelism
