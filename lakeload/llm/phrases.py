@@ -27,14 +27,16 @@ CONTAINED = 50
 GROUPS = 64
 
 #: Text bytes for each part of the hash range, so that a part's summary fits in one task.
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 #: Bits that tell the second pass which n-grams kept a counter, shared evenly by the parts. The set
 #: is sent to every task and never grows beyond this; a fuller one only lets more n-grams be counted.
 FILTER_BITS = 1 << 29
-PART_BITS = 1 << 24
+PART_BITS = 1 << 22
 #: Texts are taken apart in slices of about this size, n-grams summed up in tasks to this number.
 SLICE_BYTES = 4 << 20
-WAITING = 4 << 20
+WAITING = 2 << 20
+#: Rows that a task hands back at once; Spark holds each such batch outside its heap.
+ROWS = 1 << 16
 
 _WORD, _SPACE, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -135,19 +137,43 @@ def _part_of(h: np.ndarray, parts: int) -> np.ndarray:
     return (h >> _HALF) * np.uint64(parts) >> _HALF
 
 
+def _summed(found: list[np.ndarray], parts: int, min_count: int) -> pa.RecordBatch:
+    """Hashes with their number, sorted by part; more than the wanted count tells no more.
+
+    Empties ``found`` and sorts in place, since many tasks do this at once on one machine."""
+    hashes = np.concatenate(found)
+    found.clear()
+    hashes.sort()
+    part = _part_of(hashes, parts).astype(np.int32)
+    borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    rows = []
+    for a, b in zip(borders, borders[1:]):
+        new = np.flatnonzero(np.diff(hashes[a:b], prepend=~hashes[a:a + 1]))
+        counts = np.minimum(np.diff(new, append=b - a), min_count).astype(np.min_scalar_type(min_count))
+        rows.append((int(part[a]), (hashes[a:b][new] & _LOW).astype(np.uint32).tobytes(), counts.tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
+
+
+def _merged(part: pa.Table, bits: int, min_count: int) -> pa.Table:
+    """The bits of one part, from what all tasks summed up of it."""
+    keys = [np.frombuffer(x.as_buffer(), np.uint32) for x in part["keys"]]
+    counts = [np.frombuffer(x.as_buffer(), np.min_scalar_type(min_count)) for x in part["counts"]]
+    summary = Summary(sum(int(c.sum(dtype=np.int64)) for c in counts) // min_count + 1)
+    begin = size = 0
+    for k, more in enumerate(keys, 1):
+        size += len(more)
+        if size >= summary.limit or k == len(keys):
+            summary.add(np.concatenate(keys[begin:k]), np.concatenate(counts[begin:k]).astype(np.int64))
+            begin, size = k, 0
+    kept = np.zeros(bits, bool)
+    kept[_place(summary.frequent(min_count), bits)] = True
+    return pa.table({"part": part["part"][:1], "kept": pa.array([np.packbits(kept).tobytes()], pa.binary())})
+
+
 def _frequent_hashes(texts: DataFrame, parts: int, max_words: int, min_count: int) -> np.ndarray:
     """First pass: the filter of n-grams that may occur ``min_count`` times, a bit for each place."""
     bits = min(PART_BITS, FILTER_BITS // parts) // 8 * 8
 
-    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
-        """Hashes with their number, sorted by part; more than the wanted count tells no more."""
-        hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-        part = _part_of(hashes, parts)
-        borders = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]]).astype(int)
-        keys = (hashes & _LOW).astype(np.uint32)
-        rows = [(int(part[a]), keys[a:b].tobytes(), np.minimum(counts[a:b], min_count).astype(np.uint32).tobytes()) for a, b in zip(borders, borders[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
-
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, waiting = [], 0
         for batch in batches:
@@ -156,26 +182,13 @@ def _frequent_hashes(texts: DataFrame, parts: int, max_words: int, min_count: in
                     found.append(words.hashes(lang, size, words.places(size)))
                     waiting += len(found[-1])
                 if waiting > WAITING:
-                    yield summed(found)
-                    found, waiting = [], 0
+                    yield _summed(found, parts, min_count)
+                    waiting = 0
         if waiting:
-            yield summed(found)
-
-    def merge(part: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint32) for x in part["keys"].to_pylist()]
-        counts = [np.frombuffer(x, np.uint32) for x in part["counts"].to_pylist()]
-        summary = Summary(sum(int(c.sum(dtype=np.int64)) for c in counts) // min_count + 1)
-        begin = size = 0
-        for k, more in enumerate(keys, 1):
-            size += len(more)
-            if size >= summary.limit or k == len(keys):
-                summary.add(np.concatenate(keys[begin:k]), np.concatenate(counts[begin:k]).astype(np.int64))
-                begin, size = k, 0
-        kept = np.zeros(bits, bool)
-        kept[_place(summary.frequent(min_count), bits)] = True
-        return pa.table({"part": part["part"][:1], "kept": pa.array([np.packbits(kept).tobytes()], pa.binary())})
-
-    found = texts.mapInArrow(summarize, "part int, keys binary, counts binary").groupBy("part").applyInArrow(merge, "part int, kept binary")
+            yield _summed(found, parts, min_count)
+
+    found = texts.mapInArrow(summarize, "part int, keys binary, counts binary").groupBy("part").applyInArrow(
+        lambda part: _merged(part, bits, min_count), "part int, kept binary")
     filter_ = np.zeros((parts, bits // 8), np.uint8)
     for row in found.collect():  # no more than FILTER_BITS in all
         filter_[row.part] = np.frombuffer(row.kept, np.uint8)
@@ -200,26 +213,27 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     parts = size // PART_BYTES + 1
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_hashes(texts, parts, max_words, min_count))
 
-    def counted(lang: str, words: _Words, size: int, places: np.ndarray) -> pa.RecordBatch:
+    def counted(lang: str, words: _Words, size: int, places: np.ndarray) -> Iterator[pa.RecordBatch]:
         columns = {str(k): words.ids[places + k] for k in range(size)}
         found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
         phrase = pc.binary_join_element_wise(*(words.forms.take(found[str(k)].combine_chunks()) for k in range(size)), pa.scalar(" ", pa.large_string()))
-        return pa.RecordBatch.from_arrays(
+        rows = pa.RecordBatch.from_arrays(
             [pa.array([lang]).take(pa.array(np.zeros(len(found), np.int32))), pa.array(np.full(len(found), size, np.int32)),
              phrase.cast(pa.string()), found["count_all"].combine_chunks()], ["lang", "size", "phrase", "times"])
+        return (rows.slice(at, ROWS) for at in range(0, len(rows), ROWS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = frequent.value
         bits = kept.shape[1] * 8
         for batch in batches:
             for lang, words in _slices(batch):
-                yield counted(lang, words, 1, words.places(1))
+                yield from counted(lang, words, 1, words.places(1))
                 for size in range(2, max_words + 1):
                     places = words.places(size)
                     h = words.hashes(lang, size, places)
                     bit = _place(h & _LOW, bits)
                     hit = kept[_part_of(h, len(kept)).astype(np.int64), bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1
-                    yield counted(lang, words, size, places[hit == 1])
+                    yield from counted(lang, words, size, places[hit == 1])
 
     counts = texts.mapInArrow(count, "lang string, size int, phrase string, times long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("times").alias("times")).where((F.col("size") == 1) | (F.col("times") >= min_count))

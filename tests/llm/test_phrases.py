@@ -1,9 +1,11 @@
 """Phrases against plain counting in Python."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeload.llm import phrases
@@ -83,3 +85,21 @@ def test_summary_keeps_every_frequent_key():
         assert len(summary.keys) <= summary.limit
     frequent = summary.frequent(10)
     assert set(range(50)) <= set(frequent.tolist()) and summary.lost > 0 and len(frequent) < len(keys) / 10
+
+
+def test_summing_up_takes_little_memory():
+    rng = np.random.default_rng(8)
+    hashes = lambda n: rng.integers(0, 1 << 64, n, dtype=np.uint64)
+    found = [hashes(phrases.WAITING // 4) for _ in range(4)]
+    tracemalloc.start()
+    try:
+        phrases._summed(found, 20, 10)
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+        # a part's n-grams: one of each size for every three bytes of text
+        part = pa.Table.from_batches([phrases._summed([hashes(phrases.PART_BYTES // 15)], 1, 10) for _ in range(10)])
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        phrases._merged(part, phrases.PART_BITS, 10)
+        assert tracemalloc.get_traced_memory()[1] - before < 64 << 20
+    finally:
+        tracemalloc.stop()
