@@ -64,8 +64,7 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
             .repartition("_pk")
             .groupBy("_pk", "object_key", "ingestion_datetime", *vals)
             .agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("md5", json_fingerprint(vals))
-            .withColumn("_b", batch_order()))
+            .withColumn("md5", json_fingerprint(vals)))
     # row checks that do not depend on other rows
     cand = cand.withColumn("_too_long", F.coalesce(F.char_length(spec.text_column) > spec.max_text_length,
                                                    F.lit(False)))
@@ -104,6 +103,8 @@ def judge(pending: DataFrame, spec: TableSpec, state: DataFrame | None,
     w_k = Window.partitionBy("_pk", "_nk")
     # tuples already in the state are not candidates
     keyed = keyed.withColumn("_n", F.count_if(~F.col("_seen")).over(w_kb))
+    # rows are sorted for the first window only, so what later ones need besides is added after it
+    keyed = keyed.withColumn("_b", batch_order())
     qualifies = ~null_key & ~F.col("_seen") & (F.col("_n") == 1) & row_ok & ~F.col("_in_state")
     keyed = keyed.withColumn("_ins_b", F.min(F.when(qualifies, F.col("_b"))).over(w_k))
     keyed = keyed.withColumn("_ins_md5", F.max(F.when(F.col("_b") == F.col("_ins_b"), F.col("md5"))).over(w_k))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.config import path_exists
-from lakeload.plans.loads import LoadOptions, StarStores, load_star
+from lakeload.plans.loads import LoadOptions, StarStores, load_star, served_rows
 from lakeload.plans.store import LoadStore
 from lakeload.specs import SPECS
 
@@ -64,8 +64,7 @@ class ServedTables:
             shown, hidden = f"{folder}/{row.commit}", f"{folder}/_{row.commit}"
             if path_exists(self.spark, shown):
                 continue
-            columns = SPECS[name].columns
-            self.spark.read.parquet(f"{store.live_root()}/serving/commit={row.commit}").select(columns).write.mode("overwrite").parquet(hidden)
+            served_rows(store, SPECS[name], row.commit).write.mode("overwrite").option("compression", "zstd").parquet(hidden)
             source = hadoop.Path(hidden)
             if not source.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).rename(source, hadoop.Path(shown)):
                 raise OSError(f"could not show {shown}")

@@ -16,7 +16,7 @@ from lakeload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 def serving_table(stores: StarStores, name: str) -> DataFrame:
     store, spec = {"departments": (stores.departments, DEPARTMENTS), "jobs": (stores.jobs, JOBS),
                    "hired_employees": (stores.hires, HIRED_EMPLOYEES)}[name]
-    return store.read_part("serving", T.StructType(spec.schema.fields))
+    return store.read_part("state", T.StructType(spec.schema.fields))
 
 
 def register_serving_views(spark: SparkSession, stores: StarStores, prefix: str = "") -> list[str]:

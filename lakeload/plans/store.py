@@ -4,7 +4,7 @@ Layout under a store root (one per table)::
 
     _generations/            append-only log; the newest generation is the live one
     <gen>/_commits/          append-only commit log: one row per committed batch
-    <gen>/<part>/commit=<c>/ data written by commit <c>: state, serving, quarantine, ...
+    <gen>/<part>/commit=<c>/ data written by commit <c>: judged, state, metrics, ...
 
 A commit writes all its data parts first and its commit-log rows last. Readers only see parts
 whose commit id is in the log, so the output of an interrupted commit is never read: a restart
@@ -82,7 +82,8 @@ class LoadStore:
         return path_exists(self.spark, f"{self.live_root()}/_commits")
 
     def write_part(self, part: str, commit: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.live_root()}/{part}/commit={commit}")
+        # fingerprints are hex text, which the default codec leaves at twice its size
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.live_root()}/{part}/commit={commit}")
 
     def commit(self, commit: str, batches: DataFrame) -> None:
         """Mark ``batches`` (object_key, ingestion_datetime) committed by ``commit``."""

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakeload import jobs
@@ -232,3 +233,12 @@ def test_pending_rows_are_shuffled_once(spark, sf001):
     from lakeload.operators.incremental import judge
     judged = judge(jobs._staged(spark, sf001), HIRED_EMPLOYEES, None, [])
     assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_a_load_writes_each_row_once_and_inserted_ones_twice(spark, data_root, tmp_path):
+    staged = read_staged(spark, str(data_root / "odd"), "hired_employees")
+    store = loads.load_table(spark, LoadStore(spark, str(tmp_path)), staged, HIRED_EMPLOYEES)
+    candidates = staged.distinct().count()
+    inserted, batches = loads.inserted_rows(store, HIRED_EMPLOYEES).count(), staged.select("object_key").distinct().count()
+    assert inserted and loads.quarantined(store, HIRED_EMPLOYEES).count()
+    assert sum(pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet")) == candidates + inserted + 2 * batches  # metrics and commits
