@@ -235,10 +235,13 @@ def test_pending_rows_are_shuffled_once(spark, sf001):
     assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
-def test_a_load_writes_each_row_once_and_inserted_ones_twice(spark, data_root, tmp_path):
-    staged = read_staged(spark, str(data_root / "odd"), "hired_employees")
+def test_a_load_writes_each_row_once_and_inserted_ones_twice(spark, tmp_path):
+    rows = [(1, "Ann", "b1"), (1, "Ann", "b1"), (2, "Bo", "b1"), (None, "Cy", "b1"), (1, "Ann", "b2"), (2, "Di", "b2"), (3, "Ed", "b2")]
+    staged = spark.createDataFrame(rows, "id long, name string, object_key string").selectExpr(
+        "id", "name", "TIMESTAMP_NTZ '2021-05-01 10:00:00' AS datetime", "1L AS department_id", "1L AS job_id",
+        "TIMESTAMP_NTZ '2022-01-01 00:00:00' AS ingestion_datetime", "object_key")
     store = loads.load_table(spark, LoadStore(spark, str(tmp_path)), staged, HIRED_EMPLOYEES)
     candidates = staged.distinct().count()
     inserted, batches = loads.inserted_rows(store, HIRED_EMPLOYEES).count(), staged.select("object_key").distinct().count()
-    assert inserted and loads.quarantined(store, HIRED_EMPLOYEES).count()
+    assert inserted == 3 and {r.name for r in loads.quarantined(store, HIRED_EMPLOYEES).collect()} == {"Cy", "Di"}
     assert sum(pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet")) == candidates + inserted + 2 * batches  # metrics and commits
