@@ -82,6 +82,24 @@ def test_units_spell_every_word(spark):
         assert b"".join(pieces[u - 2] for u in units[w]) == w + b" "
 
 
+def test_many_words_are_spelled_at_once():
+    pieces = [*(bytes([b]) for b in range(256)), b"ing", b"g ", b"ing ", b"ki", b"kin", b"singing"]
+    words = [b"king", b"singings", b"", "日本語".encode(), b"\xff\x00", b"ing" * 500]
+    found = [pieces[k] for k in language_model.Speller(pieces)(words)]
+    assert found == [p for w in words for p in language_model.spell(w, frozenset(pieces))]
+
+
+def test_a_long_document_is_read_beside_others(monkeypatch):
+    rng = np.random.default_rng(3)
+    model = RecurrentModel(RecurrentModel.initial(np.ones(4096)) + rng.normal(0, 0.1, language_model._LENGTH).astype(np.float32))
+    texts = [rng.integers(0, 4096, size) for size in [6400, *[640] * 300]]
+    alone = [model.documents([t])[0] for t in texts[:3]]
+    widths, window = [], RecurrentModel.window
+    monkeypatch.setattr(RecurrentModel, "window", lambda self, state, before, *rest: widths.append(len(before)) or window(self, state, before, *rest))
+    assert model.documents(texts)[:3] == pytest.approx(alone, rel=1e-4)
+    assert np.median(widths) > 20
+
+
 def test_pieces_are_learned_from_all_words(spark):
     # 60,000 words, and a few long ones that alone hold one sequence
     words = spark.range(60_000).select(F.col("id").cast("string").alias("word")).union(
