csv_scan_hires: parse CSV lines in steps that Java can compile

Symptom: csv_scan_hires took 2,924 CPU seconds a GB over ten times the sf0.1 uploads, most of it in the stage that parses lines (22 JVM CPU seconds for 274,296 lines).
Evidence: every parsed column repeated the cutting and casting of its line, which made one generated method of 22,797 bytes. Java does not compile methods above 8,000 bytes, so each line was interpreted. Files were also cut into lines several times over.
Fix: fields, texts, values and the reason are projected one after another, departments, jobs and hires share one parse, and a file is cut into lines by one split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 657 -> 221 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 50 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3174 -> 526 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 226 -> 19 s, peak JVM execution memory of a task 276 -> 276 MB; with hot keys, at 1 GB of input CPU 628 -> 227 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -25,19 +25,14 @@ DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\
 def text_lines(df: DataFrame, content: str = "content") -> DataFrame:
     """Explode ``content`` (bytes) into ``line_no`` (1-based) and ``line``, empty lines kept.
 
-    A final empty piece after the last LF is not a line. Bytes are read as text without
+    What follows the last LF is a line only if it is not empty. Bytes are read as text without
     validation, so malformed UTF-8 never fails the job (it only yields replacement characters).
     """
-    text = F.regexp_replace(F.col(content).cast("string"), "^\ufeff", "")
-    pieces = F.split(text, "\n", -1)
-    last_empty = F.element_at(pieces, -1) == ""
-    lines = F.when(last_empty, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return (df.withColumn("_lines", lines)
-            .select("*", F.posexplode("_lines").alias("_pos", "_raw"))
-            .drop("_lines")
+    text = F.nullif(F.regexp_replace(F.col(content).cast("string"), "^\ufeff", ""), F.lit(""))
+    lines = F.split(F.regexp_replace(text, r"\r?\n?\z", ""), r"\r?\n", -1)
+    return (df.select("*", F.posexplode(lines).alias("_pos", "line"))
             .withColumn("line_no", (F.col("_pos") + 1).cast("long"))
-            .withColumn("line", F.regexp_replace("_raw", r"\r\z", ""))
-            .drop("_pos", "_raw"))
+            .select(*df.columns, "line_no", "line"))
 
 
 def _unquote(field: Column) -> Column:
@@ -47,37 +42,68 @@ def _unquote(field: Column) -> Column:
             .otherwise(field))
 
 
-def _typed_fields(schema: T.StructType, line: Column) -> tuple[Column, list[tuple[str, Column]], list[tuple[Column, str]]]:
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    count_ok = line.rlike(LINE_PATTERN) & (F.size(fields) == len(schema.fields))
-    values, checks = [], []
-    for i, f in enumerate(schema.fields):
-        raw = _unquote(F.get(fields, i))
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+
+
+def _texts(schema: T.StructType, line: Column, fields: Column, width: Column | int | None = None) -> tuple[Column, list[Column]]:
+    """Whether ``line`` has ``width`` fields (None: those of the schema), and the unquoted text of each."""
+    count_ok = line.rlike(LINE_PATTERN) & (F.size(fields) == (len(schema.fields) if width is None else width))
+    return count_ok, [_unquote(F.get(fields, i)) for i in range(len(schema.fields))]
+
+
+def _values(schema: T.StructType, texts: list[Column]) -> list[Column]:
+    """The typed value of each text; NULL if it has none."""
+    values = []
+    for f, raw in zip(schema.fields, texts):
         if isinstance(f.dataType, T.LongType):
-            parsed = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("long"))
-            checks.append((raw.isNotNull() & parsed.isNull(), "bad_integer"))
+            values.append(F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("long")))
         elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            parsed = F.when(raw.rlike(DATETIME_PATTERN), raw.try_cast("timestamp")).cast("timestamp_ntz")
-            checks.append((raw.isNotNull() & parsed.isNull(), "bad_datetime"))
+            values.append(F.when(raw.rlike(DATETIME_PATTERN), raw.try_cast("timestamp")).cast("timestamp_ntz"))
         else:
-            parsed = raw
-        values.append((f.name, F.when(count_ok, parsed)))
-    return count_ok, values, checks
+            values.append(raw)
+    return values
+
+
+def _reason(schema: T.StructType, count_ok: Column, texts: list[Column], values: list[Column]) -> Column:
+    reason = F.when(~count_ok, F.lit("field_count"))
+    for f, raw, parsed in zip(schema.fields, texts, values):
+        if not isinstance(f.dataType, T.StringType):
+            name = "bad_integer" if isinstance(f.dataType, T.LongType) else "bad_datetime"
+            reason = reason.when(raw.isNotNull() & parsed.isNull(), F.lit(name))
+    return reason
 
 
 def line_reason(schema: T.StructType, line: Column) -> Column:
     """Why ``line`` breaks the rules of ``schema``: 'field_count', or 'bad_integer' /
     'bad_datetime' for the first failing field; NULL for a good line. ``line`` may be any
     column expression, including a lambda variable of a higher-order function."""
-    count_ok, _, checks = _typed_fields(schema, line)
-    reason = F.when(~count_ok, F.lit("field_count"))
-    for bad, name in checks:
-        reason = reason.when(bad, F.lit(name))
-    return reason
+    count_ok, texts = _texts(schema, line, _fields(line))
+    return _reason(schema, count_ok, texts, _values(schema, texts))
+
 
+def parse_fields(schema: T.StructType, line: str = "line", cut: tuple[Column, list[Column]] | None = None) -> list[Column]:
+    """Typed columns of ``schema`` parsed from ``line`` plus ``reason`` (NULL for a good line).
 
-def parse_fields(schema: T.StructType, line: str = "line") -> list[Column]:
-    """Typed columns of ``schema`` parsed from ``line`` plus ``reason`` (NULL for a good line)."""
-    _, values, _ = _typed_fields(schema, F.col(line))
-    return [v.alias(n) for n, v in values] + [line_reason(schema, F.col(line)).alias("reason")]
+    ``cut`` is what ``_texts`` gives for the line, if it is at hand already."""
+    count_ok, texts = cut or _texts(schema, F.col(line), _fields(F.col(line)))
+    values = _values(schema, texts)
+    return [F.when(count_ok, v).alias(f.name) for f, v in zip(schema.fields, values)] + [_reason(schema, count_ok, texts, values).alias("reason")]
 
+
+def parse_lines(lines: DataFrame, schema: T.StructType, width: Column | None = None) -> DataFrame:
+    """``lines`` with the columns of ``parse_fields`` added, for tables of many lines.
+
+    ``width`` is the number of fields that a line must have, if some have only the schema's first ones.
+    Fields, texts, values and the reason are projected one after another. Each column would repeat
+    the steps before it otherwise, in a generated method that is too large for Java to compile.
+    """
+    names = schema.fieldNames()
+    line, count_ok, texts = F.col("line"), F.col("_count_ok"), [F.col(f"_{name}") for name in names]
+    cut = lines.withColumn("_fields", _fields(line))
+    found, raws = _texts(schema, line, F.col("_fields"), width)
+    cut = cut.withColumns({"_count_ok": found} | {f"_{name}": raw for name, raw in zip(names, raws)})
+    *values, _ = parse_fields(schema, cut=(count_ok, texts))
+    typed = cut.withColumns(dict(zip(names, values)))
+    reason = _reason(schema, count_ok, texts, [F.col(name) for name in names])
+    return typed.withColumn("reason", reason).drop("_fields", "_count_ok", *(f"_{name}" for name in names))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.csvtext import parse_fields, text_lines
+from lakeload.functions.csvtext import parse_lines, text_lines
 from lakeload.specs import SPECS, UNKNOWN_TABLE
 
 STAMP = "yyyy-MM-dd_HH-mm-ss"
@@ -39,26 +39,16 @@ def parsed_lines(files: DataFrame, id_cols: list[str]) -> DataFrame:
     """Every non-empty line of routed files, parsed against its table's schema.
 
     Returns ``id_cols``, table_name, line_no, line, the union of the tables' typed columns
-    (NULL where a table lacks a column) and ``reason`` (NULL for a good line). One projection
-    parses all tables: the dimension tables share one shape (id, text), and a CASE picks the
-    hire or the dimension parse for each line.
+    (NULL where a table lacks a column) and ``reason`` (NULL for a good line). All tables are
+    parsed together.
     """
     routed = files.filter(F.col("table_name") != UNKNOWN_TABLE)
     lines = text_lines(routed.select(*id_cols, "table_name", "content")).drop("content")
     lines = lines.filter(F.col("line") != "")
-    hire = dict(zip(["id", "name", "datetime", "department_id", "job_id", "reason"],
-                    parse_fields(SPECS["hired_employees"].schema)))
-    dim_spec = SPECS["jobs"]
-    dim = dict(zip(["id", "name", "reason"], parse_fields(dim_spec.schema)))
-    is_hire = F.col("table_name") == "hired_employees"
-
-    def pick(c: str) -> Column:
-        h = hire[c]
-        d = dim.get(c)
-        return (F.when(is_hire, h).otherwise(d) if d is not None else F.when(is_hire, h)).alias(c)
-
-    cols = ["id", "name", "datetime", "department_id", "job_id", "reason"]
-    return lines.select(*id_cols, "table_name", "line_no", "line", *[pick(c) for c in cols])
+    # departments and jobs have the first two columns of hires: an id and a text
+    width = F.when(F.col("table_name") == "hired_employees", len(SPECS["hired_employees"].columns)).otherwise(len(SPECS["jobs"].columns))
+    parsed = parse_lines(lines, SPECS["hired_employees"].schema, width)
+    return parsed.select(*id_cols, "table_name", "line_no", "line", *SPECS["hired_employees"].columns, "reason")
 
 
 def file_verdicts(files: DataFrame, lines: DataFrame, id_cols: list[str]) -> DataFrame:

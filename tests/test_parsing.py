@@ -159,3 +159,37 @@ def test_archive_keys_differ_whatever_files_are_called(spark):
     used = spark.createDataFrame([(k,) for k in keys.values()], "archive_key string")
     again = {r.archive_key for r in archive_keys(files, used=used).collect()}
     assert len(again) == len(names) and not again & set(keys.values())
+
+
+def test_lines_end_alike_in_every_mix_of_line_ends(spark):
+    import itertools
+    # made-up contents: every short mix of line ends, text and byte-order marks
+    contents = ["".join(c) for n in range(5) for c in itertools.product("\r\na﻿", repeat=n)]
+    def expected(text):
+        pieces = text.removeprefix("﻿").split("\n")
+        return [p.removesuffix("\r") for p in (pieces if pieces[-1] else pieces[:-1])]
+    files = spark.createDataFrame([(c, c.encode()) for c in contents] + [("nothing", None)], "name string, content binary")
+    found = {}
+    for r in text_lines(files).orderBy("line_no").collect():
+        found.setdefault(r.name, []).append((r.line_no, r.line))
+    assert found == {c: [*enumerate(expected(c), 1)] for c in contents if expected(c)}
+
+
+def test_lines_of_all_tables_parse_in_code_that_java_compiles(spark, capsys):
+    import re
+
+    from lakeload.functions.csvtext import parse_lines
+    from lakeload.sources.files import parsed_lines
+    # made-up files, one id given twice, with lines of too few and too many fields
+    files = spark.createDataFrame([(1, "hired_employees", b'1,a,2021-01-01T00:00:00,2,3\n2,b\n3,"c,",x,,\n,,,,'), (1, "jobs", b'5,"x"\n6,y,2021-01-01T00:00:00,2,3'),
+                                   (2, "departments", b"x,y"), (3, "unknowns", b"1,a"), (4, "jobs", None)], "file_id long, table_name string, content binary")
+    parsed = parsed_lines(files, ["file_id"])
+    assert sorted((r.file_id, r.table_name, r.line_no, r.id, r.name, r.job_id, r.reason or "") for r in parsed.where("id IS NOT NULL OR reason IS NOT NULL").collect()) == [
+        (1, "hired_employees", 1, 1, "a", 3, ""), (1, "hired_employees", 2, None, None, None, "field_count"), (1, "hired_employees", 3, 3, "c,", None, "bad_datetime"),
+        (1, "jobs", 1, 5, "x", None, ""), (1, "jobs", 2, None, None, None, "field_count"), (2, "departments", 1, None, "y", None, "bad_integer")]
+    lines = spark.createDataFrame([("1,a,,2,3",), ('"1","",2021-01-01 00:00:00Z,-2,',), ("1,a,,2",), ('1,"a,,2,3',), ("-,a,,2,3",), (None,)], "line string")
+    assert parse_lines(lines, HIRED_EMPLOYEES.schema).collect() == lines.select("line", *parse_fields(HIRED_EMPLOYEES.schema)).collect()
+    capsys.readouterr()
+    parsed.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; Java interprets larger methods
