@@ -237,3 +237,19 @@ def test_each_batch_is_one_file_and_all_cores_write(spark):
     found = {tuple(r) for r in rows.select("batch", F.spark_partition_id()).collect()}
     assert len(found) == 500  # one task for each batch
     assert len({task for _, task in found}) > spark.sparkContext.defaultParallelism
+
+
+def test_requests_are_counted_in_one_pass_over_their_lines(spark, tmp_path):
+    import datetime as dt
+
+    from lakeload.plans.ingest import ingest_requests
+    # made-up requests: two files, a bad one, and one that arrives twice under the same id
+    def request(i, *files):
+        body = "".join(f'--XyZ\r\nContent-Disposition: form-data; name="f"; filename="{n}.csv"\r\n\r\n{c}\r\n' for n, c in files) + "--XyZ--\r\n"
+        return i, dt.datetime(2021, 1, 1), {"Content-Type": "multipart/form-data; boundary=XyZ"}, body, False
+    twice = request(3, ("jobs", "1,a\n2,b"))
+    rows = [request(1, ("jobs", "1,a\n\n2,b"), ("departments", "1,x")), request(2, ("jobs", "1,a"), ("jobs", "x,a")), twice, twice]
+    requests = spark.createDataFrame(rows, "request_id long, received_at timestamp, headers map<string,string>, body string, is_base64 boolean")
+    found = ingest_requests(spark, requests, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(1, 200, "ok", 2, 3), (2, 500, "parse_error", 0, 0), *[(3, 200, "ok", 1, 8)] * 2]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") <= 5
