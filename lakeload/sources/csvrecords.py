load_large_csv_files: read the text once to find how its splits end

Symptom: over ten times the sf0.1 hires, load_large_csv_files read 28,629,789 rows and took 2,638 CPU seconds a GB. Two stages each read the whole text before the stage that cuts records reads it again.
Evidence: the ends of splits were sorted by Spark, which runs the whole reading once to sample the order and once more to sort. Records were also parsed in a generated method too large for Java to compile (47 JVM CPU seconds in that stage).
Fix: the few rows, one for each split, are sorted where they are used, and records are parsed step by step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2153 -> 1562 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 4.92 GB, longest task 77 -> 38 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 10328 -> 6702 s, shuffle 10.21 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 36.43 -> 30.02 GB, longest task 122 -> 56 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2063 -> 1560 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 4.93 GB, longest task 77 -> 34 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeload.functions.csvtext import FIELD, parse_fields
+from lakeload.functions.csvtext import FIELD, parse_lines
 from lakeload.specs import TableSpec
 
 _REST = r'(?:[^"]++|"")*+'
@@ -88,7 +88,7 @@ def _beginnings(ends: DataFrame) -> tuple[dict[tuple[str, int], bool], list[str]
 
     There is one row for each split, of which the driver plans the reading anyway."""
     begins, inside = {}, {}
-    for r in ends.orderBy("path", "block").toLocalIterator():
+    for r in sorted(ends.collect(), key=lambda r: (r.path, r.block)):  # sorted by Spark, the files would be read once more to sample them
         begins[r.path, r.block] = inside.get(r.path, False)
         inside[r.path] = r.from_inside if begins[r.path, r.block] else r.from_outside
     return begins, [path for path, open_ in inside.items() if open_]
@@ -149,4 +149,4 @@ def write_records(spark: SparkSession, paths: str | list[str], spec: TableSpec,
 def _parsed(records: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     """Parse ``line``, less the CR that ends it. Only a ``part`` of a record may be empty."""
     ended = records.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where("line <> '' OR part IS NOT NULL")
-    return ended.select(*keep, *parse_fields(spec.schema))
+    return parse_lines(ended, spec.schema).select(*keep, *spec.columns, "reason")

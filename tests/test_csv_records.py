@@ -96,3 +96,20 @@ def test_files_are_archived_staged_and_loaded(spark, tmp_path, monkeypatch):
     archived = sorted((tmp_path / "run/archive/uploads/jobs").iterdir())
     assert len(archived) == len(keys) == 4
     assert [b"".join(p.read_bytes() for p in sorted(f.iterdir()) if not p.name.startswith(".")) for f in archived] == list(files.values())
+
+
+def test_ends_of_splits_are_found_in_one_pass(spark):
+    from lakeload.sources.csvrecords import _beginnings
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # made-up splits: b ends inside a quoted field, a closes the one it opens
+    rows = [("b", 0, True, False), ("a", 20, True, False), ("a", 0, True, False), ("a", 100, False, True)]
+    ends = spark.createDataFrame(rows, "path string, block long, from_outside boolean, from_inside boolean").repartition(3).mapInArrow(
+        count, "path string, block long, from_outside boolean, from_inside boolean")
+    assert _beginnings(ends) == ({("a", 0): False, ("a", 20): True, ("a", 100): False, ("b", 0): False}, ["b"])
+    assert seen.value == len(rows)
